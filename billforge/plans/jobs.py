@@ -390,3 +390,145 @@ def audit_unmatched_institution(spark: SparkSession, folder: str, month: str = D
 def billing_warnings(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
     p = _classified(spark, folder, month)
     return checks.billing_warnings(p.classified, p.active_rules)
+
+
+# Whole runs ------------------------------------------------------------------------
+
+def run_billing_month(
+    spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, run_id: str = "run-0001"
+) -> DataFrame:
+    """The scheduled run: close, write every report and statement, publish the ledgers."""
+    from billforge.plans.run import run_billing_month as run
+
+    ws = new_workspace(spark, "monthly-run")
+    return run(load_tables(spark, folder), month, ws.root, run_id)
+
+
+def export_reports(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """(artifact, path, rows) of every report and the statements of one closed month."""
+    from billforge.plans.run import export_reports as export
+
+    ws = new_workspace(spark, "export")
+    c = close_month(load_tables(spark, folder), month, ws, run_id="run-0001")
+    rows = export(c, ws.root, "run-0001")
+    return spark.createDataFrame(rows, "artifact string, path string, rows bigint")
+
+
+def rerun_closed_month(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Close the month twice, the second time from the first run's own ledgers.
+
+    Fails unless the second run's lines, credit ledger and debit table equal
+    the first's; returns the credit ledger after the second run.
+    """
+    from billforge.plans.run import same_rows
+
+    ws = new_workspace(spark, "rerun")
+    tables = load_tables(spark, folder)
+    first = close_month(tables, month, ws, run_id="first")
+    second = close_month(tables.with_ledgers(first.credit_ledger, first.prepay_debits), month, ws, run_id="second")
+    for what, a, b in (
+        ("billing lines", closed_lines(first), closed_lines(second)),
+        ("credit ledger", first.credit_ledger, second.credit_ledger),
+        ("debit table", first.prepay_debits, second.prepay_debits),
+    ):
+        if not same_rows(a, b):
+            raise checks.BillingCheckError(f"re-running {month} changed the {what}")
+    return second.credit_ledger
+
+
+def close_month_sequence(
+    spark: SparkSession, folder: str, first: str = DEFAULT_MONTH, last: str = "2025-11"
+) -> DataFrame:
+    """Close each month from `first` to `last` in order; the credit ledger after the last."""
+    from billforge.plans.run import close_months, month_range
+
+    ws = new_workspace(spark, "sequence")
+    return close_months(load_tables(spark, folder), month_range(first, last), ws).credit_ledger
+
+
+def replay_from_month(
+    spark: SparkSession, folder: str, first: str = DEFAULT_MONTH, corrected: str = "2025-07", last: str = "2025-08"
+) -> DataFrame:
+    """Close `first`..`last`, then re-close from `corrected` on and check the ledgers agree.
+
+    The correction here is a re-run on the same inputs, so the replayed
+    ledgers must equal the originals; returns the replayed credit ledger.
+    """
+    from billforge.plans.run import close_months, month_range, replay_from_month as replay, same_rows
+
+    ws = new_workspace(spark, "replay")
+    tables = load_tables(spark, folder)
+    original = close_months(tables, month_range(first, last), ws)
+    replayed = replay(tables, corrected, last, ws)
+    if not (same_rows(original.credit_ledger, replayed.credit_ledger) and same_rows(original.prepay_debits, replayed.prepay_debits)):
+        raise checks.BillingCheckError("replaying unchanged months changed a ledger")
+    return replayed.credit_ledger
+
+
+def write_ledger(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Store the ledger read as version 'previous' and the new one as 'current'.
+
+    Both are read back from the store after the write. The new versions are
+    committed only after they are written, so a failed run leaves 'previous'
+    current.
+    """
+    ws = new_workspace(spark, "ledger")
+    store = ws.ledgers()
+    tables = load_tables(spark, folder)
+    store.write_version("credit_ledger", tables.credit_ledger, "previous")
+    store.write_version("prepay_debits", tables.prepay_debits, "previous")
+    store.commit("previous", "before " + month)
+    closed = close_month(
+        tables.with_ledgers(store.current("credit_ledger", tables.credit_ledger), store.current("prepay_debits", tables.prepay_debits)),
+        month, ws, run_id="current",
+    )
+    store.commit("current", closed.month)
+    cols = ["pi", "first_invoice_month", "initial_credits", "used_1", "used_2"]
+    prev = store.read_version("credit_ledger", "previous").select(F.lit("previous").alias("version"), *cols)
+    cur = store.read_version("credit_ledger", "current").select(F.lit("current").alias("version"), *cols)
+    return prev.unionByName(cur)
+
+
+def publish_billable_report(
+    spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, run_id: str = "run-0001"
+) -> DataFrame:
+    """Publish the billable report: (kind, path relative to the run folder, lines)."""
+    ws = new_workspace(spark, "publish")
+    c = close_month(load_tables(spark, folder), month, ws, run_id=run_id)
+    copies = report_sink.publish_report(reports.report_billable(c.lines, order=True), ws.root, "billable", c.month, run_id)
+    rows = []
+    for kind, path in copies:
+        rel = path.split(ws.root.rstrip("/") + "/", 1)[-1]
+        rows.append((kind, rel, spark.read.text(path).count()))
+    return spark.createDataFrame(rows, "kind string, path string, lines bigint")
+
+
+def customer_credit_drawdown(
+    spark: SparkSession, folder: str, year: int = 1998, budget: str = "150000.00", chunk_orders: int = 1_000_000
+) -> DataFrame:
+    """Spend a credit per customer across the customer's order lines of one ship year.
+
+    Lines are ordered by (order, line number, part, supplier, price); a line's
+    cost is its extended price rounded half up to cents. One row per customer:
+    lines, cost, credit spent and balance owed.
+    """
+    li = spark.read.parquet(f"{folder.rstrip('/')}/lineitem.parquet")
+    orders = spark.read.parquet(f"{folder.rstrip('/')}/orders.parquet").select("o_orderkey", "o_custkey")
+    ts = li.schema["l_shipdate"].dataType
+    lines = li.filter(
+        (F.col("l_shipdate") >= F.lit(f"{year}-01-01 00:00:00").cast(ts))
+        & (F.col("l_shipdate") < F.lit(f"{year + 1}-01-01 00:00:00").cast(ts))
+        & F.col("l_extendedprice").isNotNull()
+    ).select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice")
+    d = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "inner").filter(F.col("o_custkey").isNotNull())
+    d = d.withColumn("cost", F.col("l_extendedprice").cast(S.MONEY))
+    d = d.withColumn("_chunk", F.floor(F.col("l_orderkey") / F.lit(chunk_orders)))
+    order = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice"]
+    spent = allocate_budget(d, key="o_custkey", budget=F.lit(budget), balance=F.col("cost"), order=order, chunk="_chunk")
+    zero = F.lit(0).cast(S.MONEY)
+    per = spent.groupBy("o_custkey").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.coalesce(F.col("cost"), zero)).cast(S.MONEY).alias("cost"),
+        F.sum(F.coalesce(F.col("applied"), zero)).cast(S.MONEY).alias("credit"),
+    )
+    return per.withColumn("balance", (F.col("cost") - F.col("credit")).cast(S.MONEY))
