@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from billforge.functions.months import MONTH_PATTERN, month_date, month_literal
 from billforge.schema import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 # A domain: two or more dot-separated labels of letters, digits or hyphens, no
 # label starting or ending with a hyphen, the last label alphabetic.
@@ -64,7 +67,7 @@ def check_prepay_overdraft(contacts: DataFrame, credits: DataFrame, debits: Data
     deb = debits.filter(month_date(F.col("month")) < m).join(groups, "group_name", "left_semi")
     w = Window.partitionBy("group_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run = deb.withColumn("_spent", F.sum("debit").over(w)).join(start, "group_name", "left")
-    run = run.withColumn("balance", (F.coalesce(F.col("_credits"), ZERO) - F.col("_spent")).cast(MONEY))
+    run = run.withColumn("balance", (F.coalesce(F.col("_credits"), _zero()) - F.col("_spent")).cast(MONEY))
     neg = run.filter(F.col("balance") < 0)
     return neg.groupBy("group_name").agg(F.min_by(F.struct("line_no", "balance"), "line_no").alias("f")).select(
         "group_name", F.col("f.line_no").alias("line_no"), F.col("f.balance").alias("balance")
@@ -145,7 +148,7 @@ def audit_credit_restatement(budgets: DataFrame, new_ledger: DataFrame) -> DataF
     """Age-1 PIs whose recorded non-zero used_2 differs from the recomputed one."""
     new = new_ledger.select(F.col("pi").alias("_npi"), F.col("used_2").alias("new_used"))
     return (
-        budgets.filter((F.col("age") == 1) & F.col("ledger_used_2").isNotNull() & (F.col("ledger_used_2") != ZERO))
+        budgets.filter((F.col("age") == 1) & F.col("ledger_used_2").isNotNull() & (F.col("ledger_used_2") != _zero()))
         .join(new, F.col("pi") == F.col("_npi"), "inner")
         .filter(F.col("ledger_used_2") != F.col("new_used"))
         .select("pi", F.col("ledger_used_2").alias("old_used"), "new_used")
@@ -164,7 +167,7 @@ def audit_unmatched_institution(lines: DataFrame) -> DataFrame:
 def check_balance_identities(facts: DataFrame) -> DataFrame:
     """Lines breaking balance = cost - credit - group_used or pi_balance = balance - subsidy."""
     def z(c):
-        return F.coalesce(F.col(c), ZERO)
+        return F.coalesce(F.col(c), _zero())
 
     gap1 = (z("balance") - (z("cost") - z("credit") - z("group_used"))).cast(MONEY)
     gap2 = (z("pi_balance") - (z("balance") - z("subsidy"))).cast(MONEY)

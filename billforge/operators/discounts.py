@@ -14,7 +14,10 @@ from billforge.functions.text import append_code
 from billforge.operators.allocate import allocate_budget
 from billforge.schema import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def su_credit_lines(usage: DataFrame, pi_policy_split: DataFrame, col: str = "_su_elig") -> DataFrame:
@@ -129,7 +132,7 @@ def apply_credit_pass(
     t, a = F.col(f"{prefix}_touched"), F.col(f"{prefix}_applied")
     return d.withColumns(
         {
-            "credit": F.when(t, (F.coalesce(F.col("credit"), ZERO) + a).cast(MONEY)).otherwise(F.col("credit")),
+            "credit": F.when(t, (F.coalesce(F.col("credit"), _zero()) + a).cast(MONEY)).otherwise(F.col("credit")),
             "balance": F.when(t, (F.col("balance") - a).cast(MONEY)).otherwise(F.col("balance")),
             "pi_balance": F.when(t, (F.col("pi_balance") - a).cast(MONEY)).otherwise(F.col("pi_balance")),
             "credit_code": F.when(t, append_code(F.col("credit_code"), code)).otherwise(F.col("credit_code")),
@@ -143,7 +146,7 @@ def apply_subsidy_pass(d: DataFrame, key: str, budget: Column, eligible: Column,
     t, a = F.col("_sub_touched"), F.col("_sub_applied")
     return d.withColumns(
         {
-            "subsidy": F.when(t, (F.coalesce(F.col("subsidy"), ZERO) + a).cast(MONEY)).otherwise(F.col("subsidy")),
+            "subsidy": F.when(t, (F.coalesce(F.col("subsidy"), _zero()) + a).cast(MONEY)).otherwise(F.col("subsidy")),
             "pi_balance": F.when(t, (F.col("pi_balance") - a).cast(MONEY)).otherwise(F.col("pi_balance")),
         }
     )

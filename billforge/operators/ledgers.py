@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from billforge.functions.months import month_date, month_literal, month_text, normalize_month
 from billforge.schema import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _month_out(c):
@@ -30,7 +33,7 @@ def upsert_credit_ledger(
     m = normalize_month(month)
     roster = budgets.select("pi", "age", "has_eligible").join(
         spent.select(F.col("pi").alias("_spi"), "spent"), F.col("pi") == F.col("_spi"), "left"
-    ).select(F.col("pi").alias("_rpi"), "age", "has_eligible", F.coalesce(F.col("spent"), ZERO).alias("_spent"))
+    ).select(F.col("pi").alias("_rpi"), "age", "has_eligible", F.coalesce(F.col("spent"), _zero()).alias("_spent"))
     d = ledger.join(roster, F.col("pi") == F.col("_rpi"), "full_outer")
     pi = F.coalesce(F.col("pi"), F.col("_rpi"))
     age0 = F.col("_rpi").isNotNull() & (F.col("age") == 0)
@@ -40,9 +43,9 @@ def upsert_credit_ledger(
     return d.select(
         pi.alias("pi"),
         F.when(age0, F.lit(m)).otherwise(_month_out(F.col("first_invoice_month"))).alias("first_invoice_month"),
-        F.when(with_credit, c).when(age0, ZERO).otherwise(F.col("initial_credits")).cast(MONEY).alias("initial_credits"),
-        F.when(with_credit, F.col("_spent")).when(age0, ZERO).otherwise(F.col("used_1")).cast(MONEY).alias("used_1"),
-        F.when(age0, ZERO).when(age1, F.col("_spent")).otherwise(F.col("used_2")).cast(MONEY).alias("used_2"),
+        F.when(with_credit, c).when(age0, _zero()).otherwise(F.col("initial_credits")).cast(MONEY).alias("initial_credits"),
+        F.when(with_credit, F.col("_spent")).when(age0, _zero()).otherwise(F.col("used_1")).cast(MONEY).alias("used_1"),
+        F.when(age0, _zero()).when(age1, F.col("_spent")).otherwise(F.col("used_2")).cast(MONEY).alias("used_2"),
     )
 
 

@@ -11,7 +11,10 @@ from billforge.operators.allocate import allocate_budget
 from billforge.operators.enrich import institution_by_email
 from billforge.schema import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def active_memberships(prepay_projects: DataFrame, month: str) -> DataFrame:
@@ -37,7 +40,7 @@ def prepay_opening_balance(
     sums = c.unionByName(d).groupBy("group_name").agg(F.sum("amt").alias("_s"))
     groups = contacts.select("group_name").distinct()
     return groups.join(sums, "group_name", "left").select(
-        "group_name", F.coalesce(F.col("_s"), ZERO).cast(MONEY).alias("opening")
+        "group_name", F.coalesce(F.col("_s"), _zero()).cast(MONEY).alias("opening")
     )
 
 
@@ -118,7 +121,7 @@ def apply_prepayments(
             "group_used": F.when(t, a).otherwise(F.col("group_used")),
             "balance": F.when(t, (F.col("balance") - a).cast(MONEY)).otherwise(F.col("balance")),
             "pi_balance": F.when(t, (F.col("pi_balance") - a).cast(MONEY)).otherwise(F.col("pi_balance")),
-            "group_balance": (F.col("_open") - F.coalesce(F.col("_spent"), ZERO)).cast(MONEY),
+            "group_balance": (F.col("_open") - F.coalesce(F.col("_spent"), _zero())).cast(MONEY),
         }
     ).drop("_og", "_open", "_sg", "_spent")
     rest = (

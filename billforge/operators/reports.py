@@ -20,7 +20,10 @@ from billforge.operators.classify import payable
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sources.usage import ORDER, with_order
 
-ZERO = F.lit(0).cast(S.MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(S.MONEY)
 
 USAGE_13 = S.USAGE_NAMES
 BILLABLE_COLUMNS = S.USAGE_NAMES[:12] + [
@@ -94,10 +97,10 @@ def project_rollup(facts: DataFrame, policy: BillingPolicy = DEFAULT_POLICY) ->
     )
     g = d.groupBy("project").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.coalesce(F.col("cost"), ZERO)).cast(S.MONEY).alias("cost"),
-        F.sum(F.coalesce(F.col("credit"), ZERO)).cast(S.MONEY).alias("credit"),
-        F.sum(F.coalesce(F.col("subsidy"), ZERO)).cast(S.MONEY).alias("subsidy"),
-        F.sum(F.coalesce(F.col("pi_balance"), ZERO)).cast(S.MONEY).alias("pi_balance"),
+        F.sum(F.coalesce(F.col("cost"), _zero())).cast(S.MONEY).alias("cost"),
+        F.sum(F.coalesce(F.col("credit"), _zero())).cast(S.MONEY).alias("credit"),
+        F.sum(F.coalesce(F.col("subsidy"), _zero())).cast(S.MONEY).alias("subsidy"),
+        F.sum(F.coalesce(F.col("pi_balance"), _zero())).cast(S.MONEY).alias("pi_balance"),
         F.min_by(keep, first).alias("first"),
     )
     return g.select(
@@ -160,9 +163,9 @@ def statement_totals(facts: DataFrame) -> DataFrame:
         .groupBy("pi")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum(F.coalesce(F.col("cost"), ZERO)).cast(S.MONEY).alias("cost"),
-            F.sum(F.coalesce(F.col("credit"), ZERO)).cast(S.MONEY).alias("credit"),
-            F.sum(F.coalesce(F.col("balance"), ZERO)).cast(S.MONEY).alias("balance"),
+            F.sum(F.coalesce(F.col("cost"), _zero())).cast(S.MONEY).alias("cost"),
+            F.sum(F.coalesce(F.col("credit"), _zero())).cast(S.MONEY).alias("credit"),
+            F.sum(F.coalesce(F.col("balance"), _zero())).cast(S.MONEY).alias("balance"),
         )
     )
 

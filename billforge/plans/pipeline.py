@@ -30,7 +30,10 @@ from billforge.sources import rules as rule_src
 from billforge.sources.tables import BillingTables
 from billforge.sources.usage import ORDER, conform_usage, month_lines
 
-ZERO = F.lit(0).cast(S.MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(S.MONEY)
 
 
 class MonthPipeline:
