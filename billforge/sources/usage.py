@@ -57,6 +57,18 @@ def month_lines(usage: DataFrame, month: str, policy: BillingPolicy = DEFAULT_PO
     return with_order(usage.filter(F.col("feed_month") == F.lit(m)), policy)
 
 
+def feed_files(spark: SparkSession, root: str, month: str | None = None) -> list[str]:
+    """Usage feed files under `{root}/usage/{month}/feeds/`, all months when None, sorted."""
+    from billforge.sinks import files
+
+    base = f"{root.rstrip('/')}/usage"
+    months = [normalize_month(month)] if month else [p.rsplit("/", 1)[-1] for p in files.list_dirs(spark, base)]
+    out = []
+    for m in months:
+        out += [p for p in files.list_files(spark, f"{base}/{m}/feeds") if p.endswith(".csv")]
+    return sorted(out)
+
+
 def read_usage_csv(
     spark: SparkSession,
     paths: Sequence[str],
@@ -65,17 +77,21 @@ def read_usage_csv(
 ) -> DataFrame:
     """Typed scan of usage CSV feeds: header, '|' quote, declared schema.
 
-    Each file is read on its own header, so columns are matched by name and a
-    column a feed lacks is NULL. source_file is the path relative to `root`
-    (the whole path when root is None); line_no counts the file's lines with
-    the header as line 1; feed_month is the month folder `.../{month}/feeds/`.
-    Nothing is trimmed, and a quoted empty field stays ''.
+    Files are read on their own header, so columns are matched by name and a
+    column a feed lacks is NULL (files sharing a header are read together).
+    source_file is the path relative to `root` (the whole path when root is
+    None); line_no counts the file's lines with the header as line 1;
+    feed_month is the month folder `.../{month}/feeds/`. Nothing is trimmed,
+    and a quoted empty field stays ''.
     """
+    from billforge.sinks import files
+
     if not paths:
         raise ValueError("no usage feed files given")
-    frames = []
+    by_header: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        frames.append(_read_one_feed(spark, path))
+        by_header.setdefault(tuple(_split_header(files.first_line(spark, path))), []).append(path)
+    frames = [_read_feeds(spark, list(ps), list(h)) for h, ps in by_header.items()]
     df = frames[0]
     for other in frames[1:]:
         df = df.unionByName(other, allowMissingColumns=True)
@@ -96,42 +112,52 @@ def read_usage_csv(
     present = [c for c in S.USAGE_NAMES if c in df.columns]
     missing = [c for c in S.USAGE_NAMES if c not in df.columns]
     cols = [F.col(c) for c in present] + [F.lit(None).cast(S.TYPES[c]).alias(c) for c in missing]
-    extras = [c for c in df.columns if c not in set(S.USAGE_NAMES) | {
-        "source_file", "line_no", "feed_month", "feed_rank", "_path", "_block", "_rowid", "_pos"}]
+    internal = {"source_file", "line_no", "feed_month", "feed_rank", "_path", "_block", "_rowid", "_pos"}
+    extras = [c for c in df.columns if c not in set(S.USAGE_NAMES) | internal]
     return df.select("source_file", "line_no", "feed_month", "feed_rank", *cols, *extras)
 
 
-def _read_one_feed(spark: SparkSession, path: str) -> DataFrame:
-    header = (
-        spark.read.option("header", True)
-        .option("quote", "|")
-        .option("escape", "|")
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .csv(path)
-        .columns
-    )
-    by_header = {h: n for n, _, h in S.USAGE_COLUMNS}
+def _split_header(line: str) -> list[str]:
+    """Header fields of a '|'-quoted CSV line."""
+    import csv
+
+    return next(csv.reader([line.rstrip("\r\n")], delimiter=",", quotechar="|"))
+
+
+def feed_reader(spark: SparkSession, header: list[str], streaming: bool = False):
+    """A CSV reader for feeds with this header: every field read as text."""
     fields = [T.StructField(h, T.StringType()) for h in header]
-    raw = (
-        spark.read.schema(T.StructType(fields))
+    r = spark.readStream if streaming else spark.read
+    return (
+        r.schema(T.StructType(fields))
         .option("header", True)
+        .option("enforceSchema", False)
         .option("quote", "|")
         .option("escape", "|")
         .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
-        .csv(path)
     )
+
+
+def typed_feed_columns(header: list[str]) -> list[Column]:
+    """Feed columns under their billing names and types; '' restored from its marker."""
+    by_header = {h: n for n, _, h in S.USAGE_COLUMNS}
     cols = []
     for h in header:
         name = by_header.get(h, h)
-        text = F.when(F.col(f"`{h}`") == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f"`{h}`"))
+        raw = F.col(f"`{h}`")
+        text = F.when(raw == F.lit(_EMPTY_MARK), F.lit("")).otherwise(raw)
         dtype = S.TYPES.get(name, T.StringType())
         cols.append((text if dtype == T.StringType() else text.cast(dtype)).alias(name))
+    return cols
+
+
+def _read_feeds(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
+    raw = feed_reader(spark, header).csv(paths)
     return raw.select(
-        *cols,
+        *typed_feed_columns(header),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rowid"),
