@@ -68,6 +68,69 @@ def _chunk_col(df: DataFrame, chunk: str | Column | None) -> tuple[DataFrame, st
     return df.withColumn("_c", chunk if chunk is not None else F.lit(0)), "_c", True
 
 
+class BudgetPass:
+    """One budget spend split into its three steps, for plans that chain passes.
+
+    `local` scans each (key, chunk) window; `summary` is the small per-chunk
+    table (one row per key and chunk) that carries each chunk's starting
+    offset and peak; `apply` joins it back and adds the touched and applied
+    columns. A caller chaining several passes can store each summary (it is
+    small) so that the plan of the lines stays one straight chain.
+    """
+
+    def __init__(self, key: str, chunk: str, budget: Column, balance: Column, order: Sequence[str],
+                 eligible: Column | None = None, touched_col: str = "touched", applied_col: str = "applied"):
+        self.key, self.chunk = key, chunk
+        self.budget, self.balance, self.order = budget, balance, list(order)
+        self.eligible = eligible
+        self.touched_col, self.applied_col = touched_col, applied_col
+
+    def local(self, df: DataFrame) -> DataFrame:
+        k, c = self.key, self.chunk
+        elig = F.coalesce(self.eligible, F.lit(False)) if self.eligible is not None else F.lit(True)
+        d = (
+            df.withColumn("_e", elig)
+            .withColumn("_bb", F.when(F.col("_e"), self.balance.cast(MONEY)))
+            .withColumn("_bz", F.coalesce(F.col("_bb"), F.lit(0).cast(MONEY)))
+        )
+        w = Window.partitionBy(k, c).orderBy(*self.order)
+        d = d.withColumn("_lr", F.sum("_bz").over(w.rowsBetween(_UNBOUNDED, Window.currentRow)))
+        return d.withColumn("_lp", F.max(F.when(F.col("_e"), F.col("_lr"))).over(w.rowsBetween(_UNBOUNDED, -1)))
+
+    def summary(self, local: DataFrame) -> DataFrame:
+        k, c = self.key, self.chunk
+        s = local.groupBy(k, c).agg(
+            F.sum("_bz").alias("_t"),
+            F.max(F.when(F.col("_e"), F.col("_lr"))).alias("_m"),
+        )
+        across = Window.partitionBy(k).orderBy(c).rowsBetween(_UNBOUNDED, -1)
+        s = s.withColumn("_o", F.coalesce(F.sum("_t").over(across), F.lit(0)))
+        s = s.withColumn("_p", F.max(F.col("_o") + F.col("_m")).over(across))
+        return s.select(k, c, "_o", "_p")
+
+    def apply(self, local: DataFrame, summary: DataFrame) -> DataFrame:
+        k, c = self.key, self.chunk
+        d = local.join(summary, on=[k, c], how="left")
+        run = F.col("_o") + F.col("_lr")
+        peak = F.greatest(F.col("_p"), F.col("_o") + F.col("_lp"))
+        b_total = self.budget.cast(MONEY)
+        touched = (
+            F.col("_e")
+            & b_total.isNotNull()
+            & (b_total != F.lit(0))
+            & (peak.isNull() | (peak < b_total))
+        )
+        applied = F.when(
+            touched,
+            F.when(
+                F.col("_bb").isNull(),
+                F.raise_error(F.lit("a line taking a budget has no balance")),
+            ).otherwise(F.least(F.col("_bb"), b_total - (run - F.col("_bb")))),
+        ).cast(MONEY)
+        out = d.withColumn(self.touched_col, touched).withColumn(self.applied_col, applied)
+        return out.drop("_e", "_bb", "_bz", "_lr", "_lp", "_o", "_p")
+
+
 def allocate_budget(
     df: DataFrame,
     key: str | Sequence[str],
@@ -94,47 +157,10 @@ def allocate_budget(
     """
     df, k, made_key = _key_struct(df, key)
     df, c, made_chunk = _chunk_col(df, chunk)
-    elig = F.coalesce(eligible, F.lit(True)) if eligible is not None else F.lit(True)
-
-    d = (
-        df.withColumn("_e", elig)
-        .withColumn("_bb", F.when(F.col("_e"), balance.cast(MONEY)))
-        .withColumn("_bz", F.coalesce(F.col("_bb"), F.lit(0).cast(MONEY)))
-    )
-    local = Window.partitionBy(k, c).orderBy(*order)
-    d = d.withColumn("_lr", F.sum("_bz").over(local.rowsBetween(_UNBOUNDED, Window.currentRow)))
-    d = d.withColumn(
-        "_lp", F.max(F.when(F.col("_e"), F.col("_lr"))).over(local.rowsBetween(_UNBOUNDED, -1))
-    )
-
-    summary = d.groupBy(k, c).agg(
-        F.sum("_bz").alias("_t"),
-        F.max(F.when(F.col("_e"), F.col("_lr"))).alias("_m"),
-    )
-    across = Window.partitionBy(k).orderBy(c).rowsBetween(_UNBOUNDED, -1)
-    summary = summary.withColumn("_o", F.coalesce(F.sum("_t").over(across), F.lit(0)))
-    summary = summary.withColumn("_p", F.max(F.col("_o") + F.col("_m")).over(across))
-
-    d = d.join(summary.select(k, c, "_o", "_p"), on=[k, c], how="left")
-    run = F.col("_o") + F.col("_lr")
-    peak = F.greatest(F.col("_p"), F.col("_o") + F.col("_lp"))
-    b_total = budget.cast(MONEY)
-    touched = (
-        F.col("_e")
-        & b_total.isNotNull()
-        & (b_total != F.lit(0))
-        & (peak.isNull() | (peak < b_total))
-    )
-    applied = F.when(
-        touched,
-        F.when(
-            F.col("_bb").isNull(),
-            F.raise_error(F.lit("a line taking a budget has no balance")),
-        ).otherwise(F.least(F.col("_bb"), b_total - (run - F.col("_bb")))),
-    ).cast(MONEY)
-    out = d.withColumn(touched_col, touched).withColumn(applied_col, applied)
-    drop = ["_e", "_bb", "_bz", "_lr", "_lp", "_o", "_p"] + (["_k"] if made_key else []) + (["_c"] if made_chunk else [])
-    return out.drop(*drop)
+    p = BudgetPass(k, c, budget, balance, order, eligible, touched_col, applied_col)
+    local = p.local(df)
+    out = p.apply(local, p.summary(local))
+    return out.drop(*(["_k"] if made_key else []), *(["_c"] if made_chunk else []))
 
 
 def ordered_position(

@@ -34,6 +34,25 @@ def require_empty(name: str, violations: DataFrame, sort: list[str] | None = Non
         raise BillingCheckError(f"{name} failed: {listed}")
 
 
+def require_all_empty(named: dict[str, DataFrame], show: int = 20) -> None:
+    """Run several fatal checks as one job; fail listing the rows of every check that has any."""
+    parts = [
+        v.select(F.lit(name).alias("check"), F.to_json(F.struct(*[F.col(c) for c in v.columns])).alias("row"))
+        for name, v in named.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    w = Window.partitionBy("check").orderBy("row")
+    rows = union.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= show).orderBy("check", "row").collect()
+    if rows:
+        by_check: dict[str, list[str]] = {}
+        for r in rows:
+            by_check.setdefault(r["check"], []).append(r["row"])
+        listed = " | ".join(f"{k}: " + "; ".join(v) for k, v in by_check.items())
+        raise BillingCheckError(f"fatal checks failed: {listed}")
+
+
 def unregistered_allocations(enriched_with_passes: DataFrame, registry_flat: DataFrame) -> DataFrame:
     """Distinct (allocation, cluster) of lines passing the project rules that the registry lacks."""
     pairs = enriched_with_passes.filter(F.col("passes")).select("allocation", "cluster").distinct()

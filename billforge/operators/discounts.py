@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from billforge.functions.months import month_date, month_literal, months_between_whole
 from billforge.functions.text import append_code
-from billforge.operators.allocate import allocate_budget
+from billforge.operators.allocate import BudgetPass, _chunk_col, _key_struct
 from billforge.schema import MONEY
 
 
@@ -107,28 +107,29 @@ def _spend(
     budget: Column,
     eligible: Column,
     order,
-    chunk: str,
+    chunk: str | None,
     prefix: str,
+    spend=None,
 ) -> DataFrame:
-    """One pass: b is pi_balance before the pass."""
-    return allocate_budget(
-        d,
-        key=key,
-        budget=budget,
-        balance=F.col("pi_balance"),
-        order=order,
-        eligible=eligible,
-        chunk=chunk,
-        touched_col=f"{prefix}_touched",
-        applied_col=f"{prefix}_applied",
-    )
+    """One pass: b is pi_balance before the pass.
+
+    `spend(local, budget_pass)` may replace the default join of the pass's
+    per-chunk summary, for instance to store the summary first.
+    """
+    d, k, made_key = _key_struct(d, key)
+    d, c, made_chunk = _chunk_col(d, chunk)
+    bp = BudgetPass(k, c, budget, F.col("pi_balance"), order, eligible, f"{prefix}_touched", f"{prefix}_applied")
+    local = bp.local(d)
+    out = spend(local, bp) if spend is not None else bp.apply(local, bp.summary(local))
+    return out.drop(*(["_k"] if made_key else []), *(["_c"] if made_chunk else []))
 
 
 def apply_credit_pass(
-    d: DataFrame, key: str, budget: Column, eligible: Column, order, chunk: str, prefix: str, code: str
+    d: DataFrame, key: str, budget: Column, eligible: Column, order, chunk: str | None, prefix: str, code: str,
+    spend=None,
 ) -> DataFrame:
     """Spend a credit: adds to credit, lowers both balances, appends the code."""
-    d = _spend(d, key, budget, eligible, order, chunk, prefix)
+    d = _spend(d, key, budget, eligible, order, chunk, prefix, spend)
     t, a = F.col(f"{prefix}_touched"), F.col(f"{prefix}_applied")
     return d.withColumns(
         {
@@ -140,9 +141,11 @@ def apply_credit_pass(
     )
 
 
-def apply_subsidy_pass(d: DataFrame, key: str, budget: Column, eligible: Column, order, chunk: str) -> DataFrame:
+def apply_subsidy_pass(
+    d: DataFrame, key: str, budget: Column, eligible: Column, order, chunk: str | None, spend=None
+) -> DataFrame:
     """Spend the subsidy: adds to subsidy and lowers only pi_balance; no code."""
-    d = _spend(d, key, budget, eligible, order, chunk, "_sub")
+    d = _spend(d, key, budget, eligible, order, chunk, "_sub", spend)
     t, a = F.col("_sub_touched"), F.col("_sub_applied")
     return d.withColumns(
         {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billforge.functions.months import month_date, month_literal
 from billforge.functions.text import yes_flag
-from billforge.operators.allocate import allocate_budget
+from billforge.operators.allocate import BudgetPass, _chunk_col, _key_struct
 from billforge.operators.enrich import institution_by_email
 from billforge.schema import MONEY
 
@@ -91,7 +91,7 @@ def attach_prepay_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def apply_prepayments(
-    lines: DataFrame, opening: DataFrame, order, chunk: str, prefix: str = "_pp"
+    lines: DataFrame, opening: DataFrame, order, chunk: str | None, prefix: str = "_pp", spend=None
 ) -> DataFrame:
     """Draw each group's opening balance across all its lines, billable or not.
 
@@ -101,16 +101,12 @@ def apply_prepayments(
     """
     op = opening.select(F.col("group_name").alias("_og"), F.col("opening").alias("_open"))
     grouped = lines.filter(F.col("group_name").isNotNull()).join(op, F.col("group_name") == F.col("_og"), "left")
-    grouped = allocate_budget(
-        grouped,
-        key="group_name",
-        budget=F.col("_open"),
-        balance=F.col("pi_balance"),
-        order=order,
-        chunk=chunk,
-        touched_col=f"{prefix}_touched",
-        applied_col=f"{prefix}_applied",
-    )
+    grouped, k, made_key = _key_struct(grouped, "group_name")
+    grouped, c, made_chunk = _chunk_col(grouped, chunk)
+    bp = BudgetPass(k, c, F.col("_open"), F.col("pi_balance"), order, None, f"{prefix}_touched", f"{prefix}_applied")
+    local = bp.local(grouped)
+    grouped = spend(local, bp) if spend is not None else bp.apply(local, bp.summary(local))
+    grouped = grouped.drop(*(["_k"] if made_key else []), *(["_c"] if made_chunk else []))
     spent = grouped.groupBy("group_name").agg(
         F.sum(F.when(F.col(f"{prefix}_touched"), F.col(f"{prefix}_applied"))).alias("_spent")
     ).select(F.col("group_name").alias("_sg"), "_spent")

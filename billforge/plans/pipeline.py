@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from billforge import schema as S
 from billforge.functions.months import normalize_month
 from billforge.operators import checks, classify, discounts, enrich, prepay
 from billforge.operators.allocate import line_chunk
-from billforge.plans.store import cut_lineage
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sources import aliases as alias_src
 from billforge.sources import institutions as inst_src
@@ -203,53 +203,74 @@ class MonthPipeline:
         }
 
     def run_fatal_checks(self) -> None:
-        """Run every fatal check as its own action; the first with rows fails the close."""
-        for name, violations in self.fatal_checks().items():
-            checks.require_empty(name, violations)
+        """Run every fatal check in one action; any row fails the close, naming its check."""
+        checks.require_all_empty(self.fatal_checks())
 
     # Discounts --------------------------------------------------------------
 
+    def _spend_with_stored_summary(self, name: str):
+        """Store each pass's per-chunk summary (small) so the lines' plan stays one chain."""
+
+        def spend(local: DataFrame, bp) -> DataFrame:
+            return bp.apply(local, self._keep(bp.summary(local), f"summary_{name}"))
+
+        return spend if self._materialize is not None else None
+
     @cached_property
     def discount_input(self) -> DataFrame:
-        """Classified lines with their PI budgets, the PI key and the ordered chunk."""
+        """Classified lines with their PI budgets, partitioned once by (PI, ordered chunk).
+
+        The three PI passes run over this one partitioning; it is kept
+        (memory and disk) for the passes and their stored summaries.
+        """
         b = self.pi_budgets.select(F.col("pi").alias("_bpi"), "_b_su", "_b_new")
         d = self.classified.join(b, F.col("pi") == F.col("_bpi"), "left").drop("_bpi")
         d = d.withColumn("_kpi", F.struct(F.col("pi").alias("pi")))
-        return d.withColumn("_chunk", line_chunk("_rank", "source_file", "line_no", self.policy.chunk_lines))
+        d = d.withColumn("_chunk", line_chunk("_rank", "source_file", "line_no", self.policy.chunk_lines))
+        d = d.repartition("_kpi", "_chunk")
+        return d.persist(StorageLevel.MEMORY_AND_DISK) if self._materialize is not None else d
 
     @cached_property
     def after_su_credit(self) -> DataFrame:
         """Each PI's exempt SU types credited at full cost, code 0005."""
         p = self.policy
-        d = discounts.apply_credit_pass(
-            self.discount_input, "_kpi", F.col("_b_su"), F.col("_su_elig"), ORDER, "_chunk", "_su", p.su_credit_code
+        return discounts.apply_credit_pass(
+            self.discount_input, "_kpi", F.col("_b_su"), F.col("_su_elig"), ORDER, "_chunk", "_su", p.su_credit_code,
+            spend=self._spend_with_stored_summary("su"),
         )
-        return cut_lineage(d)
 
     @cached_property
     def after_new_pi_credit(self) -> DataFrame:
         """The new-PI welcome credit spent on credit-eligible lines, code 0002."""
         p = self.policy
-        d = discounts.apply_credit_pass(
+        return discounts.apply_credit_pass(
             self.after_su_credit, "_kpi", F.col("_b_new"), F.col("credit_eligible"), ORDER, "_chunk", "_new",
-            p.new_pi_credit_code,
+            p.new_pi_credit_code, spend=self._spend_with_stored_summary("new"),
         )
-        return cut_lineage(d)
 
     @cached_property
     def after_subsidy(self) -> DataFrame:
         """Project names derived, then the sponsor's subsidy spent per PI."""
         d = enrich.derive_project(self.after_new_pi_credit)
         d = discounts.apply_subsidy_pass(
-            d, "_kpi", F.lit(self.rate(self.policy.subsidy_rate)), F.col("_sub_elig"), ORDER, "_chunk"
+            d, "_kpi", F.lit(self.rate(self.policy.subsidy_rate)), F.col("_sub_elig"), ORDER, "_chunk",
+            spend=self._spend_with_stored_summary("subsidy"),
         )
-        return cut_lineage(d)
+        # The group pass reads these lines three ways (grouped, ungrouped, group
+        # totals); keeping them avoids re-running the PI passes for each. Their
+        # lineage is short: the kept input and the stored summaries.
+        return d.persist(StorageLevel.MEMORY_AND_DISK) if self._materialize is not None else d
 
     @cached_property
     def discounted(self) -> DataFrame:
-        """All four discounts applied; keeps each pass's touched/applied columns."""
+        """All four discounts applied; keeps each pass's touched/applied columns.
+
+        Lines without a prepaid group bypass the group pass; the grouped ones
+        are partitioned by (group, ordered chunk).
+        """
         d = prepay.attach_prepay_group(self.after_subsidy, self.project_groups)
-        d = prepay.apply_prepayments(d, self.opening, ORDER, "_chunk", prefix="_pp")
+        d = prepay.apply_prepayments(d, self.opening, ORDER, "_chunk", prefix="_pp",
+                                     spend=self._spend_with_stored_summary("prepay"))
         return d.drop("_kpi", "_b_su", "_b_new")
 
 

@@ -50,7 +50,7 @@ def test_alias_chains_resolve_forwards(spark):
     usage = spark.createDataFrame([("pi1_1",), ("pi1_3",), ("pi1_2",), ("new1",), ("other",), (None,)], "pi string")
     got = [r.pi for r in enrich.resolve_aliases(usage, res).collect()]
     # line 5 replaces pi1's aliases (first_line stays 2), so pi1_1/pi1_2 no longer
-    # resolve; pi1_3 -> pi1 -> new1 (line 3); 'new1 ' with a blank is not new1.
+        # resolve; the stripped line 4 lists new1, so pi1_3 -> pi1 -> new1 -> old.
     assert sorted(got, key=str) == sorted(["pi1_1", "old", "pi1_2", "old", "other", None], key=str)
 
 
