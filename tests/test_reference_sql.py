@@ -30,6 +30,22 @@ JOBS = {
     "check_institution_unique": jobs.check_institution_unique,
     "allocate_budget": jobs.allocate_budget_by_allocation,
     "customer_credit_drawdown": jobs.customer_credit_drawdown,
+    "enrich_allocations": jobs.enrich_allocations,
+    "derive_project": jobs.derive_project,
+    "resolve_aliases": jobs.resolve_aliases,
+    "flag_missing_pi": jobs.flag_missing_pi,
+    "assign_institution": jobs.assign_institution,
+    "match_project_rules": jobs.match_project_rules,
+    "flag_billable": jobs.flag_billable,
+    "vendor_charges": jobs.vendor_charges,
+    "pi_age": jobs.pi_age,
+    "audit_unmatched_institution": jobs.audit_unmatched_institution,
+    "credit_eligible": jobs.credit_eligible,
+    "subsidy_eligible": jobs.subsidy_eligible,
+    "billing_warnings": jobs.billing_warnings,
+    "timed_project_rules": jobs.timed_project_rules,
+    "check_institution_fields": jobs.check_institution_fields,
+    "read_prepay_tables": jobs.read_prepay_tables,
 }
 
 SQL = statements()
@@ -39,9 +55,9 @@ SQL = statements()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    if name == "allocate_budget" and _has_null_cost(folder):
+    if name in MUST_FAIL and _count(folder, MUST_FAIL[name].format(sql=SQL[name])) > 0:
         with pytest.raises(BillingCheckError):
-            jobs.allocate_budget_by_allocation(spark, folder)
+            JOBS[name](spark, folder)
         return
     got = rows_of(JOBS[name](spark, folder))
     want = duck_rows(folder, SQL[name])
@@ -50,6 +66,16 @@ def test_job_matches_sql(spark, name, scale):
     )
 
 
-def _has_null_cost(folder: str) -> bool:
-    sql = f"SELECT count(*) FROM read_parquet('{folder}/usage_lines.parquet') WHERE feed_month = '2025-06' AND cost IS NULL"
-    return duckdb.connect().execute(sql).fetchone()[0] > 0
+# Jobs that must stop when their input has these rows: a NULL cost among the
+# lines a budget is spent on, a NULL allocation where a project is derived.
+MUST_FAIL = {
+    "allocate_budget": "SELECT count(*) FROM usage_lines WHERE feed_month = '2025-06' AND cost IS NULL",
+    "derive_project": "SELECT count(*) FROM ({sql}) WHERE allocation IS NULL",
+}
+
+
+def _count(folder: str, sql: str) -> int:
+    con = duckdb.connect()
+    for t in ("usage_lines", "allocation_registry"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con.execute(sql).fetchone()[0]
