@@ -226,29 +226,31 @@ def allocate_budget_by_allocation(
 
 # Discount stages ---------------------------------------------------------------
 
-def _discount_stage(spark: SparkSession, folder: str, month: str, stage: str) -> MonthPipeline:
+def _discount_stage(spark: SparkSession, folder: str, month: str, pi_passes: int, prepay_pass: bool = False):
+    """The month's pipeline after checking that no line a budget would reach has a NULL cost."""
     p = _classified(spark, folder, month)
-    return getattr(p, stage)
+    checks.require_empty("discounted_null_cost", p.null_cost_lines(pi_passes, prepay_pass))
+    return p
 
 
 def apply_su_credit(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    d = _discount_stage(spark, folder, month, "after_su_credit")
+    d = _discount_stage(spark, folder, month, 1).after_su_credit
     return d.select(*LINE, "pi", "su_type", "credit", "credit_code", "balance", "pi_balance")
 
 
 def apply_new_pi_credit(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    p = _classified(spark, folder, month)
+    p = _discount_stage(spark, folder, month, 2)
     checks.require_empty("check_future_first_month", checks.check_future_first_month(p.pi_age))
     return p.after_new_pi_credit.select(*LINE, "pi", "credit", "credit_code", "balance", "pi_balance")
 
 
 def apply_subsidy(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    d = _discount_stage(spark, folder, month, "after_subsidy")
+    d = _discount_stage(spark, folder, month, 3).after_subsidy
     return d.select(*LINE, "pi", "project", "subsidy", "balance", "pi_balance")
 
 
 def apply_prepayments(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    d = _discount_stage(spark, folder, month, "discounted")
+    d = _discount_stage(spark, folder, month, 3, prepay_pass=True).discounted
     return d.select(*LINE, "group_name", "group_used", "group_balance", "balance", "pi_balance")
 
 

@@ -175,21 +175,30 @@ class MonthPipeline:
 
     # Fatal checks -----------------------------------------------------------
 
+    # The eligibility column of each PI pass, in the order the passes run.
+    PI_PASSES = ("_su_elig", "credit_eligible", "_sub_elig")
+
+    def null_cost_lines(self, pi_passes: int = 3, prepay_pass: bool = True) -> DataFrame:
+        """Lines with no cost that a budget would be spent on: eligible for one of
+        the first `pi_passes` PI passes, or (with `prepay_pass`) in a prepaid group."""
+        nulls = self.classified.filter(F.col("cost").isNull())
+        eligible = F.lit(False)
+        for col in self.PI_PASSES[:pi_passes]:
+            eligible = eligible | F.col(col)
+        out = nulls.filter(eligible).select("source_file", "line_no")
+        if prepay_pass:
+            grouped = (
+                prepay.attach_prepay_group(enrich.derive_project(nulls), self.project_groups)
+                .filter(F.col("group_name").isNotNull())
+                .select("source_file", "line_no")
+            )
+            out = out.unionByName(grouped)
+        return out
+
     def fatal_checks(self) -> dict[str, DataFrame]:
         t = self.tables
-        c = self.classified
-        discounted = (
-            c.filter(F.col("cost").isNull())
-            .filter(F.col("_su_elig") | F.col("credit_eligible") | F.col("_sub_elig"))
-            .select("source_file", "line_no")
-        )
-        grouped_null = (
-            prepay.attach_prepay_group(enrich.derive_project(c.filter(F.col("cost").isNull())), self.project_groups)
-            .filter(F.col("group_name").isNotNull())
-            .select("source_file", "line_no")
-        )
         return {
-            "unregistered_allocations": checks.unregistered_allocations(c, self.registry_flat),
+            "unregistered_allocations": checks.unregistered_allocations(self.classified, self.registry_flat),
             "check_future_first_month": checks.check_future_first_month(self.pi_age),
             "check_prepay_overdraft": checks.check_prepay_overdraft(
                 t.prepay_contacts, t.prepay_credits, t.prepay_debits, self.month
@@ -199,7 +208,7 @@ class MonthPipeline:
             ),
             "check_institution_fields": checks.check_institution_fields(t.institutions),
             "check_institution_unique": checks.check_institution_unique(t.institutions),
-            "discounted_null_cost": discounted.unionByName(grouped_null),
+            "discounted_null_cost": self.null_cost_lines(),
         }
 
     def run_fatal_checks(self) -> None:

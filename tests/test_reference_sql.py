@@ -46,6 +46,29 @@ JOBS = {
     "timed_project_rules": jobs.timed_project_rules,
     "check_institution_fields": jobs.check_institution_fields,
     "read_prepay_tables": jobs.read_prepay_tables,
+    "unregistered_allocations": jobs.unregistered_allocations,
+    "check_future_first_month": jobs.check_future_first_month,
+    "close_month": jobs.close_billing_month,
+    "apply_su_credit": jobs.apply_su_credit,
+    "apply_new_pi_credit": jobs.apply_new_pi_credit,
+    "apply_subsidy": jobs.apply_subsidy,
+    "apply_prepayments": jobs.apply_prepayments,
+    "attach_prepay_group": jobs.attach_prepay_group,
+    "pi_roster": jobs.pi_roster,
+    "budget_used": jobs.budget_used,
+    "upsert_credit_ledger": jobs.upsert_credit_ledger,
+    "upsert_prepay_debits": jobs.upsert_prepay_debits,
+    "report_billable": jobs.report_billable,
+    "report_nonbillable": jobs.report_nonbillable,
+    "report_consolidated": jobs.report_consolidated,
+    "report_vendor": jobs.report_vendor,
+    "report_unmanaged_prepay": jobs.report_unmanaged_prepay,
+    "report_test_cluster": jobs.report_test_cluster,
+    "statement_totals": jobs.statement_totals,
+    "statement_has_prepay": jobs.statement_has_prepay,
+    "project_rollup": jobs.project_rollup,
+    "report_sponsor": jobs.report_sponsor,
+    "check_balance_identities": jobs.check_balance_identities,
 }
 
 SQL = statements()
@@ -55,17 +78,52 @@ SQL = statements()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale)
+    if name in CLOSES_MONTH and not jobs.unregistered_allocations(spark, folder, month="2025-06").isEmpty():
+        with pytest.raises(BillingCheckError):
+            JOBS[name](spark, folder)
+        return
     if name in MUST_FAIL and _count(folder, MUST_FAIL[name].format(sql=SQL[name])) > 0:
         with pytest.raises(BillingCheckError):
             JOBS[name](spark, folder)
         return
-    got = rows_of(JOBS[name](spark, folder))
+    try:
+        got = rows_of(JOBS[name](spark, folder))
+    except BillingCheckError as e:
+        if name not in SPENDS_BUDGETS:
+            raise
+        _assert_names_null_cost_lines(folder, str(e))
+        return
     want = duck_rows(folder, SQL[name])
     assert got == want, f"{name}: {len(got)} rows vs {len(want)}; first diff " + str(
         next(((a, b) for a, b in zip(got, want) if a != b), None)
     )
 
 
+# Jobs that spend budgets pass by pass: they stop, naming the lines, when a
+# line a budget reaches has no cost.
+SPENDS_BUDGETS = {"apply_su_credit", "apply_new_pi_credit", "apply_subsidy", "apply_prepayments"}
+
+
+def _assert_names_null_cost_lines(folder: str, message: str) -> None:
+    assert message.startswith("discounted_null_cost failed: "), message
+    named = [item.rsplit(", ", 1) for item in message.split(": ", 1)[1].split("; ")]
+    con = duckdb.connect()
+    for source_file, line_no in named:
+        row = con.execute(
+            f"SELECT count(*), count(cost) FROM read_parquet('{folder}/usage_lines.parquet') "
+            "WHERE feed_month = '2025-06' AND source_file = ? AND line_no = ?",
+            [source_file, int(line_no)],
+        ).fetchone()
+        assert row == (1, 0), (source_file, line_no, row)
+
+
+# Jobs that close the month: they stop when the registry check finds pairs.
+CLOSES_MONTH = {
+    "close_month", "budget_used", "upsert_credit_ledger", "upsert_prepay_debits", "report_billable",
+    "report_nonbillable", "report_consolidated", "report_vendor", "report_unmanaged_prepay", "report_test_cluster",
+    "statement_totals", "statement_has_prepay", "project_rollup", "report_sponsor", "check_balance_identities",
+}
+
 # Jobs that must stop when their input has these rows: a NULL cost among the
 # lines a budget is spent on, a NULL allocation where a project is derived.
 MUST_FAIL = {
