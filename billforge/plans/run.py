@@ -66,8 +66,7 @@ def export_reports(
     rows = reports.report_pi_statements(closed.lines, policy)
     docs = statement_sink.render_statements(rows, closed.lines, closed.month, policy)
     folder = f"{root.rstrip('/')}/statements/{closed.month}/run_id={run_id}"
-    statement_sink.write_statements(docs, folder)
-    n_docs = spark.read.text(folder).select("doc_name").distinct().count()
+    n_docs = statement_sink.write_statements(docs, folder, policy)
     out.append(("render_statements", folder, n_docs))
     return out
 

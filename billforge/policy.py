@@ -42,6 +42,9 @@ class BillingPolicy:
     # Lines per ordered chunk: budgets of one key are spent chunk by chunk in
     # parallel, so a key holding a large share of all lines never lands in one task.
     chunk_lines: int = 1_000_000
+    # Statement documents one write task creates: each document is its own
+    # file, so this bounds the files a single task opens and commits.
+    statements_per_task: int = 200
 
 
 DEFAULT_POLICY = BillingPolicy()

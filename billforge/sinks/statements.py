@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +95,20 @@ def render_statements(
     return d.select(F.col("pi_key").alias("pi"), name.alias("doc_name"), html.alias("html"))
 
 
-def write_statements(docs: DataFrame, folder: str) -> str:
-    """Write each document under `{folder}/doc_name={name}/` as a text file."""
-    docs.select("doc_name", "html").write.mode("overwrite").partitionBy("doc_name").text(folder)
-    return folder
+def write_statements(docs: DataFrame, folder: str, policy: BillingPolicy = DEFAULT_POLICY) -> int:
+    """Write each document under `{folder}/doc_name={name}/` as a text file; returns the count.
+
+    The documents are kept (memory and disk) so they are rendered once for
+    the count and the write. Each is its own file, so the write is spread
+    over enough tasks that none creates more than `policy.statements_per_task`
+    files; left to itself, adaptive execution would merge a small result into
+    one task that creates every file in turn.
+    """
+    kept = docs.select("doc_name", "html").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = kept.count()
+        tasks = max(1, -(-n // policy.statements_per_task))
+        kept.repartition(tasks, "doc_name").write.mode("overwrite").partitionBy("doc_name").text(folder)
+    finally:
+        kept.unpersist()
+    return n
