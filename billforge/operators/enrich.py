@@ -90,6 +90,8 @@ def alias_resolution(aliases: DataFrame) -> DataFrame:
     that name becomes a later canonical only when a later line lists it.
     Chains are followed by repeated joins until no name moves; each round
     moves every chain one step, so the number of rounds is the longest chain.
+    Each round's state is checkpointed (to the session's checkpoint folder),
+    so the plan of a round does not grow with the rounds before it.
     """
     links = aliases.select(
         F.col("alias").alias("_from"),
@@ -110,7 +112,7 @@ def alias_resolution(aliases: DataFrame) -> DataFrame:
             "alias",
             F.coalesce(F.col("nxt._to"), F.col("cur")).alias("cur"),
             F.coalesce(F.col("nxt._at"), F.col("at")).alias("at"),
-        ).cache()
+        ).checkpoint()
     return state.select("alias", F.col("cur").alias("canonical"))
 
 

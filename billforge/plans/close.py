@@ -54,6 +54,7 @@ def close_month(
     p.run_fatal_checks()
 
     work = workspace.materialize(p.discounted, "lines", month_dir)
+    p.release()
     lines = facts_of(work)
 
     spent_pi = spent_by(work, "_new", "pi")

@@ -282,6 +282,13 @@ class MonthPipeline:
                                      spend=self._spend_with_stored_summary("prepay"))
         return d.drop("_kpi", "_b_su", "_b_new")
 
+    def release(self) -> None:
+        """Free the kept discount stages once the discounted lines are stored."""
+        for name in ("after_subsidy", "discount_input"):
+            kept = self.__dict__.get(name)
+            if kept is not None:
+                kept.unpersist()
+
 
 def facts_of(work: DataFrame) -> DataFrame:
     """The closed billing lines: the fact columns in order, plus feed_rank for ordering."""
