@@ -170,6 +170,33 @@ def statement_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def month_totals(facts: DataFrame) -> DataFrame:
+    """Per institution, the payable lines of a closed month summed (NULL as 0).
+
+    What the billing team reads before statements go out: lines, PIs, cost,
+    credits, prepaid group draw, subsidy and the amount the PIs pay
+    (the summed pi_balance). Lines with no institution form their own row.
+    Partial sums are taken before the shuffle, so an institution holding
+    most lines still sends one row per task.
+    """
+    def total(c: str) -> Column:
+        return F.sum(F.coalesce(F.col(c), _zero())).cast(S.MONEY)
+
+    return (
+        facts.filter(payable(facts))
+        .groupBy("institution")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.countDistinct("pi").alias("pis"),
+            total("cost").alias("cost"),
+            total("credit").alias("credit"),
+            total("group_used").alias("group_used"),
+            total("subsidy").alias("subsidy"),
+            total("pi_balance").alias("amount_payable"),
+        )
+    )
+
+
 def _cell(c: str) -> Column:
     if c in STATEMENT_MONEY:
         return dollar_text(F.col(c))

@@ -288,6 +288,11 @@ def statement_totals(spark: SparkSession, folder: str, month: str = DEFAULT_MONT
     return reports.statement_totals(_close(spark, folder, month).lines)
 
 
+def month_totals(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Per institution: payable lines, PIs, cost, credits, group draw, subsidy and amount payable."""
+    return reports.month_totals(_close(spark, folder, month).lines)
+
+
 def project_rollup(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
     r = reports.project_rollup(_close(spark, folder, month).lines)
     return r.select("project", "lines", "cost", "credit", "subsidy", "pi_balance", "first_file", "first_line")

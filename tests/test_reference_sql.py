@@ -65,6 +65,7 @@ JOBS = {
     "report_unmanaged_prepay": jobs.report_unmanaged_prepay,
     "report_test_cluster": jobs.report_test_cluster,
     "statement_totals": jobs.statement_totals,
+    "month_totals": jobs.month_totals,
     "statement_has_prepay": jobs.statement_has_prepay,
     "project_rollup": jobs.project_rollup,
     "report_sponsor": jobs.report_sponsor,
@@ -121,7 +122,7 @@ def _assert_names_null_cost_lines(folder: str, message: str) -> None:
 CLOSES_MONTH = {
     "close_month", "budget_used", "upsert_credit_ledger", "upsert_prepay_debits", "report_billable",
     "report_nonbillable", "report_consolidated", "report_vendor", "report_unmanaged_prepay", "report_test_cluster",
-    "statement_totals", "statement_has_prepay", "project_rollup", "report_sponsor", "check_balance_identities",
+    "statement_totals", "month_totals", "statement_has_prepay", "project_rollup", "report_sponsor", "check_balance_identities",
 }
 
 # Jobs that must stop when their input has these rows: a NULL cost among the
