@@ -59,6 +59,10 @@ class TextTokenizer:
             ids = self.fast.encode_ordinary(text)
         return array("I", ids).tobytes()
 
+    def decode(self, ids: list[int]) -> str:
+        """The text of ids that `encode` gave."""
+        return self.tokenizer.decode(ids, skip_special_tokens=False) if self.fast is None else self.fast.decode(ids)
+
 
 def text_tokenizer(path: str) -> TextTokenizer:
     """The tokenizer of a file, loaded once in each Python process."""
