@@ -190,6 +190,12 @@ def near_duplicate_classes(docs: DataFrame, hub_rounds: int = 2) -> DataFrame:
     return classes.union(sketches.where("size = 0").select("doc_id", "doc_id"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` without those whose class has a smaller id."""
+    copies = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate class of every row of the table `documents`."""
     return near_duplicate_classes(spark.read.parquet(f"{tables}/documents.parquet"))

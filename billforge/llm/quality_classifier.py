@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billforge.llm import textbatch
+from billforge.llm.sampling import labelled_documents
 
 #: Weights are shared by features with the same hash of this many bits.
 BITS = 18
@@ -140,9 +141,7 @@ def train(docs: DataFrame, grades: DataFrame, levels: int, training_rows: int =
     counts. Without any graded document all weights are zero.
     """
     grades = grades.dropna().groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
-    share = min(1.0, training_rows / max(1, grades.count()))
-    chosen = grades.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # its size is bounded by training_rows
+    rows = labelled_documents(docs, grades, training_rows)
     found = (
         rows.select("doc_id", "text", "grade").coalesce(1)
         .mapInArrow(_fitter(levels), "feature array<long>, weight array<double>, threshold array<double>")
@@ -155,6 +154,12 @@ def train(docs: DataFrame, grades: DataFrame, levels: int, training_rows: int =
     return model
 
 
+def _above(model: OrdinalModel, texts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    ids, data, offsets = texts
+    owner, feature, value = text_features(data, offsets)
+    return model.above(np.bincount(owner, model.weights[feature] * value, len(ids)))
+
+
 def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """`doc_id`, `expected_grade` and `top_probability` of every document.
 
@@ -163,11 +168,10 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, data, offsets in textbatch.texts(batches):
-            owner, feature, value = text_features(data, offsets)
-            above = model.above(np.bincount(owner, model.weights[feature] * value, len(ids)))
+        for texts in textbatch.texts(batches):
+            above = _above(model, texts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
+                [pa.array(texts[0], pa.int64()), pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
                 ["doc_id", "expected_grade", "top_probability"],
             )
 
@@ -175,6 +179,21 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     return docs.mapInArrow(scored, "doc_id long, expected_grade double, top_probability double")
 
 
+def select_documents(docs: DataFrame, model: OrdinalModel, keep: float = KEEP) -> DataFrame:
+    """The rows of `docs` whose grade is the highest with the probability `keep` at least."""
+    at = docs.columns.index("text")
+
+    def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = pa.array(np.arange(batch.num_rows))
+            numbered = pa.RecordBatch.from_arrays([number, batch.column(at)], ["row", "text"])
+            top = [_above(model, texts)[:, -1] for texts in textbatch.texts(iter([numbered]))]
+            if top:
+                yield batch.filter(pa.array(np.concatenate(top) >= keep))
+
+    return docs.mapInArrow(selected, docs.schema)
+
+
 def suitability_grades(labels: DataFrame) -> DataFrame:
     """Grades from reviewers' labels: 0 toxic, 1 of low quality, 2 good."""
     grade = F.when(F.col("toxic") == 1, 0).when((F.col("quality") == 0) & (F.col("toxic") == 0), 1)

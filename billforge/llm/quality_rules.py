@@ -14,12 +14,15 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billforge.llm.sampling import labelled_documents
 from billforge.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ!"
 WINDOW = 8
+#: About as many labelled documents are used for learning, chosen by a hash of their ids.
+TRAINING_ROWS = 20_000
 
 #: What rules may test, as expressions of the statistics.
 FEATURES = {
@@ -69,27 +72,30 @@ def _repeated_words(words: Column) -> Column:
     return _let(_let(hashes, windows), repeated)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
     """Counts of the words, characters, symbols, lines and repetitions of every text.
 
     Words are runs of characters other than ASCII white space. A null text
-    counts as empty and has zeros. Columns other than `doc_id` and `text` are
-    not read, and rows that repeat an id are counted each.
+    counts as empty and has zeros. Of the columns only `doc_id`, `text` and
+    those in `carried` are taken along, and rows that repeat an id are
+    counted each.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     without = lambda characters: F.length(text) - F.length(F.translate(text, characters, ""))
+    # tied to the row's number, or Spark would move later filters down here and count once for each condition
+    once = F.monotonically_increasing_id() >= 0
     counted = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        _let(
+        F.col("doc_id").cast("long").alias("doc_id"), F.struct(F.lit(0), *carried).alias("carried"),
+        F.when(once, _let(
             words,
             lambda w: F.struct(
                 F.size(w).cast("long").alias("n_words"),
                 F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
                 _repeated_words(w).cast("long").alias("n_repeat_words"),
             ),
-        ).alias("of_words"),
+        )).alias("of_words"),
         without(SYMBOLS).cast("long").alias("n_symbols"),
         without(CAPITALS).cast("long").alias("n_capitals"),
         _let(
@@ -102,7 +108,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
     return counted.select(
         "doc_id", "of_words.n_words", "of_words.word_chars", "n_symbols", "of_lines.n_dup_lines",
-        "of_words.n_repeat_words", "n_capitals", "of_lines.n_lines",
+        "of_words.n_repeat_words", "n_capitals", "of_lines.n_lines", "carried",
     )
 
 
@@ -214,22 +220,32 @@ def verdict(rules: list[list[Condition]]) -> Column:
     return listed.otherwise(True)
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics of every document with `base_failed` and `kept`.
+def train_rules(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> list[list[Condition]]:
+    """Rules learned from about `training_rows` labelled documents that pass the base rules.
 
-    The list is learned from the rows of `labels` with a `quality` of 0 or 1
-    whose documents pass the base rules. Too few labels give an empty list,
-    and then the base rules alone decide.
+    `labels` has `doc_id` and `quality`, 0 for junk and 1 for good; other
+    values are left out, and of several labels of a document the lowest
+    counts. Too few labels give no rules, and then the base rules alone decide.
     """
-    statistics = stored(text_statistics(docs), "statistics")
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg((F.min("quality") == 0).alias("junk"))
-    rules = learn_rules(statistics.where(~base_failed()).join(known, "doc_id"))
-    return statistics.select(
+    sample = labelled_documents(docs, known, training_rows)
+    return learn_rules(text_statistics(sample, F.col("junk")).where(~base_failed()).withColumn("junk", F.col("carried.junk")))
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics of every document with `base_failed` and `kept`."""
+    return text_statistics(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed().alias("base_failed"), verdict(rules).alias("kept"),
+        base_failed().alias("base_failed"), verdict(train_rules(docs, labels)).alias("kept"),
     )
 
 
+def select_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs` that the rules keep."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    return text_statistics(docs, row).where(verdict(train_rules(docs, labels))).select("carried.row.*")
+
+
 def document_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Verdicts on the table `documents`, with rules learned from the table `labels`."""
     return judge_documents(

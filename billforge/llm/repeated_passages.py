@@ -206,32 +206,42 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     return found.where("copy").select("doc_id", "first", "count").union(compared)
 
 
+def _remaining(text: pa.Scalar, places: pa.Scalar) -> tuple[int, list[tuple[int, int]], bytes]:
+    """Length of a text, the runs of bytes that its repeated strings cover, and the other bytes."""
+    data = text.as_buffer().to_pybytes() if text.is_valid else b""
+    spans: list[tuple[int, int]] = []
+    if places.is_valid:
+        firsts, counts = places.values.field(0).to_numpy(), places.values.field(1).to_numpy()
+        order = np.argsort(firsts, kind="stable")
+        for a, b in zip(firsts[order].tolist(), (firsts + counts + LENGTH - 1)[order].tolist(), strict=True):
+            if spans and a <= spans[-1][1]:
+                spans[-1] = (spans[-1][0], max(spans[-1][1], b))
+            else:
+                spans.append((a, b))
+    edges = [0, *(x for span in spans for x in span), len(data)]
+    return len(data), spans, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
-        rows = []
-        for doc, text, places in zip(*(batch.column(i) for i in range(3)), strict=True):
-            data = text.as_buffer().to_pybytes() if text.is_valid else b""
-            spans: list[list[int]] = []
-            if places.is_valid:
-                firsts, counts = places.values.field(0).to_numpy(), places.values.field(1).to_numpy()
-                order = np.argsort(firsts, kind="stable")
-                for a, b in zip(firsts[order].tolist(), (firsts + counts + LENGTH - 1)[order].tolist(), strict=True):
-                    if spans and a <= spans[-1][1]:
-                        spans[-1][1] = max(spans[-1][1], b)
-                    else:
-                        spans.append([a, b])
-            kept = b"".join(data[a:b] for a, b in zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), len(data)], strict=True))
-            rows.append((doc.as_py(), len(data), len(data) - len(kept), [{"start": a, "end": b} for a, b in spans], kept))
-        types = (
-            pa.int64(), pa.int64(), pa.int64(),
-            pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary(),
-        )
+        found = [_remaining(*x) for x in zip(batch.column(1), batch.column(2), strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)],
+            [
+                batch.column(0), pa.array([n for n, _, _ in found], pa.int64()),
+                pa.array([n - len(kept) for n, _, kept in found], pa.int64()),
+                pa.array([[{"start": a, "end": b} for a, b in spans] for _, spans, _ in found], pa.list_(span)),
+                pa.array([kept for _, _, kept in found], pa.binary()),
+            ],
             ["doc_id", "n_bytes", "n_removed", "spans", "kept"],
         )
 
 
+def _listed_places(docs: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
+    return repeated_strings(texts).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("places"))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Take every string of 100 bytes that repeats earlier text out of the documents.
 
@@ -242,13 +252,39 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     do not count as copies of each other. Other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    places = repeated_strings(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("places"))
-    return docs.join(places, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
+    return docs.join(_listed_places(docs), "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
         _cleaned,
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary",
     )
 
 
+def strip_repeated_passages(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` with their `text` less the repeated passages, and `n_chars` to match.
+
+    A character that loses some of its bytes goes as a whole.
+    """
+    columns = docs.columns
+    at, length = columns.index("text"), columns.index("n_chars") if "n_chars" in columns else None
+
+    def stripped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column(len(columns))
+            texts = [
+                _remaining(text, p)[2].decode(errors="ignore") if p.is_valid else text.as_py()
+                for text, p in zip(batch.column(at), places, strict=True)
+            ]
+            arrays = batch.columns[: len(columns)]
+            arrays[at] = pa.array(texts, pa.string())
+            if length is not None:
+                sizes = [len(text or "") if p.is_valid else n for text, p, n in zip(texts, places, arrays[length].to_pylist(), strict=True)]
+                arrays[length] = pa.array(sizes, arrays[length].type)
+            yield pa.RecordBatch.from_arrays(arrays, columns)
+
+    places = _listed_places(docs).withColumnRenamed("doc_id", "of_doc")
+    joined = docs.join(places, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
+    return joined.mapInArrow(stripped, docs.schema)
+
+
 def passage_digest(spark: SparkSession, tables: str) -> DataFrame:
     """What repeated passages take from each row of `documents`, with a digest of the rest."""
     cleaned = remove_repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
