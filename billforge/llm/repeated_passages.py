@@ -49,11 +49,15 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[: len(out) - (width - step)], out[width - step :]) if width > step else out
 
 
+def _by_id(batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids = batch.column(0).to_numpy(zero_copy_only=False)
+    return batch if (ids[1:] >= ids[:-1]).all() else batch.take(pc.sort_indices(batch.column(0)))
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings to compare, by anchor, and strings that repeat one of the same batch."""
     names = ["anchor", "around", "doc_id", "first", "count", "repeat"]
-    ordered = (b.take(pc.sort_indices(b.column(0))) for b in batches)
-    for ids, data, offsets in textbatch.texts(ordered):
+    for ids, data, offsets in textbatch.texts(map(_by_id, batches)):
         n = len(data) - LENGTH + 1
         if n < 1:
             continue
@@ -73,6 +77,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later = (ids[owner[first]] != ids[owner[here]]) | (first - offsets[owner[first]] != here - offsets[owner[here]])
         repeat = np.zeros(n, bool)
         repeat[here[~head & later]] = True
+        del whole, order, ranked, head, first, here, later
         text_end = np.zeros(n + 1, bool)
         text_end[offsets[offsets <= n]] = True
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together up to about this many bytes; a longer one is alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
