@@ -156,7 +156,7 @@ def write_archives(
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(root, recursive=True)
     (
-        rows.select(part.alias("part"), "*").repartition("part")
+        rows.select(part.alias("part"), "*").repartition(int(ranges), "part")
         .sortWithinPartitions("part", "page_id", F.col("first").desc_nulls_last())
         .mapInArrow(_written(folder, file_bytes, date), _MANIFEST).write.parquet(f"{folder}/manifest")
     )
@@ -218,8 +218,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").select("file").repartition("file")
-    return files.mapInArrow(
+    files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").select("file")
+    return files.repartition(max(1, files.count()), "file").mapInArrow(
         read,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",
     )

@@ -43,6 +43,7 @@ _FRAME_WORDS = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "search", "share", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+_EMPTY = {"area", "br", "embed", "img", "input", "link", "meta", "source", "track", "wbr"}
 _ARTICLE = {"article", "main"}
 _CONTAINERS = {"body", "div", "section", "ul", "ol", "dl", "table", "blockquote", "figure", "details", "center"} | _ARTICLE
 _BLOCKS = _CONTAINERS | _FRAME | {
@@ -88,18 +89,19 @@ def page_branches(page: str) -> list[tuple[str, str, bool, str]]:
         if not tag:
             pieces.append(" " if match[1] else "")
             continue
-        if tag not in _BLOCKS:
-            if tag == "br":
-                pieces.append(" ")
-            if match[2] or "=" not in match[4] or match[4].endswith("/") or tag in ("img", "input", "link", "meta", "a"):
-                if not (match[2] and any(x[0] == tag for x in stack)):
-                    continue
-        closing = bool(match[2])
-        words = set() if closing else set(re.split(r"[^a-z0-9]+", " ".join("".join(x) for x in _NAMED.findall(match[4])).lower()))
-        within = bool(stack) and stack[-1][2]
+        if tag == "br":
+            pieces.append(" ")
+        closing, inline = bool(match[2]), tag not in _BLOCKS
+        if inline and (tag in _EMPTY or not any(x[0] == tag for x in stack) if closing else tag in _EMPTY or "=" not in match[4]):
+            continue
+        named = "" if closing else " ".join("".join(x) for x in _NAMED.findall(match[4])).lower()
         in_article = any(x[0] in _ARTICLE for x in stack)
-        frame = tag in _FRAME and not (tag == "header" and in_article) or bool(words & _FRAME_WORDS) and tag not in ("body", "html")
-        if tag not in _BLOCKS and not frame and not closing:
+        within = bool(stack) and stack[-1][2]
+        frame = tag in _FRAME and not (tag == "header" and in_article)
+        frame = frame or tag not in ("body", "html") and not _FRAME_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", named))
+        if inline and not frame and not closing:
+            if within:
+                stack.append((tag, tag, True, stack[-1][3]))  # so that its end does not close the frame
             continue
         end_block()
         block = "text" if closing else tag

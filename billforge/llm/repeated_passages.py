@@ -285,8 +285,9 @@ def strip_repeated_passages(docs: DataFrame) -> DataFrame:
                 arrays[length] = pa.array(sizes, arrays[length].type)
             yield pa.RecordBatch.from_arrays(arrays, columns)
 
-    places = _listed_places(docs).withColumnRenamed("doc_id", "of_doc")
-    joined = docs.join(places, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
+    own = "_" + max(columns, key=len)  # longer than any column's name, so it is none of them
+    places = _listed_places(docs).toDF("doc_id", own)
+    joined = docs.join(places, "doc_id", "left").select(*columns, own)
     return joined.mapInArrow(stripped, docs.schema)
 
 

@@ -18,12 +18,12 @@ def _ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np.ndarr
     h = 1
     while h < 4:  # up to four bytes are their own rank
         wider = levels[h] << (8 * h)
-        wider[: n - h] |= levels[h][h:]
+        wider[: max(0, n - h)] |= levels[h][h:]
         levels[2 * h], h = wider, 2 * h
     order = np.arange(n)
     while True:
         key = levels[h] << 32
-        key[: n - h] |= levels[h][h:]
+        key[: max(0, n - h)] |= levels[h][h:]
         order = np.argsort(key, kind="stable")
         arranged = key[order]
         rank = np.empty(n, np.int64)
