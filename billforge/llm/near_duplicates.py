@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billforge.llm import textbatch
@@ -122,17 +122,42 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_classes(docs: DataFrame, hub_rounds: int = 2) -> DataFrame:
+def _sharing_rare_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of `docs` from different components that can be similar enough.
+
+    Shingles are ordered from rare to common. Similar sets must share one
+    among the first fifth of each, and from there on must have enough left to
+    reach the overlap asked for. Texts that only share a common original
+    differ in their rare shingles, so they do not meet here.
+    """
+    share = SIMILARITY / (1 + SIMILARITY)
+    listed = docs.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
+    listed = stored(listed, "rare")
+    count = listed.groupBy("s").agg(F.count("*").alias("f"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("f", "s"))
+    first = listed.join(count, "s").withColumn("at", place).where("f > 1")
+    first = stored(first.where(F.col("at") <= F.col("n") - F.ceil(SIMILARITY * F.col("n") - 1e-9) + 1), "first")
+    # the smaller set of a pair needs fewer of them
+    small = first.where(F.col("at") <= F.col("n") - F.ceil(2 * share * F.col("n") - 1e-9) + 1)
+    small = small.select("s", F.col("doc_id").alias("a"), F.col("component").alias("of"), F.col("n").alias("m"), F.col("at").alias("i"))
+    enough = 1 + F.least(F.col("n") - F.col("at"), F.col("m") - F.col("i")) >= share * (F.col("n") + F.col("m")) - 1e-9
+    met = (F.col("of") != F.col("component")) & (F.col("m") <= F.col("n")) & enough
+    both = small.withColumnRenamed("s", "s2")
+    return first.join(both, (F.col("s") == F.col("s2")) & met).select("a", F.col("doc_id").alias("b"))
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Class of near-duplicates of every document: `doc_id`, `class_id`, the smallest id of the class.
 
     Two documents are linked if the Jaccard similarity of their sets of
     five-word shingles is 0.8 or more, and a class is what links connect.
     Documents with equal sets are one from the start. For the others, banded
     sketches name the buckets that similar documents share. In a bucket all
-    members are first compared with one member; only members that still belong
-    to different classes after `hub_rounds` such rounds are compared with each
+    members are first compared with the one that meets most documents, which
+    joins copies to their original. Where a bucket still has several classes,
+    those of its members that share rare shingles are compared with each
     other. So the comparisons in a large group of copies grow with its size
-    and not with its square, and no pair of different classes is left out.
+    and not with its square.
 
     A null or empty text is in a class of its own. A null id gets no row, and
     of rows that repeat an id each gets one. Other columns are not read.
@@ -150,8 +175,10 @@ def near_duplicate_classes(docs: DataFrame, hub_rounds: int = 2) -> DataFrame:
         "copies",
     )
     member = same.where("bands IS NOT NULL").select(F.explode("bands").alias("bucket"), "doc_id").distinct()
-    shared = member.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    member = stored(member.join(shared, "bucket"), "buckets")
+    shared = member.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    member = member.join(shared, "bucket")
+    popular = member.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    member = stored(member.drop("n").join(popular, "doc_id"), "buckets")
     sets = stored(
         docs.join(member.select("doc_id").distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
@@ -160,18 +187,18 @@ def near_duplicate_classes(docs: DataFrame, hub_rounds: int = 2) -> DataFrame:
     )
     label = member.select("doc_id", "doc_id").distinct().toDF("doc_id", "component")
     links = None
-    for turn in range(hub_rounds + 1):
+    for centre in (True, False):
         labelled = member.join(label, "doc_id")
-        if turn < hub_rounds:
-            order = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("o"), "doc_id", "component")
-            hub = labelled.groupBy("bucket").agg(F.min(order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-            hub = hub.where("low <> high").select("bucket", F.col("hub.doc_id").alias("b"), F.col("hub.component").alias("other"))
-            pairs = labelled.join(hub, "bucket").where("component <> other").select(F.col("doc_id").alias("a"), "b")
+        central = F.struct("met", "doc_id", "component")
+        hub = labelled.groupBy("bucket").agg(
+            F.max(central).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
+        ).where("low <> high")
+        if centre:
+            hub = hub.select("bucket", F.col("hub.doc_id").alias("b"))
+            pairs = labelled.join(hub, "bucket").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
         else:
-            mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            labelled = stored(labelled.join(mixed.where("low <> high").select("bucket"), "bucket"), "mixed")
-            other = labelled.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-            pairs = labelled.join(other, "bucket").where("component < other").select(F.col("doc_id").alias("a"), "b")
+            mixed = labelled.join(hub.select("bucket"), "bucket").select("doc_id", "component").distinct()
+            pairs = _sharing_rare_shingles(mixed, sets)
         found = stored(_similar(pairs.distinct(), sets), "similar")
         if found.isEmpty():
             continue
