@@ -16,6 +16,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from billforge.functions.months import normalize_month
+
 
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="billforge")
@@ -26,10 +28,12 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", required=True)
         p.add_argument("--month", required=True)
         p.add_argument("--root", required=True)
-        p.add_argument("--run-id", default="run")
+        p.add_argument("--run-id", help="names the close's outputs; by default the month")
     val = sub.add_parser("validate-institutions", help="fail on any institution list error")
     val.add_argument("--tables", required=True)
     args = ap.parse_args(argv)
+    if args.cmd != "validate-institutions" and args.run_id is None:
+        args.run_id = f"month-{normalize_month(args.month)}"
 
     spark = SparkSession.builder.appName(f"billforge {args.cmd}").getOrCreate()
     from billforge.operators import checks

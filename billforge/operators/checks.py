@@ -19,37 +19,34 @@ def _zero():
 
 # A domain: two or more dot-separated labels of letters, digits or hyphens, no
 # label starting or ending with a hyphen, the last label alphabetic.
-DOMAIN_PATTERN = r"^([A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?\.)+[A-Za-z]{1,63}$"
+DOMAIN_PATTERN = r"^([A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?\.)+[A-Za-z]{1,63}\z"
 
 
 class BillingCheckError(RuntimeError):
     """A fatal billing check found rows; the message lists them."""
 
 
-def require_empty(name: str, violations: DataFrame, sort: list[str] | None = None, show: int = 20) -> None:
-    """Fail when a fatal check returns rows, listing the first `show` of them."""
-    rows = violations.orderBy(*(sort or violations.columns)).limit(show).collect()
-    if rows:
-        listed = "; ".join(", ".join("" if v is None else str(v) for v in r) for r in rows)
-        raise BillingCheckError(f"{name} failed: {listed}")
+def _listed(violations: DataFrame, sort: list[str] | None = None) -> str:
+    """All rows in the order of their columns, read from Spark one partition at a time."""
+    columns = [F.col(c) for c in violations.columns]
+    rows = violations.orderBy(*(sort or violations.columns)).select(F.to_json(F.struct(*columns)).alias("row"))
+    return "; ".join(r["row"] for r in rows.toLocalIterator())
 
 
-def require_all_empty(named: dict[str, DataFrame], show: int = 20) -> None:
-    """Run several fatal checks as one job; fail listing the rows of every check that has any."""
-    parts = [
-        v.select(F.lit(name).alias("check"), F.to_json(F.struct(*[F.col(c) for c in v.columns])).alias("row"))
-        for name, v in named.items()
-    ]
+def require_empty(name: str, violations: DataFrame, sort: list[str] | None = None) -> None:
+    """Fail when a fatal check returns rows, with their number and all of them."""
+    require_all_empty({name: violations}, sort)
+
+
+def require_all_empty(named: dict[str, DataFrame], sort: list[str] | None = None) -> None:
+    """Run several fatal checks as one job; fail listing every row of every check that has any."""
+    parts = [v.select(F.lit(name).alias("check")) for name, v in named.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    w = Window.partitionBy("check").orderBy("row")
-    rows = union.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= show).orderBy("check", "row").collect()
-    if rows:
-        by_check: dict[str, list[str]] = {}
-        for r in rows:
-            by_check.setdefault(r["check"], []).append(r["row"])
-        listed = " | ".join(f"{k}: " + "; ".join(v) for k, v in by_check.items())
+    found = {r["check"]: r["count"] for r in union.groupBy("check").count().collect()}
+    if found:
+        listed = " | ".join(f"{k} ({found[k]} rows): {_listed(named[k], sort)}" for k in named if k in found)
         raise BillingCheckError(f"fatal checks failed: {listed}")
 
 

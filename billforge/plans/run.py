@@ -87,7 +87,10 @@ def run_billing_month(
     ws = Workspace(spark, root)
     store = ws.ledgers()
     record = ws.path("runs", f"run_id={run_id}", "artifacts")
-    if store.committed(run_id) is not None:
+    before = store.committed(run_id)
+    if before is not None:
+        if before["month"] != normalize_month(month):
+            raise ValueError(f"run {run_id} closed {before['month']}; {month} needs a run id of its own")
         return spark.read.parquet(record)
     closed = close_month(current_tables(tables, store), month, ws, run_id, policy)
     written = export_reports(closed, root, run_id, policy)
@@ -134,7 +137,7 @@ def ledgers_before(store: LedgerStore, month: str, tables: BillingTables) -> Bil
     commits = store._commits()
     if commits is None:
         return tables
-    rows = commits.filter(F.col("month") < normalize_month(month)).orderBy(F.col("seq").desc()).limit(1).collect()
+    rows = commits.filter(F.col("month") < normalize_month(month)).orderBy(F.desc("month"), F.desc("seq")).limit(1).collect()
     if not rows:
         return tables
     r = rows[0]

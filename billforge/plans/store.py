@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +72,9 @@ class LedgerStore:
         return f"{self.root}/{ledger}/run_id={run_id}"
 
     def write_version(self, ledger: str, df: DataFrame, run_id: str) -> str:
+        """Write a version; one that a commit has made current is never written again."""
+        if self.committed(run_id) is not None:
+            raise ValueError(f"run {run_id} is committed; close the month again under another run id")
         p = self.version_path(ledger, run_id)
         df.write.mode("overwrite").parquet(p)
         return p
@@ -81,7 +85,9 @@ class LedgerStore:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMITS_SCHEMA).json(f"{self.root}/_commits")
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def last_commit(self) -> dict | None:

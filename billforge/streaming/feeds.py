@@ -44,7 +44,8 @@ def start_usage_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting `{root}/usage/*/feeds/*.csv` into the Parquet table `table`."""
-    reader = feed_reader(spark, FEED_HEADER, streaming=True)
+    # by default a file a week older than the newest is ignored, and its name forgotten
+    reader = feed_reader(spark, FEED_HEADER, streaming=True).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.csv(f"{root.rstrip('/')}/usage/*/feeds/*.csv")
