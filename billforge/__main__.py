@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--month", required=True)
         p.add_argument("--root", required=True)
         p.add_argument("--run-id", help="names the close's outputs; by default the month")
+        p.add_argument("--rate", action="append", default=[], metavar="NAME=VALUE", help="use this value for a named rate")
     val = sub.add_parser("validate-institutions", help="fail on any institution list error")
     val.add_argument("--tables", required=True)
     args = ap.parse_args(argv)
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"billforge {args.cmd}").getOrCreate()
     from billforge.operators import checks
     from billforge.plans.close import close_month
-    from billforge.plans.run import run_billing_month
+    from billforge.plans.run import run_billing_month, run_warnings
     from billforge.plans.store import Workspace
     from billforge.sources.tables import load_tables
 
@@ -49,12 +50,19 @@ def main(argv: list[str] | None = None) -> int:
         for r in rows:
             print("\t".join("" if v is None else str(v) for v in r))
         return 1 if rows else 0
+    rates = dict(given.split("=", 1) for given in args.rate)
+    ws = Workspace(spark, args.root)
     if args.cmd == "run-month":
-        for r in run_billing_month(tables, args.month, args.root, args.run_id).collect():
+        for r in run_billing_month(tables, args.month, args.root, args.run_id, rate_overrides=rates).collect():
             print(f"{r['artifact']}\t{r['rows']}")
-        return 0
-    closed = close_month(tables, args.month, Workspace(spark, args.root), args.run_id)
-    print(f"closed {closed.month}: {closed.lines.count()} lines")
+        warnings = run_warnings(ws, args.run_id)
+    else:
+        closed = close_month(tables, args.month, ws, args.run_id, rate_overrides=rates)
+        print(f"closed {closed.month}: {closed.lines.count()} lines")
+        warnings = closed.warnings
+    for name, found in warnings.items():
+        for r in found.toLocalIterator():
+            print(f"warning: {name}: {r.asDict()}", file=sys.stderr)
     return 0
 
 

@@ -34,6 +34,18 @@ def yes_flag(c: Column) -> Column:
     return F.coalesce(F.lower(c) == F.lit("yes"), F.lit(False))
 
 
+def plain_text(c: Column) -> Column:
+    """Text of a decimal with at least one decimal place, never in exponent form.
+
+    A cast alone writes a zero with many places as 0E-13 when ANSI mode is
+    off. A number of 1 or more has no exponent, so the places are taken from
+    the amount plus one.
+    """
+    size = F.abs(c)
+    places = F.substring_index((size + F.lit(1)).cast("string"), ".", -1)
+    return F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.floor(size).cast("string"), F.lit("."), places)
+
+
 def dollar_text(c: Column) -> Column:
     """Plain decimal text with a '$' prefix; NULL becomes ''."""
-    return F.coalesce(F.concat(F.lit("$"), c.cast("string")), F.lit(""))
+    return F.coalesce(F.concat(F.lit("$"), plain_text(c)), F.lit(""))

@@ -38,13 +38,18 @@ def require_empty(name: str, violations: DataFrame, sort: list[str] | None = Non
     require_all_empty({name: violations}, sort)
 
 
-def require_all_empty(named: dict[str, DataFrame], sort: list[str] | None = None) -> None:
-    """Run several fatal checks as one job; fail listing every row of every check that has any."""
+def violation_counts(named: dict[str, DataFrame]) -> dict[str, int]:
+    """Number of rows of every check that has any, counted in one job."""
     parts = [v.select(F.lit(name).alias("check")) for name, v in named.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    found = {r["check"]: r["count"] for r in union.groupBy("check").count().collect()}
+    return {r["check"]: r["count"] for r in union.groupBy("check").count().collect()}
+
+
+def require_all_empty(named: dict[str, DataFrame], sort: list[str] | None = None) -> None:
+    """Run several fatal checks as one job; fail listing every row of every check that has any."""
+    found = violation_counts(named)
     if found:
         listed = " | ".join(f"{k} ({found[k]} rows): {_listed(named[k], sort)}" for k in named if k in found)
         raise BillingCheckError(f"fatal checks failed: {listed}")

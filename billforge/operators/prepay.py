@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billforge.functions.months import month_date, month_literal
+from billforge.functions.months import month_date, month_literal, month_text, normalize_month
 from billforge.functions.text import yes_flag
 from billforge.operators.allocate import BudgetPass, _chunk_col, _key_struct
 from billforge.operators.enrich import institution_by_email
@@ -126,3 +126,24 @@ def apply_prepayments(
         .withColumn(f"{prefix}_applied", F.lit(None).cast(MONEY))
     )
     return grouped.unionByName(rest)
+
+
+def account_history(contacts: DataFrame, credits: DataFrame, debits: DataFrame, last: str) -> DataFrame:
+    """(group_name, month, paid, drawn, balance) for each month up to `last` in which a group paid or drew.
+
+    The balance is everything paid less everything drawn so far; it may be
+    negative where an old debit exceeds the payments.
+    """
+    zero = _zero()
+    entries = credits.select("group_name", "month", F.col("credit").alias("paid"), zero.alias("drawn")).unionByName(
+        debits.select("group_name", "month", zero.alias("paid"), F.col("debit").alias("drawn"))
+    )
+    entries = entries.withColumn("month", month_text(month_date("month")))
+    monthly = (
+        entries.filter(F.col("month") <= normalize_month(last))
+        .join(contacts.select("group_name").distinct(), "group_name", "left_semi")
+        .groupBy("group_name", "month")
+        .agg(F.sum("paid").cast(MONEY).alias("paid"), F.sum("drawn").cast(MONEY).alias("drawn"))
+    )
+    so_far = Window.partitionBy("group_name").orderBy("month")
+    return monthly.withColumn("balance", F.sum(F.col("paid") - F.col("drawn")).over(so_far).cast(MONEY))

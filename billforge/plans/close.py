@@ -6,12 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from billforge import schema as S
 from billforge.operators import checks, ledgers
 from billforge.plans.pipeline import MonthPipeline, budget_used, facts_of, spent_by
-from billforge.plans.store import Workspace
+from billforge.plans.store import Workspace, new_workspace
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sources.tables import BillingTables
 
@@ -39,16 +38,19 @@ def close_month(
 ) -> ClosedMonth:
     """Close `month`: enrich, classify and discount its lines; advance both ledgers.
 
-    Every fatal check runs as its own action before anything is written; any
-    row fails the close. Then the closed lines for the month are written, and
+    The fatal checks run before anything is written to the workspace; any row
+    fails the close. Stages that the checks and discounts share are kept in
+    the session's shared checkpoint folder. Then the closed lines for the month are written, and
     the new credit ledger and debit table are written as new versions under
     `run_id`, never over the versions they were computed from. Making those
     versions current is the caller's step (see `LedgerStore.commit`).
     """
     month_dir = f"month={month}/run_id={run_id}"
 
+    stages = new_workspace(workspace.spark, "stages")
+
     def keep(df: DataFrame, name: str) -> DataFrame:
-        return workspace.materialize(df, "stages", name, month_dir)
+        return stages.materialize(df, name)
 
     p = MonthPipeline(tables, month, policy, rate_overrides, materialize=keep)
     p.run_fatal_checks()
@@ -91,7 +93,3 @@ def close_month(
 def closed_lines(closed: ClosedMonth) -> DataFrame:
     """The closed month's lines with exactly the fact columns."""
     return closed.lines.select(*S.FACT_NAMES)
-
-
-def month_has_usage(tables: BillingTables, month: str) -> bool:
-    return not tables.usage.filter(F.col("feed_month") == month).limit(1).isEmpty()

@@ -8,14 +8,17 @@ outputs in a fresh folder under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billforge import schema as S
-from billforge.operators import checks, classify, discounts, enrich, prepay, reports
+from billforge.operators import checks, classify, discounts, enrich, ledgers, prepay, reports
 from billforge.operators.allocate import allocate_budget, line_chunk
 from billforge.plans.close import ClosedMonth, close_month, closed_lines
-from billforge.plans.pipeline import MonthPipeline
+from billforge.plans.pipeline import MonthPipeline, spent_by
+from billforge.plans.run import month_reports
 from billforge.plans.store import new_workspace
 from billforge.policy import DEFAULT_POLICY
 from billforge.sinks import reports as report_sink
@@ -37,6 +40,8 @@ YEAR_END_MONTH = "2025-12"
 
 LINE = ["source_file", "line_no"]
 
+log = logging.getLogger(__name__)
+
 
 def _pipeline(spark: SparkSession, folder: str, month: str) -> MonthPipeline:
     return MonthPipeline(load_tables(spark, folder), month)
@@ -229,29 +234,48 @@ def allocate_budget_by_allocation(
 def _discount_stage(spark: SparkSession, folder: str, month: str, pi_passes: int, prepay_pass: bool = False):
     """The month's pipeline after checking that no line a budget would reach has a NULL cost."""
     p = _classified(spark, folder, month)
-    checks.require_empty("discounted_null_cost", p.null_cost_lines(pi_passes, prepay_pass))
+    checks.require_empty("null_cost", p.null_cost_lines(pi_passes, prepay_pass))
     return p
 
 
+def _spent(p: MonthPipeline, work: DataFrame, name: str) -> DataFrame:
+    """Store a discount pass's lines, so that the lines kept for the passes can be freed."""
+    work = new_workspace(work.sparkSession, name).materialize(work, "lines")
+    p.release()
+    return work
+
+
 def apply_su_credit(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    d = _discount_stage(spark, folder, month, 1).after_su_credit
-    return d.select(*LINE, "pi", "su_type", "credit", "credit_code", "balance", "pi_balance")
+    p = _discount_stage(spark, folder, month, 1)
+    return _spent(p, p.after_su_credit, "su-credit").select(
+        *LINE, "pi", "su_type", "credit", "credit_code", "balance", "pi_balance"
+    )
 
 
 def apply_new_pi_credit(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Spend the new-PI credit and write the credit ledger that results."""
     p = _discount_stage(spark, folder, month, 2)
     checks.require_empty("check_future_first_month", checks.check_future_first_month(p.pi_age))
-    return p.after_new_pi_credit.select(*LINE, "pi", "credit", "credit_code", "balance", "pi_balance")
+    work = _spent(p, p.after_new_pi_credit, "new-pi-credit")
+    ledger = ledgers.upsert_credit_ledger(
+        p.tables.credit_ledger, p.pi_budgets, spent_by(work, "_new", "pi"), p.month, p.rate(p.policy.new_pi_credit_rate)
+    )
+    new_workspace(spark, "credit-ledger").ledgers().write_version("credit_ledger", ledger, f"month-{p.month}")
+    return work.select(*LINE, "pi", "credit", "credit_code", "balance", "pi_balance")
 
 
 def apply_subsidy(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    d = _discount_stage(spark, folder, month, 3).after_subsidy
-    return d.select(*LINE, "pi", "project", "subsidy", "balance", "pi_balance")
+    p = _discount_stage(spark, folder, month, 3)
+    return _spent(p, p.after_subsidy, "subsidy").select(*LINE, "pi", "project", "subsidy", "balance", "pi_balance")
 
 
 def apply_prepayments(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    d = _discount_stage(spark, folder, month, 3, prepay_pass=True).discounted
-    return d.select(*LINE, "group_name", "group_used", "group_balance", "balance", "pi_balance")
+    """Draw the prepaid groups' balances and write the debit table that results."""
+    p = _discount_stage(spark, folder, month, 3, prepay_pass=True)
+    work = _spent(p, p.discounted, "prepayments")
+    debits = ledgers.upsert_prepay_debits(p.tables.prepay_debits, spent_by(work, "_pp", "group_name"), p.month)
+    new_workspace(spark, "prepay-debits").ledgers().write_version("prepay_debits", debits, f"month-{p.month}")
+    return work.select(*LINE, "group_name", "group_used", "group_balance", "balance", "pi_balance")
 
 
 # Closed month -------------------------------------------------------------------
@@ -298,29 +322,39 @@ def project_rollup(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH)
     return r.select("project", "lines", "cost", "credit", "subsidy", "pi_balance", "first_file", "first_line")
 
 
+def _written_report(spark: SparkSession, folder: str, month: str, name: str) -> DataFrame:
+    """Close the month, write one of its reports as CSV and return the report's rows."""
+    closed = _close(spark, folder, month, name)
+    report = month_reports(closed)[name]
+    target = new_workspace(spark, "reports").path(closed.month)
+    report_sink.write_report(
+        report, target, report_sink.REPORT_FILES[name], closed.month, reports.HEADER_OVERRIDES.get(name)
+    )
+    return report.drop(*ORDER)
+
+
 def report_billable(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    return reports.report_billable(_close(spark, folder, month).lines)
+    return _written_report(spark, folder, month, "report_billable")
 
 
 def report_nonbillable(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    return reports.report_nonbillable(_close(spark, folder, month).lines)
+    return _written_report(spark, folder, month, "report_nonbillable")
 
 
 def report_consolidated(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    c = _close(spark, folder, month)
-    return reports.report_consolidated(c.lines, c.pipeline.tables.institutions)
+    return _written_report(spark, folder, month, "report_consolidated")
 
 
 def report_sponsor(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    return reports.report_sponsor(_close(spark, folder, month).lines)
+    return _written_report(spark, folder, month, "report_sponsor")
 
 
 def report_vendor(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    return reports.report_vendor(_close(spark, folder, month).lines)
+    return _written_report(spark, folder, month, "report_vendor")
 
 
 def report_unmanaged_prepay(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    return reports.report_unmanaged_prepay(_close(spark, folder, month).lines)
+    return _written_report(spark, folder, month, "report_unmanaged_prepay")
 
 
 def report_prepay_credits(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -329,7 +363,7 @@ def report_prepay_credits(spark: SparkSession, folder: str, month: str = DEFAULT
 
 
 def report_test_cluster(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    return reports.report_test_cluster(_close(spark, folder, month).lines)
+    return _written_report(spark, folder, month, "report_test_cluster")
 
 
 def report_pi_statements(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -399,6 +433,24 @@ def billing_warnings(spark: SparkSession, folder: str, month: str = DEFAULT_MONT
     return checks.billing_warnings(p.classified, p.active_rules)
 
 
+def closing_checks(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Try to close the month; (check, violations) for everything that can stop it.
+
+    The month is closed only if every count is 0. Otherwise no line or ledger
+    is written, and every violating row goes to the log, sorted.
+    """
+    p = _classified(spark, folder, month)
+    named = p.fatal_checks()
+    found = checks.violation_counts(named)
+    if found:
+        for name in found:
+            for row in named[name].orderBy(*named[name].columns).toLocalIterator():
+                log.warning("%s: %s", name, row.asDict())
+    else:
+        _close(spark, folder, month)
+    return spark.createDataFrame([(name, found.get(name, 0)) for name in named], "check string, violations bigint")
+
+
 # Whole runs ------------------------------------------------------------------------
 
 def run_billing_month(
@@ -453,6 +505,17 @@ def close_month_sequence(
     return close_months(load_tables(spark, folder), month_range(first, last), ws).credit_ledger
 
 
+def prepay_account_history(
+    spark: SparkSession, folder: str, first: str = DEFAULT_MONTH, last: str = "2025-11"
+) -> DataFrame:
+    """Close `first`..`last`; each prepaid group's payments, draws and balance by month."""
+    from billforge.plans.run import close_months, month_range
+
+    tables = load_tables(spark, folder)
+    closed = close_months(tables, month_range(first, last), new_workspace(spark, "accounts"))
+    return prepay.account_history(tables.prepay_contacts, tables.prepay_credits, closed.prepay_debits, last)
+
+
 def replay_from_month(
     spark: SparkSession, folder: str, first: str = DEFAULT_MONTH, corrected: str = "2025-07", last: str = "2025-08"
 ) -> DataFrame:
@@ -502,7 +565,7 @@ def publish_billable_report(
     """Publish the billable report: (kind, path relative to the run folder, lines)."""
     ws = new_workspace(spark, "publish")
     c = close_month(load_tables(spark, folder), month, ws, run_id=run_id)
-    copies = report_sink.publish_report(reports.report_billable(c.lines, order=True), ws.root, "billable", c.month, run_id)
+    copies, _ = report_sink.publish_report(reports.report_billable(c.lines, order=True), ws.root, "billable", c.month, run_id)
     rows = []
     for kind, path in copies:
         rel = path.split(ws.root.rstrip("/") + "/", 1)[-1]

@@ -179,21 +179,21 @@ class MonthPipeline:
     PI_PASSES = ("_su_elig", "credit_eligible", "_sub_elig")
 
     def null_cost_lines(self, pi_passes: int = 3, prepay_pass: bool = True) -> DataFrame:
-        """Lines with no cost that a budget would be spent on: eligible for one of
-        the first `pi_passes` PI passes, or (with `prepay_pass`) in a prepaid group."""
-        nulls = self.classified.filter(F.col("cost").isNull())
-        eligible = F.lit(False)
-        for col in self.PI_PASSES[:pi_passes]:
-            eligible = eligible | F.col(col)
-        out = nulls.filter(eligible).select("source_file", "line_no")
+        """Lines with no cost that are eligible for a budget other than zero: one of
+        the first `pi_passes` PI passes, or (with `prepay_pass`) their prepaid group's."""
+        budgets = self.pi_budgets.select(F.col("pi").alias("_bpi"), "_b_su", "_b_new")
+        subsidy = F.lit(self.rate(self.policy.subsidy_rate)).cast(S.MONEY)
+        d = self.classified.filter(F.col("cost").isNull()).join(budgets, F.col("pi") == F.col("_bpi"), "left")
+        reached = F.lit(False)
+        for eligible, budget in list(zip(self.PI_PASSES, (F.col("_b_su"), F.col("_b_new"), subsidy)))[:pi_passes]:
+            reached = reached | (F.col(eligible) & F.coalesce(budget != 0, F.lit(False)))
+        d = d.withColumn("_reached", reached)
         if prepay_pass:
-            grouped = (
-                prepay.attach_prepay_group(enrich.derive_project(nulls), self.project_groups)
-                .filter(F.col("group_name").isNotNull())
-                .select("source_file", "line_no")
-            )
-            out = out.unionByName(grouped)
-        return out
+            opening = self.opening.select(F.col("group_name").alias("_og"), F.col("opening").alias("_open"))
+            d = prepay.attach_prepay_group(enrich.derive_project(d), self.project_groups)
+            d = d.join(opening, F.col("group_name") == F.col("_og"), "left")
+            d = d.withColumn("_reached", F.col("_reached") | F.coalesce(F.col("_open") != 0, F.lit(False)))
+        return d.filter("_reached").select("source_file", "line_no")
 
     def fatal_checks(self) -> dict[str, DataFrame]:
         t = self.tables
@@ -208,7 +208,8 @@ class MonthPipeline:
             ),
             "check_institution_fields": checks.check_institution_fields(t.institutions),
             "check_institution_unique": checks.check_institution_unique(t.institutions),
-            "discounted_null_cost": self.null_cost_lines(),
+            "null_allocation": self.classified.filter(F.col("allocation").isNull()).select("source_file", "line_no"),
+            "null_cost": self.null_cost_lines(),
         }
 
     def run_fatal_checks(self) -> None:

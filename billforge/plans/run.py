@@ -9,9 +9,9 @@ ledgers, rewrites only its own folders and so never spends a budget twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +55,11 @@ def export_reports(
     closed: ClosedMonth, root: str, run_id: str, policy: BillingPolicy = DEFAULT_POLICY
 ) -> list[tuple[str, str, int]]:
     """Publish every report and write every statement: (artifact, path, rows)."""
-    spark = closed.lines.sparkSession
     out = []
     for artifact, df in month_reports(closed, policy).items():
-        copies = report_sink.publish_report(
+        copies, rows = report_sink.publish_report(
             df, root, REPORT_FILES[artifact], closed.month, run_id, reports.HEADER_OVERRIDES.get(artifact)
         )
-        rows = spark.read.option("header", True).option("multiLine", True).csv(copies[0][1]).count()
         out.append((artifact, copies[0][1], rows))
     rows = reports.report_pi_statements(closed.lines, policy)
     docs = statement_sink.render_statements(rows, closed.lines, closed.month, policy)
@@ -77,9 +75,11 @@ def run_billing_month(
     root: str,
     run_id: str,
     policy: BillingPolicy = DEFAULT_POLICY,
+    rate_overrides: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Close the month, write all reports and statements, then publish the ledgers.
 
+    The month's warnings are written beside the record (see `run_warnings`).
     Returns one row per output written with its row count. A run id that
     already committed returns what it recorded without running again.
     """
@@ -92,8 +92,10 @@ def run_billing_month(
         if before["month"] != normalize_month(month):
             raise ValueError(f"run {run_id} closed {before['month']}; {month} needs a run id of its own")
         return spark.read.parquet(record)
-    closed = close_month(current_tables(tables, store), month, ws, run_id, policy)
+    closed = close_month(current_tables(tables, store), month, ws, run_id, policy, rate_overrides)
     written = export_reports(closed, root, run_id, policy)
+    for name, found in closed.warnings.items():
+        ws.materialize(found, "runs", f"run_id={run_id}", "warnings", name)
     rows = [(a, n) for a, _, n in written]
     rows.append(("upsert_credit_ledger", closed.credit_ledger.count()))
     rows.append(("upsert_prepay_debits", closed.prepay_debits.count()))
@@ -102,6 +104,12 @@ def run_billing_month(
     return spark.read.parquet(record)
 
 
+def run_warnings(ws: Workspace, run_id: str) -> dict[str, DataFrame]:
+    """The warnings that a committed run wrote, by name."""
+    names = ("billing_warnings", "audit_credit_restatement", "audit_unmatched_institution")
+    return {n: ws.spark.read.parquet(ws.path("runs", f"run_id={run_id}", "warnings", n)) for n in names}
+
+
 def close_months(
     tables: BillingTables,
     months: Sequence[str],
@@ -172,7 +180,3 @@ def replay_from_month(
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """Equal as multisets of rows."""
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
-def spark_of(tables: BillingTables) -> SparkSession:
-    return tables.usage.sparkSession

@@ -126,20 +126,3 @@ class LedgerStore:
         if last is None:
             return initial
         return self.spark.read.parquet(last[ledger])
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` to the shared checkpoint folder, keeping its partitioning.
-
-    Between the chained budget passes this stops the plan from growing with
-    every pass, and the next pass reuses the partitioning without a shuffle.
-    Without a checkpoint folder the plan is left as it is.
-    """
-    from pyspark import StorageLevel
-
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out

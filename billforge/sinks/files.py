@@ -37,15 +37,6 @@ def copy(spark: SparkSession, src: str, dst: str) -> None:
     jvm.org.apache.hadoop.fs.FileUtil.copy(fs, s, fs, d, False, True, spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder this run created."""
     fs, p = _fs(spark, path)

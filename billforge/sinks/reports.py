@@ -1,15 +1,15 @@
-"""Write reports as header CSV files named by report and month, and publish them."""
+"""Write reports as CSV with a header, named by report and month, and publish them."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billforge import schema as S
-from billforge.sinks import files
+from billforge.functions.text import plain_text
+from billforge.operators.allocate import ordered_position
 from billforge.sources.usage import ORDER
 
 # File names of the monthly reports.
@@ -25,13 +25,41 @@ REPORT_FILES = {
 }
 
 
-def as_text(df: DataFrame) -> DataFrame:
-    """Every column as text: numbers in plain decimal with their scale, never exponent form."""
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        cols.append(c if isinstance(f.dataType, T.StringType) else c.cast("string").alias(f.name))
-    return df.select(*cols)
+def _cell(c: Column, kind: T.DataType) -> Column:
+    """A value as text: decimals in plain form with their scale, NULL as ''."""
+    text = plain_text(c) if isinstance(kind, T.DecimalType) and kind.scale else c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
+def _csv_line(fields: list[Column]) -> Column:
+    """Comma-separated fields; those with a comma, double quote or line break are quoted."""
+    quoted = F.lit('"')
+    return F.concat_ws(
+        ",",
+        *[
+            F.when(c.rlike(r'[,"\n\r]'), F.concat(quoted, F.replace(c, quoted, F.lit('""')), quoted)).otherwise(c)
+            for c in fields
+        ],
+    )
+
+
+def report_text(report: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
+    """The report as CSV records (`text`): the header, then a record for each row.
+
+    Rows come in input order when the report carries the order columns, else
+    in the order of their text. The sort deals the records out by range, so
+    no task holds the whole report.
+    """
+    names = {**S.HEADERS, **(headers or {})}
+    order = [c for c in ORDER if c in report.columns]
+    cols = [c for c in report.columns if c not in ORDER]
+    rows = report.select(
+        F.lit(1).alias("_part"), *order, _csv_line([_cell(F.col(c), report.schema[c].dataType) for c in cols]).alias("text")
+    )
+    head = report.sparkSession.range(1).select(
+        F.lit(0).alias("_part"), _csv_line([F.lit(names.get(c, c)) for c in cols]).alias("text")
+    )
+    return head.unionByName(rows, allowMissingColumns=True).orderBy("_part", *order, "text").select("text")
 
 
 def write_report(
@@ -43,54 +71,19 @@ def write_report(
 ) -> str:
     """Write `{folder}/{name} {month}.csv` and return its path.
 
-    Lines are written in input order when the report carries the order
-    columns. Fields holding a comma, double quote or line break are quoted
-    with inner quotes doubled; NULL and '' are both empty; an empty report
-    still has its header line. A single named file is written by one task.
+    The path holds sorted parts, written in parallel, which make one CSV file
+    when read by name: one header, also for an empty report, then the rows.
     """
-    spark = report.sparkSession
-    h = {**S.HEADERS, **(headers or {})}
-    ordered = all(c in report.columns for c in ORDER)
-    cols = [c for c in report.columns if c not in ORDER]
-    if ordered:
-        report = report.orderBy(*ORDER)
-    text = as_text(report.select(*cols)).select(*[F.col(c).alias(h.get(c, c)) for c in cols])
     target = f"{folder.rstrip('/')}/{name} {month}.csv"
-    tmp = f"{folder.rstrip('/')}/_tmp-{uuid.uuid4().hex[:12]}"
-    (
-        text.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(tmp)
-    )
-    parts = [p for p in files.list_files(spark, tmp) if p.rsplit("/", 1)[-1].startswith("part-")]
-    if parts:
-        files.move(spark, parts[0], target)
-    else:
-        files.write_text(spark, target, ",".join(_csv_field(h.get(c, c)) for c in cols) + "\n")
-    files.remove_tree(spark, tmp)
+    report_text(report, headers).write.mode("overwrite").text(target)
     return target
 
 
-def _csv_field(v: str) -> str:
-    if any(ch in v for ch in ',"\n\r'):
-        return '"' + v.replace('"', '""') + '"'
-    return v
-
-
-def read_lines(spark, path: str) -> DataFrame:
-    """A written text file as (line, text), numbered from 1 in file order."""
-    from billforge.operators.allocate import ordered_position
-
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A written report as (line, text), numbered from 1 in the order of its parts."""
     raw = spark.read.text(path).select(
         F.col("value").alias("text"),
-        F.col("_metadata.file_block_start").alias("_block"),
+        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rowid"),
     )
     return ordered_position(raw, None, ["_block", "_rowid"], chunk="_block", position_col="line").select(
@@ -105,13 +98,23 @@ def publish_report(
     month: str,
     run_id: str,
     headers: dict[str, str] | None = None,
-) -> list[tuple[str, str]]:
+) -> tuple[list[tuple[str, str]], int]:
     """Write the current copy `reports/M/{name} M.csv` and the archive copy
-    `reports/M/archive/{name} M {run_id}.csv`. Publishing again with the same
-    run id replaces both; another run id adds one archive file."""
-    spark = report.sparkSession
+    `reports/M/archive/{name} M {run_id}.csv`; returns both and the row count.
+
+    Publishing again with the same run id replaces both; another run id adds
+    one archive copy. The report is computed once for both copies.
+    """
     month_dir = f"{root.rstrip('/')}/reports/{month}"
-    current = write_report(report, month_dir, name, month, headers)
-    archive = f"{month_dir}/archive/{name} {month} {run_id}.csv"
-    files.copy(spark, current, archive)
-    return [("current", current), ("archive", archive)]
+    copies = [
+        ("current", f"{month_dir}/{name} {month}.csv"),
+        ("archive", f"{month_dir}/archive/{name} {month} {run_id}.csv"),
+    ]
+    text = report_text(report, headers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = text.count() - 1
+        for _, path in copies:
+            text.write.mode("overwrite").text(path)
+    finally:
+        text.unpersist()
+    return copies, rows

@@ -14,7 +14,8 @@ def rates_as_of(rates: DataFrame, month: str, overrides: Mapping[str, object] |
     """(name, value) of every rate with a row in force in `month`.
 
     A row is in force when from_month <= month and until_month is NULL or at or
-    after it. An override that is not None, even 0 or False, replaces the value.
+    after it. An override that is not None, even 0 or False, replaces the value
+    and counts even when no rate of its name is in force.
     """
     m = month_literal(month)
     active = rates.filter(
@@ -22,14 +23,11 @@ def rates_as_of(rates: DataFrame, month: str, overrides: Mapping[str, object] |
         & (F.col("until_month").isNull() | (m <= month_date(F.col("until_month"))))
     )
     out = active.groupBy("name").agg(F.max_by("value", month_date(F.col("from_month"))).alias("value"))
-    for name, value in (overrides or {}).items():
-        if value is None:
-            continue
-        text = str(value)
-        out = out.withColumn(
-            "value", F.when(F.col("name") == F.lit(name), F.lit(text)).otherwise(F.col("value"))
-        )
-    return out
+    given = [(name, str(value)) for name, value in (overrides or {}).items() if value is not None]
+    if not given:
+        return out
+    fixed = rates.sparkSession.createDataFrame(given, "name string, value string")
+    return out.join(fixed, "name", "left_anti").unionByName(fixed)
 
 
 def rate_values(rates: DataFrame, month: str, overrides: Mapping[str, object] | None = None) -> dict[str, str]:

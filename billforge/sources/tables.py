@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from billforge import schema as S
+from billforge.sources.usage import MissingColumnsError
 
 TABLE_SCHEMAS = {
     "usage_lines": S.USAGE_TABLE_SCHEMA,
@@ -29,14 +30,20 @@ class MissingInputError(RuntimeError):
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `{folder}/{name}.parquet` with its declared schema; fail if absent."""
+    """Read `{folder}/{name}.parquet` with its declared schema.
+
+    Fails if the table is absent, and names every declared column it lacks,
+    which the declared schema alone would read as NULL.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     try:
-        df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-        df.schema  # resolves the path now, so a missing table fails here
+        present = spark.read.parquet(path).columns
     except Exception as exc:  # AnalysisException for a missing path
         raise MissingInputError(f"cannot read {name} at {path}: {exc}") from exc
-    return df
+    missing = [c for c in TABLE_SCHEMAS[name].names if c not in present]
+    if missing:
+        raise MissingColumnsError(f"{name} is missing required columns: " + ", ".join(missing))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)

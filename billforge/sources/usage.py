@@ -78,7 +78,8 @@ def read_usage_csv(
     """Typed scan of usage CSV feeds: header, '|' quote, declared schema.
 
     Files are read on their own header, so columns are matched by name and a
-    column a feed lacks is NULL (files sharing a header are read together).
+    column a feed lacks is NULL (files sharing a header are read together);
+    required columns that every feed lacks fail the scan, which names them.
     source_file is the path relative to `root` (the whole path when root is
     None); line_no counts the file's lines with the header as line 1;
     feed_month is the month folder `.../{month}/feeds/`. Nothing is trimmed,
@@ -109,12 +110,10 @@ def read_usage_csv(
     df = df.withColumn("line_no", (F.col("_pos") + 1).cast("long"))
     df = df.withColumn("feed_month", F.regexp_extract(F.col("source_file"), r"([^/]+)/feeds/[^/]*$", 1))
     df = df.withColumn("feed_rank", feed_rank(F.col("source_file"), policy))
-    present = [c for c in S.USAGE_NAMES if c in df.columns]
-    missing = [c for c in S.USAGE_NAMES if c not in df.columns]
-    cols = [F.col(c) for c in present] + [F.lit(None).cast(S.TYPES[c]).alias(c) for c in missing]
+    require_usage_columns(df)
     internal = {"source_file", "line_no", "feed_month", "feed_rank", "_path", "_block", "_rowid", "_pos"}
     extras = [c for c in df.columns if c not in set(S.USAGE_NAMES) | internal]
-    return df.select("source_file", "line_no", "feed_month", "feed_rank", *cols, *extras)
+    return df.select("source_file", "line_no", "feed_month", "feed_rank", *S.USAGE_NAMES, *extras)
 
 
 def _split_header(line: str) -> list[str]:
@@ -164,15 +163,20 @@ def _read_feeds(spark: SparkSession, paths: list[str], header: list[str]) -> Dat
     )
 
 
+def require_usage_columns(usage: DataFrame) -> None:
+    """Fail naming every usage column that is missing."""
+    missing = [c for c in S.USAGE_NAMES if c not in usage.columns]
+    if missing:
+        raise MissingColumnsError("usage is missing required columns: " + ", ".join(missing))
+
+
 def conform_usage(usage: DataFrame) -> DataFrame:
     """Require the 13 usage columns and cast them to their billing types.
 
     Fails naming every missing column. Text columns are left as they are (no
     trimming; '' is not NULL); extra columns pass through unchanged.
     """
-    missing = [c for c in S.USAGE_NAMES if c not in usage.columns]
-    if missing:
-        raise MissingColumnsError("usage is missing required columns: " + ", ".join(missing))
+    require_usage_columns(usage)
     return usage.withColumns({c: F.col(c).cast(S.TYPES[c]) for c in S.USAGE_NAMES})
 
 

@@ -1,5 +1,7 @@
 """Each job with a SQL statement of its result returns exactly that statement's rows."""
 
+import json
+
 import duckdb
 import pytest
 
@@ -106,8 +108,8 @@ SPENDS_BUDGETS = {"apply_su_credit", "apply_new_pi_credit", "apply_subsidy", "ap
 
 
 def _assert_names_null_cost_lines(folder: str, message: str) -> None:
-    assert message.startswith("discounted_null_cost failed: "), message
-    named = [item.rsplit(", ", 1) for item in message.split(": ", 1)[1].split("; ")]
+    assert message.startswith("fatal checks failed: null_cost ("), message
+    named = [tuple(json.loads(item).values()) for item in message.split("rows): ", 1)[1].split("; ")]
     con = duckdb.connect()
     for source_file, line_no in named:
         row = con.execute(
