@@ -401,7 +401,10 @@ def check_institution_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_institution_list(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.validate_institution_list(load_tables(spark, folder).institutions)
+    """Every error in the institution list; any error stops the job, which lists them."""
+    problems = checks.validate_institution_list(load_tables(spark, folder).institutions)
+    checks.require_empty("institution list", problems)
+    return problems
 
 
 def check_future_first_month(spark: SparkSession, folder: str, month: str = YEAR_END_MONTH) -> DataFrame:
