@@ -108,22 +108,32 @@ def fit_ordinal(
     return OrdinalModel(weight(np.arange(size)), cut)
 
 
+def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Id, grade, features and their values of every text."""
+    for batch in batches:
+        numbered = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column(1)], ["row", "text"])
+        for row, data, offsets in textbatch.texts(iter([numbered])):
+            owner, feature, value = text_features(data, offsets)
+            edge = pa.array(np.searchsorted(owner, np.arange(len(row) + 1)), pa.int32())
+            some = batch.slice(int(row[0]), len(row))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    some.column(0), some.column(2), pa.ListArray.from_arrays(edge, pa.array(feature, pa.int32())),
+                    pa.ListArray.from_arrays(edge, pa.array(value.astype(np.float32))),
+                ],
+                ["doc_id", "grade", "feature", "value"],
+            )
+
+
 def _fitter(levels: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, rows, grades = [], [], []
+        rows, grades = [], []
         for batch in batches:
-            grade = dict(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True))
-            for some, data, offsets in textbatch.texts(iter([batch])):
-                owner, feature, value = text_features(data, offsets)
-                edge = np.searchsorted(owner, np.arange(len(some) + 1))
-                for k, i in enumerate(some):
-                    part = slice(edge[k], edge[k + 1])
-                    rows.append((feature[part].astype(np.int32), value[part].astype(np.float32)))
-                    grades.append(grade[i])
-                    ids.append(i)
+            grades.extend(batch.column(1).to_pylist())
+            for feature, value in zip(batch.column(2), batch.column(3), strict=True):
+                rows.append((feature.values.to_numpy(), value.values.to_numpy()))
         if rows:
-            order = np.argsort(np.array(ids), kind="stable")  # the rows' order must not change the model
-            model = fit_ordinal([rows[i] for i in order], np.array(grades)[order], levels)
+            model = fit_ordinal(rows, np.array(grades), levels)
             used = np.flatnonzero(model.weights)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([used]), pa.array([model.weights[used]]), pa.array([model.thresholds])],
@@ -138,12 +148,17 @@ def train(docs: DataFrame, grades: DataFrame, levels: int, training_rows: int =
 
     `grades` has `doc_id` and `grade`, an integer from 0 to levels - 1; rows
     with a null are left out, and of several grades of a document the lowest
-    counts. Without any graded document all weights are zero.
+    counts. Without any graded document all weights are zero. Texts become
+    features where they are read; only the features of the chosen documents
+    go to the one task that fits the model.
     """
     grades = grades.dropna().groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
     rows = labelled_documents(docs, grades, training_rows)
     found = (
-        rows.select("doc_id", "text", "grade").coalesce(1)
+        rows.select("doc_id", "text", "grade")
+        .mapInArrow(_featured, "doc_id long, grade int, feature array<int>, value array<float>")
+        .repartition(1)
+        .sortWithinPartitions("doc_id", "feature", "value")  # the rows' order must not change the model
         .mapInArrow(_fitter(levels), "feature array<long>, weight array<double>, threshold array<double>")
         .first()
     )
