@@ -49,13 +49,15 @@ def upsert_credit_ledger(
     )
 
 
-def upsert_prepay_debits(debits: DataFrame, group_spent: DataFrame, month: str) -> DataFrame:
+def upsert_prepay_debits(
+    debits: DataFrame, group_spent: DataFrame, month: str, clear_unspent: bool = False
+) -> DataFrame:
     """The prepay debit table after the month.
 
     For each group that spent more than 0: rows dated in the month take the
     new total; with no such row one is added, numbered after all existing
     rows. Groups that spent 0 or less leave their rows, an old debit for the
-    month included, as they are.
+    month included, as they are; with `clear_unspent` that old debit goes.
     """
     m = normalize_month(month)
     ml = month_literal(month)
@@ -65,6 +67,8 @@ def upsert_prepay_debits(debits: DataFrame, group_spent: DataFrame, month: str)
         (F.col("group_name") == F.col("_sg")) & (month_date(F.col("month")) == ml),
         "left",
     )
+    if clear_unspent:
+        d = d.filter(F.col("_sg").isNotNull() | ~F.coalesce(month_date(F.col("month")) == ml, F.lit(False)))
     updated = d.select(
         "line_no",
         "month",
@@ -81,3 +85,36 @@ def upsert_prepay_debits(debits: DataFrame, group_spent: DataFrame, month: str)
         "line_no", F.lit(m).alias("month"), F.col("_sg").alias("group_name"), F.col("spent").cast(MONEY).alias("debit")
     )
     return updated.unionByName(added)
+
+
+def reconcile_ledgers(used: DataFrame, credit_ledger: DataFrame, debits: DataFrame) -> DataFrame:
+    """Compare what the ledgers record with what billing lines received, where either is not zero.
+
+    `used` has month, kind, key and used: the budgets that each closed month
+    spent. A PI's used_1 belongs to its first invoice month and used_2 to the
+    month after. Only months that `used` names are compared.
+    """
+    first = month_date("first_invoice_month")
+    zero = _zero()
+
+    def recorded(kind: str, rows: DataFrame, month, key: str, amount: str) -> DataFrame:
+        return rows.select(
+            F.lit(kind).alias("kind"), month_text(month).alias("month"), F.col(key).alias("key"), zero.alias("spent"),
+            F.coalesce(F.col(amount), zero).cast(MONEY).alias("recorded"),
+        )
+
+    entries = (
+        used.filter(F.col("kind").isin("new_pi_credit", "prepay"))
+        .select("kind", "month", "key", F.col("used").alias("spent"), zero.alias("recorded"))
+        .unionByName(recorded("new_pi_credit", credit_ledger, first, "pi", "used_1"))
+        .unionByName(recorded("new_pi_credit", credit_ledger, F.add_months(first, 1), "pi", "used_2"))
+        .unionByName(recorded("prepay", debits, month_date("month"), "group_name", "debit"))
+    )
+    sums = entries.groupBy("kind", "month", "key").agg(
+        F.sum("spent").cast(MONEY).alias("spent"), F.sum("recorded").cast(MONEY).alias("recorded")
+    )
+    return (
+        sums.join(used.select("month").distinct(), "month", "left_semi")
+        .filter((F.col("spent") != 0) | (F.col("recorded") != 0))
+        .select("kind", "month", "key", "spent", "recorded", (F.col("recorded") - F.col("spent")).cast(MONEY).alias("difference"))
+    )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billforge.functions.months import month_date, month_literal, month_text, normalize_month
 from billforge.functions.text import yes_flag
 from billforge.operators.allocate import BudgetPass, _chunk_col, _key_struct
+from billforge.operators.classify import payable
 from billforge.operators.enrich import institution_by_email
 from billforge.schema import MONEY
 
@@ -91,9 +92,10 @@ def attach_prepay_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def apply_prepayments(
-    lines: DataFrame, opening: DataFrame, order, chunk: str | None, prefix: str = "_pp", spend=None
+    lines: DataFrame, opening: DataFrame, order, chunk: str | None, prefix: str = "_pp", spend=None,
+    eligible: Column | None = None,
 ) -> DataFrame:
-    """Draw each group's opening balance across all its lines, billable or not.
+    """Draw each group's opening balance across its lines: all of them, or the `eligible` ones.
 
     Lines without a group bypass the window entirely, so the many lines with
     no group never pile into one partition. Every line of a group gets the
@@ -103,7 +105,7 @@ def apply_prepayments(
     grouped = lines.filter(F.col("group_name").isNotNull()).join(op, F.col("group_name") == F.col("_og"), "left")
     grouped, k, made_key = _key_struct(grouped, "group_name")
     grouped, c, made_chunk = _chunk_col(grouped, chunk)
-    bp = BudgetPass(k, c, F.col("_open"), F.col("pi_balance"), order, None, f"{prefix}_touched", f"{prefix}_applied")
+    bp = BudgetPass(k, c, F.col("_open"), F.col("pi_balance"), order, eligible, f"{prefix}_touched", f"{prefix}_applied")
     local = bp.local(grouped)
     grouped = spend(local, bp) if spend is not None else bp.apply(local, bp.summary(local))
     grouped = grouped.drop(*(["_k"] if made_key else []), *(["_c"] if made_chunk else []))
@@ -128,6 +130,24 @@ def apply_prepayments(
     return grouped.unionByName(rest)
 
 
+def settlement(lines: DataFrame, debits: DataFrame, month: str) -> DataFrame:
+    """What each prepaid group's projects drew in a closed month, beside the group's debit and balance."""
+    debit = (
+        debits.filter(month_date("month") == month_literal(month))
+        .groupBy(F.col("group_name").alias("_dg"))
+        .agg(F.max("debit").cast(MONEY).alias("group_debit"))
+    )
+    drawn = lines.filter(F.col("group_name").isNotNull()).groupBy("group_name", "project").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(payable(lines)).alias("payable_lines"),
+        F.sum(F.coalesce(F.col("group_used"), _zero())).cast(MONEY).alias("used"),
+        F.max("group_balance").alias("group_balance"),
+    )
+    return drawn.join(debit, F.col("group_name") == F.col("_dg"), "left").select(
+        "group_name", "project", "lines", "payable_lines", "used", "group_debit", "group_balance"
+    )
+
+
 def account_history(contacts: DataFrame, credits: DataFrame, debits: DataFrame, last: str) -> DataFrame:
     """(group_name, month, paid, drawn, balance) for each month up to `last` in which a group paid or drew.
 

@@ -102,14 +102,16 @@ def project_rollup(facts: DataFrame, policy: BillingPolicy = DEFAULT_POLICY) ->
         F.sum(F.coalesce(F.col("subsidy"), _zero())).cast(S.MONEY).alias("subsidy"),
         F.sum(F.coalesce(F.col("pi_balance"), _zero())).cast(S.MONEY).alias("pi_balance"),
         F.min_by(keep, first).alias("first"),
+        F.sum("group_used").cast(S.MONEY).alias("drawn"),
     )
+    drawn = F.col("drawn" if policy.sum_project_draws else "first.group_used")
     return g.select(
         "project", "lines", "cost", "credit", "subsidy", "pi_balance",
         F.col("first.source_file").alias("first_file"), F.col("first.line_no").alias("first_line"),
         F.col("first.invoice_month").alias("invoice_month"), F.col("first.pi").alias("pi"),
         F.col("first.cluster").alias("cluster"), F.col("first.group_name").alias("group_name"),
         F.col("first.group_institution").alias("group_institution"),
-        F.col("first.group_balance").alias("group_balance"), F.col("first.group_used").alias("group_used"),
+        F.col("first.group_balance").alias("group_balance"), drawn.alias("group_used"),
     )
 
 

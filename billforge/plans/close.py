@@ -64,7 +64,7 @@ def close_month(
         tables.credit_ledger, p.pi_budgets, spent_pi, p.month, p.rate(policy.new_pi_credit_rate)
     )
     group_spent = spent_by(work, "_pp", "group_name")
-    new_debits = ledgers.upsert_prepay_debits(tables.prepay_debits, group_spent, p.month)
+    new_debits = ledgers.upsert_prepay_debits(tables.prepay_debits, group_spent, p.month, policy.clear_unspent_debits)
 
     store = workspace.ledgers()
     store.write_version("credit_ledger", new_ledger, run_id)

@@ -9,6 +9,8 @@ outputs in a fresh folder under the session's shared checkpoint folder
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -519,21 +521,48 @@ def prepay_account_history(
     return prepay.account_history(tables.prepay_contacts, tables.prepay_credits, closed.prepay_debits, last)
 
 
+def reconcile_ledgers(
+    spark: SparkSession, folder: str, first: str = DEFAULT_MONTH, last: str = "2025-11"
+) -> DataFrame:
+    """Close `first`..`last`; per PI or group and month, what the final ledgers record against what lines received."""
+    from billforge.plans.run import close_each_month, month_range
+
+    closed = close_each_month(load_tables(spark, folder), month_range(first, last), new_workspace(spark, "reconcile"))
+    used = reduce(DataFrame.unionByName, (c.budget_used.withColumn("month", F.lit(c.month)) for c in closed))
+    return ledgers.reconcile_ledgers(used, closed[-1].credit_ledger, closed[-1].prepay_debits)
+
+
+def settle_prepaid_groups(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Close the month with the strict rules for prepaid groups; what each group's projects drew.
+
+    Only payable lines draw, a group that spends nothing loses its old debit
+    for the month, and the sponsor report, which is written, sums draws per project.
+    """
+    policy = replace(DEFAULT_POLICY, prepay_payable_only=True, clear_unspent_debits=True, sum_project_draws=True)
+    ws = new_workspace(spark, "settlement")
+    c = close_month(load_tables(spark, folder), month, ws, run_id="run-0001", policy=policy)
+    report_sink.write_report(reports.report_sponsor(c.lines, policy, order=True), ws.path("reports"), "sponsor", c.month)
+    return prepay.settlement(c.lines, c.prepay_debits, c.month)
+
+
 def replay_from_month(
-    spark: SparkSession, folder: str, first: str = DEFAULT_MONTH, corrected: str = "2025-07", last: str = "2025-08"
+    spark: SparkSession, folder: str, first: str = DEFAULT_MONTH, corrected: str = "2025-07", last: str = "2025-08",
+    usage: DataFrame | None = None,
 ) -> DataFrame:
-    """Close `first`..`last`, then re-close from `corrected` on and check the ledgers agree.
+    """Close `first`..`last`, then close again from `corrected` on with the corrected `usage`.
 
-    The correction here is a re-run on the same inputs, so the replayed
-    ledgers must equal the originals; returns the replayed credit ledger.
+    Returns the credit ledger after the replay. Without a correction the
+    replayed ledgers must equal the originals, or the job fails.
     """
     from billforge.plans.run import close_months, month_range, replay_from_month as replay, same_rows
 
     ws = new_workspace(spark, "replay")
     tables = load_tables(spark, folder)
     original = close_months(tables, month_range(first, last), ws)
-    replayed = replay(tables, corrected, last, ws)
-    if not (same_rows(original.credit_ledger, replayed.credit_ledger) and same_rows(original.prepay_debits, replayed.prepay_debits)):
+    replayed = replay(tables if usage is None else tables.with_usage(usage), corrected, last, ws)
+    if usage is None and not (
+        same_rows(original.credit_ledger, replayed.credit_ledger) and same_rows(original.prepay_debits, replayed.prepay_debits)
+    ):
         raise checks.BillingCheckError("replaying unchanged months changed a ledger")
     return replayed.credit_ledger
 

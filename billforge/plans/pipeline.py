@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billforge import schema as S
@@ -192,9 +192,14 @@ class MonthPipeline:
             opening = self.opening.select(F.col("group_name").alias("_og"), F.col("opening").alias("_open"))
             d = prepay.attach_prepay_group(enrich.derive_project(d), self.project_groups)
             d = d.join(opening, F.col("group_name") == F.col("_og"), "left")
-            d = d.withColumn("_reached", F.col("_reached") | F.coalesce(F.col("_open") != 0, F.lit(False)))
+            drawn = F.coalesce(F.col("_open") != 0, F.lit(False)) & self.takes_prepayment(d)
+            d = d.withColumn("_reached", F.col("_reached") | drawn)
         return d.filter("_reached").select("source_file", "line_no")
 
+    def takes_prepayment(self, lines: DataFrame) -> Column:
+        """Which lines of a prepaid group its balance may be spent on."""
+        return classify.payable(lines) if self.policy.prepay_payable_only else F.lit(True)
+
     def fatal_checks(self) -> dict[str, DataFrame]:
         t = self.tables
         return {
@@ -280,7 +285,7 @@ class MonthPipeline:
         """
         d = prepay.attach_prepay_group(self.after_subsidy, self.project_groups)
         d = prepay.apply_prepayments(d, self.opening, ORDER, "_chunk", prefix="_pp",
-                                     spend=self._spend_with_stored_summary("prepay"))
+                                     spend=self._spend_with_stored_summary("prepay"), eligible=self.takes_prepayment(d))
         return d.drop("_kpi", "_b_su", "_b_new")
 
     def release(self) -> None:

@@ -110,27 +110,32 @@ def run_warnings(ws: Workspace, run_id: str) -> dict[str, DataFrame]:
     return {n: ws.spark.read.parquet(ws.path("runs", f"run_id={run_id}", "warnings", n)) for n in names}
 
 
-def close_months(
+def close_each_month(
     tables: BillingTables,
     months: Sequence[str],
     ws: Workspace,
     run_prefix: str = "seq",
     policy: BillingPolicy = DEFAULT_POLICY,
     rate_overrides=None,
-) -> ClosedMonth:
+) -> list[ClosedMonth]:
     """Close months in order, each reading the ledgers the month before wrote and committed."""
     store = ws.ledgers()
-    closed = None
+    closed = []
     for m in months:
         m = normalize_month(m)
         run_id = f"{run_prefix}-{m}"
-        closed = close_month(current_tables(tables, store), m, ws, run_id, policy, rate_overrides)
+        closed.append(close_month(current_tables(tables, store), m, ws, run_id, policy, rate_overrides))
         store.commit(run_id, m)
-    if closed is None:
+    if not closed:
         raise ValueError("no months to close")
     return closed
 
 
+def close_months(tables: BillingTables, months: Sequence[str], ws: Workspace, **options) -> ClosedMonth:
+    """Close months in order (see `close_each_month`); the last of them."""
+    return close_each_month(tables, months, ws, **options)[-1]
+
+
 def month_range(first: str, last: str) -> list[str]:
     out, m = [], normalize_month(first)
     last = normalize_month(last)

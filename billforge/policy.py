@@ -39,6 +39,12 @@ class BillingPolicy:
     new_pi_credit_rate: str = "New PI Credit"
     partner_limit_rate: str = "Limit New PI Credit to Partners"
     subsidy_rate: str = "Sponsor Subsidy"
+    # Spend a prepaid group's balance on its payable lines only.
+    prepay_payable_only: bool = False
+    # Remove a group's old debit for the month when closing it again spends nothing.
+    clear_unspent_debits: bool = False
+    # Sum the group draw per project in the sponsor report; otherwise its first line's.
+    sum_project_draws: bool = False
     # Lines per ordered chunk: budgets of one key are spent chunk by chunk in
     # parallel, so a key holding a large share of all lines never lands in one task.
     chunk_lines: int = 1_000_000
