@@ -10,7 +10,9 @@ so all comparisons can be made among places with the same such anchor:
    but the first are repeats.
 3. Places with the same anchor and other bytes around it are where copies
    begin and end. Their bytes are put together, and an enhanced suffix array
-   gives the maximal repeats among them.
+   gives the maximal repeats among them. A passage in very many documents has
+   more such places than one array should take; their strings are compared by
+   hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -116,21 +118,48 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the strings that start at each listed place."""
-    names = ["anchor", "doc_id", "first", "bytes"]
+    names = ["anchor", "crowded", "doc_id", "first", "bytes"]
+    types = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary())
     for batch in batches:
         rows = []
         for doc, text, places in zip(*(batch.column(i) for i in range(3)), strict=True):
             data = text.as_buffer()
             for p in places.as_py():
                 part = data[p["first"] : p["first"] + p["count"] + LENGTH - 1]
-                rows.append((p["anchor"], doc.as_py(), p["first"], part.to_pybytes()))
+                rows.append((p["anchor"], p["crowded"], doc.as_py(), p["first"], part.to_pybytes()))
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
-                names,
+                [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names
+            )
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every string in the bytes around anchors."""
+    for batch in batches:
+        doc, first = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        parts = pa.RecordBatch.from_arrays([pa.array(np.arange(len(doc))), batch.column(2)], ["row", "bytes"])
+        for row, data, offsets in textbatch.texts(iter([parts])):
+            owner = np.repeat(np.arange(len(row)), np.diff(offsets))
+            start = np.flatnonzero(np.arange(len(data)) + LENGTH <= offsets[owner + 1])
+            whole = textbatch.span_hash(textbatch.prefix_hash(data), start, start + LENGTH)
+            whose = owner[start]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(whole.view(np.int64)), pa.array(doc[row[whose]]),
+                    pa.array((first[row[whose]] + start - offsets[whose]).astype(np.int32)),
+                ],
+                ["string", "doc_id", "first"],
             )
 
 
+def _hashed_repeats(parts: DataFrame) -> DataFrame:
+    """Places whose string also starts at an earlier place, without bringing equal strings together."""
+    strings = parts.select("doc_id", "first", "bytes").mapInArrow(_strings, "string long, doc_id long, first int")
+    place = F.struct("doc_id", "first")
+    leads = strings.groupBy("string").agg(F.min(place).alias("lead"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(leads, "string").where(place > F.col("lead")).select("doc_id", "first", F.lit(1).alias("count"))
+
+
 def _array_repeats(doc: np.ndarray, first: np.ndarray, parts: pa.Array) -> pa.RecordBatch:
     """Places in the parts whose string also starts at an earlier place of them."""
     parts = parts.cast(pa.large_binary())
@@ -198,17 +227,24 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     same, alike = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
     place = F.struct("doc_id", "first")
     copy = F.col("repeat") | (place > F.min(place).over(alike))
-    found = rows.select("*", copy.alias("copy"), (F.min("around").over(same) != F.max("around").over(same)).alias("mixed"))
-    found = stored(found.where("copy OR mixed").select("anchor", "doc_id", "first", "count", "copy"), "places")
+    found = rows.select(
+        "*", copy.alias("copy"), (F.min("around").over(same) != F.max("around").over(same)).alias("mixed"),
+        (F.sum(F.col("count") + LENGTH - 1).over(same) > ARRAY_BYTES).alias("crowded"),
+    )
+    found = stored(found.where("copy OR mixed").select("anchor", "doc_id", "first", "count", "copy", "crowded"), "places")
     edges = (
-        found.where("NOT copy").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("places"))
+        found.where("NOT copy").groupBy("doc_id")
+        .agg(F.collect_list(F.struct("anchor", "crowded", "first", "count")).alias("places"))
     )
-    bytes_of = (
+    bytes_of = stored(
         docs.join(edges, "doc_id").select("doc_id", "text", "places")
-        .mapInArrow(_surroundings, "anchor long, doc_id long, first int, bytes binary")
+        .mapInArrow(_surroundings, "anchor long, crowded boolean, doc_id long, first int, bytes binary"),
+        "surroundings",
     )
-    compared = bytes_of.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared, _PLACE)
-    return found.where("copy").select("doc_id", "first", "count").union(compared)
+    few = bytes_of.where("NOT crowded").drop("crowded")
+    compared = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared, _PLACE)
+    hashed = _hashed_repeats(bytes_of.where("crowded"))
+    return found.where("copy").select("doc_id", "first", "count").union(compared).union(hashed)
 
 
 def _remaining(text: pa.Scalar, places: pa.Scalar) -> tuple[int, list[tuple[int, int]], bytes]:

@@ -119,6 +119,35 @@ def test_repeated_passages(docs, texts, empty, monkeypatch):
     assert [r.n_removed for r in again.collect()] == [0, 0]
 
 
+def test_passage_of_very_many_documents(spark, docs, texts, monkeypatch):
+    compared, limit = repeated_passages._compared, 20_000
+
+    def bounded(batches):
+        size = Counter()
+
+        def counted():
+            for batch in batches:
+                for anchor, part in zip(batch["anchor"].to_pylist(), batch["bytes"].to_pylist(), strict=True):
+                    size[anchor] += len(part)
+                    assert size[anchor] <= limit, "one anchor fills an array"
+                yield batch
+
+        yield from compared(counted())
+
+    monkeypatch.setattr(repeated_passages, "_compared", bounded)
+    monkeypatch.setattr(repeated_passages, "ARRAY_BYTES", limit)
+    passage = made_up(7, 40)
+    many = {i: made_up(1000 + i, 20) + passage + made_up(5000 + i, 20) for i in range(800)}
+    rows = spark.createDataFrame(list(many.items()), "doc_id long, text string").repartition(8)
+    result = lambda table: {
+        r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept))
+        for r in repeated_passages.remove_repeated_passages(table).collect()
+    }
+    assert result(rows) == repeats_removed(many)
+    monkeypatch.setattr(repeated_passages, "ARRAY_BYTES", 0)  # all strings by hash
+    assert result(docs) == repeats_removed(texts)
+
+
 def test_maximal_repeats():
     data = np.frombuffer(b"xabcdabcd" + b"abcdy" + b"zabcd", np.uint8)
     ends = np.repeat([9, 14, 19], [9, 5, 5])
