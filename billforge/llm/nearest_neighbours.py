@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 TREES = 100
 BITS = 32
-#: The trees stop going up when their prefixes hold this share of a block, counted once for each tree.
+#: A query goes up until the prefixes of all its trees together hold this share of a block's vectors, each counted once.
 ENOUGH = 0.6
 #: Vectors of a forest, and queries that are sent to it at once.
 BLOCK_VECTORS = 4096
@@ -44,8 +44,8 @@ class PrefixForest:
         bits = (vectors @ self.planes > 0).reshape(len(vectors), -1, BITS)
         return np.ascontiguousarray(np.packbits(bits, axis=2).view(">u4")[:, :, 0].T.astype(np.int64))
 
-    def candidates(self, queries: np.ndarray) -> np.ndarray:
-        """A table of queries and vectors that says which to compare."""
+    def candidates(self, queries: np.ndarray, least: int = 1) -> np.ndarray:
+        """A table of queries and vectors that says which to compare, `least` or more for each query."""
         count, trees = len(self.vectors), len(self.sorted)
         if count < LEAST:
             return np.ones((len(queries), count), bool)
@@ -56,22 +56,24 @@ class PrefixForest:
             at = np.searchsorted(have, want)
             apart = np.minimum(have[np.minimum(at, count - 1)] ^ want, have[np.maximum(at - 1, 0)] ^ want)
             shared = max(shared, BITS - int(apart.min()).bit_length())
-        low, high = np.zeros((trees, len(queries)), np.int64), np.zeros((trees, len(queries)), np.int64)
+        wanted = max(ENOUGH * count, min(least, count))
+        found = np.zeros((len(queries), count), bool)
         todo = np.arange(len(queries))
         for bits in range(shared, -1, -1):  # ascend, all trees together
             step = BITS - bits
+            low, high = np.zeros((trees, len(todo)), np.int64), np.zeros((trees, len(todo)), np.int64)
             for t in range(trees):
                 start = codes[t, todo] >> step << step
-                low[t, todo] = np.searchsorted(self.sorted[t], start)
-                high[t, todo] = np.searchsorted(self.sorted[t], start + (1 << step))
-            todo = todo[(high[:, todo] - low[:, todo]).sum(axis=0) < ENOUGH * count]
+                low[t] = np.searchsorted(self.sorted[t], start)
+                high[t] = np.searchsorted(self.sorted[t], start + (1 << step))
+            full = np.flatnonzero((high - low).sum(axis=0) >= wanted)  # others cannot have enough distinct vectors yet
+            for t in range(trees):
+                size = high[t, full] - low[t, full]
+                place = np.arange(size.sum()) + np.repeat(low[t, full] - np.cumsum(size) + size, size)
+                found[np.repeat(todo[full], size), self.order[t, place]] = True
+            todo = todo[found[todo].sum(axis=1) < wanted]
             if not len(todo):
                 break
-        size = (high - low).ravel()
-        begin = (low + np.arange(trees)[:, None] * count).ravel()
-        place = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
-        found = np.zeros((len(queries), count), bool)
-        found[np.repeat(np.tile(np.arange(len(queries)), trees), size), self.order.ravel()[place]] = True
         return found
 
 
@@ -95,7 +97,7 @@ def _searcher(k: int):
             some = min(len(distinct), k + 8)  # a few more, as sums in another order may differ in the last bit
             for first in range(0, len(asked), 512):
                 part = wanted[first : first + 512]
-                score = np.where(forest.candidates(part), part @ distinct.T, -np.inf)
+                score = np.where(forest.candidates(part, some), part @ distinct.T, -np.inf)
                 best = np.argpartition(-score, some - 1, axis=1)[:, :some]
                 for i, query in enumerate(asked[first : first + 512]):
                     near = best[i][np.isfinite(score[i, best[i]])]

@@ -69,6 +69,24 @@ def test_chat_round_trip(spark):
         assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
 
 
+def test_few_near_copies_do_not_end_a_search(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(2000, 32))
+    vectors[:16] = vectors[0] + rng.normal(size=(16, 32)) * 1e-4
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours.nearest_neighbours(table, table.where("vec_id < 16")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(16):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        assert len(found[q]) == 20
+        hits += len(found[q] & set(np.argsort(-score)[:20].tolist()))
+    assert hits / (16 * 20) >= 0.9
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, size=(3000, 1))
