@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from billforge.llm.storage import stored
 
-#: A branch is judged on hosts with at least this many pages that have it.
+#: A branch is judged on hosts with at least this many different pages that have it.
 LEAST_PAGES = 8
 #: Branches of lower importance, from 0 (always the same) to 1 (never the same), are removed.
 IMPORTANCE = 0.2
@@ -139,17 +139,23 @@ def frame_branches(pages: DataFrame, least_pages: int = LEAST_PAGES, importance:
 
     `pages` has `host` and `branches`. The entropy of a branch's versions, in
     units of its pages' number, is 0 if all are equal and 1 if all differ.
+    Copies of a page count once, or their content would look like a frame.
     """
-    each = pages.where("host <> ''").select("host", F.explode("branches").alias("b"))
+    hashed = lambda b: F.struct(b["path"].alias("path"), F.xxhash64(b["layout"]).alias("layout"), F.xxhash64(b["text"]).alias("text"))
+    different = pages.where("host <> ''").select("host", F.transform("branches", hashed).alias("branches")).distinct()
+    each = different.select("host", F.explode("branches").alias("b"))
+    paths = F.array_distinct(F.transform("branches", lambda b: b["path"]))
+    judged = different.select("host", F.explode(paths).alias("path")).groupBy("host", "path").count().where(F.col("count") >= least_pages)
     versions = lambda column: (
-        each.groupBy("host", "b.path", F.xxhash64(column).alias("version")).agg(F.count("*").alias("n"))
+        each.groupBy("host", "b.path", F.col(column).alias("version")).agg(F.count("*").alias("n"))
         .groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
         .where(F.col("pages") >= least_pages)
         .select("host", "path", (1 - F.col("same") / (F.col("pages") * F.log("pages"))).alias("entropy"))
     )
     content, layout = versions("b.text"), versions("b.layout").withColumnRenamed("entropy", "layout_entropy")
     whole = CONTENT_SHARE * F.col("entropy") + (1 - CONTENT_SHARE) * F.col("layout_entropy")
-    return content.join(layout, ["host", "path"]).where(whole < importance).select("host", "path")
+    common = content.join(layout, ["host", "path"]).where(whole < importance)
+    return common.join(judged, ["host", "path"], "left_semi").select("host", "path")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

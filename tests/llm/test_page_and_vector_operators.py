@@ -30,6 +30,20 @@ def test_constant_branches_of_a_site_are_removed(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_not_a_frame(spark):
+    page = lambda i: f"<body><div class=top>Welcome to the site</div><div class=body><p>Story {i}</p></div>"
+    numbers = [*range(10), *[0] * 90]
+    rows = [(i, f"https://a.example/{i}", page(n)) for i, n in enumerate(numbers)]
+    rows += [(200 + i, f"https://b.example/{i}", page(0)) for i in range(20)]
+    parts = "<div class=part>Same</div><section>Other</section>" * 9
+    rows += [(300, "https://c.example/", f"<body>{parts}")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert all(found[i] == f"Story {n}" for i, n in enumerate(numbers))
+    assert all(found[200 + i] == "Welcome to the site\n\nStory 0" for i in range(20))
+    assert found[300].count("Same") == 9
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ b\n", "<p>é"), (2, None, None), (3, "http://c", ""), (4, "http://d", "<p>é"), (5, "x", "y" * 300_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
