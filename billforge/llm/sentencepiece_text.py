@@ -15,7 +15,6 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -123,8 +122,8 @@ class SentencePieceText:
     Where no piece goes on after a space mark that follows other characters,
     a text's ids are those of its words in a row. Then each distinct word is
     encoded once and remembered, new ones together on several threads. With
-    `verify`, every 16th new word, chosen by checksum, is also encoded by the
-    `sentencepiece` library, and a difference is an error.
+    `verify`, every new word is also encoded by the `sentencepiece` library,
+    and a difference is an error.
     """
 
     def __init__(self, path: str, verify: bool = False, remembered: int = 600_000):
@@ -146,7 +145,12 @@ class SentencePieceText:
         if verify:
             import sentencepiece
 
-            self.reference = sentencepiece.SentencePieceProcessor(model_file=path)
+            with open(path, "rb") as file:
+                content = file.read()
+            # words come normalised: a second normaliser message, merged into the first, neither adds nor trims spaces
+            self.reference = sentencepiece.SentencePieceProcessor(model_proto=content + b"\x1a\x04\x18\0\x20\0" * self.by_word)
+            if self.by_word:
+                self._check(["\n"], [self.newline])
         self.bytes_of = [
             bytes([int(piece[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL
             else " ⁇ ".encode() if kind == UNKNOWN else piece.replace(MARK, " ").encode()
@@ -190,9 +194,8 @@ class SentencePieceText:
         new = list({part for parts in split for part in parts} - self.known.keys() - {"\n"})
         self.known.update(zip(new, self._words(new), strict=True))
         self.known["\n"] = self.newline
-        if self.reference is not None and self.model.dummy_prefix:
-            words = [x for x in new if x[0] == MARK and x[1:2] not in ("", MARK) and crc32(x.encode()) % 16 == 0]
-            self._check([x[1:] for x in words], [self.known[x] for x in words])
+        if self.reference is not None:
+            self._check(new, [self.known[x] for x in new])
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
     def decode(self, ids: bytes) -> str:
@@ -228,26 +231,28 @@ def encode_texts(docs: DataFrame, model: str, verify: bool = False) -> DataFrame
 
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
-    """`doc_id` and `text` of the ids that `encode_texts` gave."""
+    """`doc_id`, `ids` and `text` of the ids that `encode_texts` gave."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _text(model, False)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 texts = [decoder.decode(x or b"") for x in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
 
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
-    """Encode the table `documents` with piece_bpe_32k.model of the folder TOKENIZER_DIR.
+    """Encode the table `documents` with piece_bpe_32k.model of the folder TOKENIZER_DIR, and decode it again.
 
-    Returns `doc_id`, `n_ids`, the `ids` themselves and their CRC-32, after
-    checking a sixteenth of the distinct words against the sentencepiece library.
+    Returns `doc_id`, `n_ids`, the `ids` themselves, their CRC-32 and a digest
+    of the text decoded from them, after checking all distinct words against
+    the sentencepiece library.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), model, verify=True)
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_ids"), F.crc32("ids").alias("ids_crc32"), "ids"
+    return decode_texts(encoded, model).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_ids"), F.crc32("ids").alias("ids_crc32"), "ids",
+        F.sha2("text", 256).alias("text_sha256"),
     )

@@ -240,6 +240,22 @@ def test_sentencepiece(docs, texts, empty):
     assert sentencepiece_text.encode_texts(empty, path).count() == 0
 
 
+def test_every_word_is_verified():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    for text, wrong in (("river", "▁river"), ("stone", "▁stone"), ("x\nriver", "river")):
+        encoder = sentencepiece_text.SentencePieceText(path, verify=True)
+        right = encoder._words
+        encoder._words = lambda words: [x * (1 + (w == wrong)) for w, x in zip(words, right(words), strict=True)]
+        with pytest.raises(ValueError, match="ids differ"):
+            encoder.encode([text])
+
+
+def test_pieces_are_decoded_again(spark, docs, texts, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.text_sha256 for r in sentencepiece_text.document_pieces(spark, str(tmp_path)).collect()}
+    assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
+
+
 def test_digest_names_what_is_left(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     for r in repeated_passages.passage_digest(spark, str(tmp_path)).where("doc_id IN (1, 3)").collect():
