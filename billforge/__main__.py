@@ -28,17 +28,17 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", required=True)
         p.add_argument("--month", required=True)
         p.add_argument("--root", required=True)
-        p.add_argument("--run-id", help="names the close's outputs; by default the month")
+        p.add_argument("--run-id", help="names the close's outputs; by default the command and the month")
         p.add_argument("--rate", action="append", default=[], metavar="NAME=VALUE", help="use this value for a named rate")
     val = sub.add_parser("validate-institutions", help="fail on any institution list error")
     val.add_argument("--tables", required=True)
     args = ap.parse_args(argv)
     if args.cmd != "validate-institutions" and args.run_id is None:
-        args.run_id = f"month-{normalize_month(args.month)}"
+        args.run_id = f"{args.cmd.split('-')[0]}-{normalize_month(args.month)}"
 
     spark = SparkSession.builder.appName(f"billforge {args.cmd}").getOrCreate()
     from billforge.operators import checks
-    from billforge.plans.close import close_month
+    from billforge.plans.close import close_month, opening_tables
     from billforge.plans.run import run_billing_month, run_warnings
     from billforge.plans.store import Workspace
     from billforge.sources.tables import load_tables
@@ -57,12 +57,14 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{r['artifact']}\t{r['rows']}")
         warnings = run_warnings(ws, args.run_id)
     else:
-        closed = close_month(tables, args.month, ws, args.run_id, rate_overrides=rates)
+        closed = close_month(opening_tables(tables, ws, args.month)[0], args.month, ws, args.run_id, rate_overrides=rates)
         print(f"closed {closed.month}: {closed.lines.count()} lines")
         warnings = closed.warnings
     for name, found in warnings.items():
         for r in found.toLocalIterator():
             print(f"warning: {name}: {r.asDict()}", file=sys.stderr)
+    for month in ws.ledgers().outdated():
+        print(f"warning: {month} was closed from ledgers that were replaced since; replay from it", file=sys.stderr)
     return 0
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billforge.functions.months import MONTH_PATTERN, month_date, month_literal
+from billforge.plans.store import new_workspace
 from billforge.schema import MONEY
 
 
-
 def _zero():
     return F.lit(0).cast(MONEY)
 
@@ -23,19 +23,29 @@ DOMAIN_PATTERN = r"^([A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?\.)+[A-Za-z]{1,6
 
 
 class BillingCheckError(RuntimeError):
-    """A fatal billing check found rows; the message lists them."""
+    """A fatal billing check found rows; `listings` has the folder that lists them, by check."""
+
+    def __init__(self, message: str, listings: dict[str, str] | None = None):
+        super().__init__(message)
+        self.listings = listings or {}
 
 
-def _listed(violations: DataFrame, sort: list[str] | None = None) -> str:
-    """All rows in the order of their columns, read from Spark one partition at a time."""
-    columns = [F.col(c) for c in violations.columns]
-    rows = violations.orderBy(*(sort or violations.columns)).select(F.to_json(F.struct(*columns)).alias("row"))
-    return "; ".join(r["row"] for r in rows.toLocalIterator())
+def list_violations(named: dict[str, DataFrame]) -> dict[str, str]:
+    """Write all rows of each check as JSON lines, sorted, and return the folders by check.
 
+    Rows are sorted and written in parallel, in parts that follow each other
+    by name, so a month whose every line breaks a check can still be listed.
+    """
+    folders = {}
+    for name, rows in named.items():
+        folders[name] = new_workspace(rows.sparkSession, "violations").path(name.replace(" ", "_"))
+        rows.orderBy(*rows.columns).write.option("ignoreNullFields", False).json(folders[name])
+    return folders
 
-def require_empty(name: str, violations: DataFrame, sort: list[str] | None = None) -> None:
-    """Fail when a fatal check returns rows, with their number and all of them."""
-    require_all_empty({name: violations}, sort)
+
+def require_empty(name: str, violations: DataFrame) -> None:
+    """Fail when a fatal check returns rows, naming their number and the folder that lists them."""
+    require_all_empty({name: violations})
 
 
 def violation_counts(named: dict[str, DataFrame]) -> dict[str, int]:
@@ -47,12 +57,14 @@ def violation_counts(named: dict[str, DataFrame]) -> dict[str, int]:
     return {r["check"]: r["count"] for r in union.groupBy("check").count().collect()}
 
 
-def require_all_empty(named: dict[str, DataFrame], sort: list[str] | None = None) -> None:
-    """Run several fatal checks as one job; fail listing every row of every check that has any."""
+def require_all_empty(named: dict[str, DataFrame]) -> None:
+    """Run several fatal checks as one job; fail if any has rows, which are all listed in files."""
     found = violation_counts(named)
     if found:
-        listed = " | ".join(f"{k} ({found[k]} rows): {_listed(named[k], sort)}" for k in named if k in found)
-        raise BillingCheckError(f"fatal checks failed: {listed}")
+        listings = list_violations({name: rows for name, rows in named.items() if name in found})
+        raise BillingCheckError(
+            "fatal checks failed: " + " | ".join(f"{k} ({found[k]} rows, listed in {v})" for k, v in listings.items()), listings
+        )
 
 
 def unregistered_allocations(enriched_with_passes: DataFrame, registry_flat: DataFrame) -> DataFrame:

@@ -87,39 +87,47 @@ def alias_resolution(aliases: DataFrame) -> DataFrame:
     Canonical names are applied one at a time in first_line order, each
     replacing a PI that equals one of its aliases, so a chain resolves only
     forwards: an alias first becomes the earliest canonical listing it, and
-    that name becomes a later canonical only when a later line lists it.
-    Chains are followed by repeated joins until no name moves; each round
-    moves every chain one step, so the number of rounds is the longest chain.
-    Each round's state is checkpointed (to the session's checkpoint folder),
-    so the plan of a round does not grow with the rounds before it.
+    that name becomes a later canonical only when a later line lists it. So
+    each canonical name has at most one next name. Every round lets a name
+    point to where its next name points, which doubles the steps taken: a
+    chain of n names takes log n rounds. Each round is checkpointed (to the
+    session's checkpoint folder), so plans don't grow with the rounds.
     """
-    links = aliases.select(
-        F.col("alias").alias("_from"),
-        F.col("canonical").alias("_to"),
-        F.col("first_line").alias("_at"),
+    names = aliases.select("canonical", "first_line").distinct()
+    later = aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_to"), F.col("first_line").alias("_at"))
+    ends = (
+        names.join(later, (F.col("canonical") == F.col("_alias")) & (F.col("_at") > F.col("first_line")))
+        .groupBy("canonical")
+        .agg(F.min_by("_to", "_at").alias("end"))
+        .checkpoint()
     )
-    first = links.groupBy("_from").agg(F.min_by(F.struct("_to", "_at"), "_at").alias("s"))
-    state = first.select(F.col("_from").alias("alias"), F.col("s._to").alias("cur"), F.col("s._at").alias("at"))
     while True:
-        step = (
-            state.join(links, (F.col("cur") == F.col("_from")) & (F.col("_at") > F.col("at")), "left")
-            .groupBy("alias", "cur", "at")
-            .agg(F.min_by(F.struct("_to", "_at"), "_at").alias("nxt"))
-        )
-        if step.filter(F.col("nxt._to").isNotNull()).isEmpty():
+        beyond = ends.select(F.col("canonical").alias("_name"), F.col("end").alias("_beyond"))
+        step = ends.join(beyond, F.col("end") == F.col("_name"), "left")
+        if step.filter(F.col("_beyond").isNotNull()).isEmpty():
             break
-        state = step.select(
-            "alias",
-            F.coalesce(F.col("nxt._to"), F.col("cur")).alias("cur"),
-            F.coalesce(F.col("nxt._at"), F.col("at")).alias("at"),
-        ).checkpoint()
-    return state.select("alias", F.col("cur").alias("canonical"))
+        ends = step.select("canonical", F.coalesce("_beyond", "end").alias("end")).checkpoint()
+    first = aliases.groupBy("alias").agg(F.min_by("canonical", "first_line").alias("_first"))
+    ends = ends.withColumnRenamed("canonical", "_name")
+    return first.join(ends, F.col("_first") == F.col("_name"), "left").select(
+        "alias", F.coalesce("end", "_first").alias("canonical")
+    )
+
+
+def spread_key(usage: DataFrame, name: str) -> Column:
+    """A join key for a text column that is never NULL, so that rows without a value don't meet in one task.
+
+    Where the column is NULL the key is made from the line; joins must still
+    require the column itself.
+    """
+    line = [F.col(c) for c in S.LINE_KEY if c in usage.columns]
+    return F.coalesce(F.col(name), F.concat(F.lit("\u0000"), F.xxhash64(*line, F.lit(0)).cast("string")))
 
 
 def resolve_aliases(usage: DataFrame, resolution: DataFrame) -> DataFrame:
     """Replace each line's PI by its canonical name (exact, case-sensitive)."""
     res = resolution.select(F.col("alias").alias("_a"), F.col("canonical").alias("_canon"))
-    joined = usage.join(res, F.col("pi") == F.col("_a"), "left")
+    joined = usage.join(res, (spread_key(usage, "pi") == F.col("_a")) & F.col("pi").isNotNull(), "left")
     return joined.withColumn("pi", F.coalesce(F.col("_canon"), F.col("pi"))).drop("_a", "_canon")
 
 
@@ -153,7 +161,7 @@ def assign_institution(usage: DataFrame, domains: DataFrame) -> DataFrame:
     by_pi = institution_by_email(usage.select(F.col("pi").alias("email")), domains).select(
         F.col("email").alias("_pi"), F.col("institution").alias("_inst")
     )
-    joined = usage.join(by_pi, F.col("pi") == F.col("_pi"), "left")
+    joined = usage.join(by_pi, (spread_key(usage, "pi") == F.col("_pi")) & F.col("pi").isNotNull(), "left")
     return joined.withColumn(
         "institution", F.when(F.col("pi").isNull(), F.col("institution")).otherwise(F.col("_inst"))
     ).drop("_pi", "_inst")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from billforge import schema as S
 from billforge.operators import checks, ledgers
 from billforge.plans.pipeline import MonthPipeline, budget_used, facts_of, spent_by
-from billforge.plans.store import Workspace, new_workspace
+from billforge.plans.store import Commit, Start, Workspace, new_attempt, new_workspace
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sources.tables import BillingTables
 
@@ -26,6 +26,7 @@ class ClosedMonth:
     budget_used: DataFrame
     warnings: dict[str, DataFrame]
     pipeline: MonthPipeline
+    attempt: str
 
 
 def close_month(
@@ -39,13 +40,15 @@ def close_month(
     """Close `month`: enrich, classify and discount its lines; advance both ledgers.
 
     The fatal checks run before anything is written to the workspace; any row
-    fails the close. Stages that the checks and discounts share are kept in
-    the session's shared checkpoint folder. Then the closed lines for the month are written, and
-    the new credit ledger and debit table are written as new versions under
-    `run_id`, never over the versions they were computed from. Making those
-    versions current is the caller's step (see `LedgerStore.commit`).
+    fails the close, and so does the run id of a committed close. Stages that
+    the checks and discounts share are kept in the session's shared checkpoint
+    folder. Then the closed lines, the new credit ledger and the new debit
+    table are written to folders of this attempt alone. They count once the
+    caller commits them (see `commit_close`).
     """
-    month_dir = f"month={month}/run_id={run_id}"
+    store = workspace.ledgers()
+    store.require_new(run_id)
+    attempt = new_attempt(run_id)
 
     stages = new_workspace(workspace.spark, "stages")
 
@@ -55,7 +58,7 @@ def close_month(
     p = MonthPipeline(tables, month, policy, rate_overrides, materialize=keep)
     p.run_fatal_checks()
 
-    work = workspace.materialize(p.discounted, "lines", month_dir)
+    work = workspace.materialize(p.discounted, "lines", f"month={p.month}", attempt)
     p.release()
     lines = facts_of(work)
 
@@ -66,11 +69,8 @@ def close_month(
     group_spent = spent_by(work, "_pp", "group_name")
     new_debits = ledgers.upsert_prepay_debits(tables.prepay_debits, group_spent, p.month, policy.clear_unspent_debits)
 
-    store = workspace.ledgers()
-    store.write_version("credit_ledger", new_ledger, run_id)
-    store.write_version("prepay_debits", new_debits, run_id)
-    new_ledger = store.read_version("credit_ledger", run_id)
-    new_debits = store.read_version("prepay_debits", run_id)
+    new_ledger = store.write_version("credit_ledger", new_ledger, attempt)
+    new_debits = store.write_version("prepay_debits", new_debits, attempt)
 
     warnings = {
         "billing_warnings": checks.billing_warnings(p.classified, p.active_rules),
@@ -87,9 +87,23 @@ def close_month(
         budget_used=budget_used(work),
         warnings=warnings,
         pipeline=p,
+        attempt=attempt,
     )
 
 
+def opening_tables(tables: BillingTables, workspace: Workspace, month: str) -> tuple[BillingTables, Start]:
+    """The tables with the ledgers that a close of `month` begins with, and where these come from."""
+    store = workspace.ledgers()
+    start = store.start(month)
+    ledgers_then = store.opening(start)
+    return (tables if ledgers_then is None else tables.with_ledgers(**ledgers_then)), start
+
+
+def commit_close(closed: ClosedMonth, workspace: Workspace, start: Start) -> Commit:
+    """Let the closed month's ledgers count (see `LedgerStore.commit`)."""
+    return workspace.ledgers().commit(closed.run_id, closed.month, closed.attempt, start)
+
+
 def closed_lines(closed: ClosedMonth) -> DataFrame:
     """The closed month's lines with exactly the fact columns."""
     return closed.lines.select(*S.FACT_NAMES)

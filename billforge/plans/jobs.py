@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billforge import schema as S
+from billforge.functions.months import shift_month
 from billforge.operators import checks, classify, discounts, enrich, ledgers, prepay, reports
 from billforge.operators.allocate import allocate_budget, line_chunk
-from billforge.plans.close import ClosedMonth, close_month, closed_lines
+from billforge.plans.close import ClosedMonth, close_month, closed_lines, commit_close, opening_tables
 from billforge.plans.pipeline import MonthPipeline, spent_by
 from billforge.plans.run import month_reports
-from billforge.plans.store import new_workspace
+from billforge.plans.store import new_attempt, new_workspace
 from billforge.policy import DEFAULT_POLICY
 from billforge.sinks import reports as report_sink
 from billforge.sinks import statements as statement_sink
@@ -210,7 +211,9 @@ def pi_roster(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> D
 
 
 def attach_prepay_group(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Prepaid groups of the month's lines by project; a NULL allocation stops the job."""
     p = _pipeline(spark, folder, month)
+    checks.require_empty("null_allocation", p.registry_enriched.filter(F.col("allocation").isNull()).select(*LINE))
     d = prepay.attach_prepay_group(enrich.derive_project(p.institution_assigned), p.project_groups)
     return d.select(*LINE, "project", "group_name", "group_institution", "group_managed", "invoice_email")
 
@@ -234,9 +237,19 @@ def allocate_budget_by_allocation(
 # Discount stages ---------------------------------------------------------------
 
 def _discount_stage(spark: SparkSession, folder: str, month: str, pi_passes: int, prepay_pass: bool = False):
-    """The month's pipeline after checking that no line a budget would reach has a NULL cost."""
+    """The month's pipeline after everything that stops one of its first passes was checked.
+
+    That is a NULL cost on a line that a budget reaches; from the new-PI credit
+    on, a PI whose ledger begins after the month; and from the subsidy on,
+    which needs project names, a NULL allocation.
+    """
     p = _classified(spark, folder, month)
-    checks.require_empty("null_cost", p.null_cost_lines(pi_passes, prepay_pass))
+    stops = {"null_cost": p.null_cost_lines(pi_passes, prepay_pass)}
+    if pi_passes > 1:
+        stops["check_future_first_month"] = checks.check_future_first_month(p.pi_age)
+    if pi_passes > 2:
+        stops["null_allocation"] = p.classified.filter(F.col("allocation").isNull()).select(*LINE)
+    checks.require_all_empty(stops)
     return p
 
 
@@ -257,7 +270,6 @@ def apply_su_credit(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH
 def apply_new_pi_credit(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Spend the new-PI credit and write the credit ledger that results."""
     p = _discount_stage(spark, folder, month, 2)
-    checks.require_empty("check_future_first_month", checks.check_future_first_month(p.pi_age))
     work = _spent(p, p.after_new_pi_credit, "new-pi-credit")
     ledger = ledgers.upsert_credit_ledger(
         p.tables.credit_ledger, p.pi_budgets, spent_by(work, "_new", "pi"), p.month, p.rate(p.policy.new_pi_credit_rate)
@@ -379,9 +391,11 @@ def project_report_billable(spark: SparkSession, folder: str, month: str = DEFAU
 
 
 def render_statements(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Write a document file for each payable PI, and return the documents."""
     lines = _close(spark, folder, month).lines
-    rows = reports.report_pi_statements(lines)
-    return statement_sink.render_statements(rows, lines, month)
+    pieces = statement_sink.statement_pieces(reports.report_pi_statements(lines), lines, month)
+    statement_sink.write_statements(pieces, new_workspace(spark, "statements").path(month))
+    return statement_sink.whole_statements(pieces)
 
 
 def write_billable_report(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -442,15 +456,15 @@ def closing_checks(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH)
     """Try to close the month; (check, violations) for everything that can stop it.
 
     The month is closed only if every count is 0. Otherwise no line or ledger
-    is written, and every violating row goes to the log, sorted.
+    is written; every violating row is listed in files, sorted, and the log
+    names their folders.
     """
     p = _classified(spark, folder, month)
     named = p.fatal_checks()
     found = checks.violation_counts(named)
     if found:
-        for name in found:
-            for row in named[name].orderBy(*named[name].columns).toLocalIterator():
-                log.warning("%s: %s", name, row.asDict())
+        for name, listing in checks.list_violations({n: named[n] for n in found}).items():
+            log.warning("%s: %d rows, listed in %s", name, found[name], listing)
     else:
         _close(spark, folder, month)
     return spark.createDataFrame([(name, found.get(name, 0)) for name in named], "check string, violations bigint")
@@ -577,18 +591,19 @@ def write_ledger(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -
     ws = new_workspace(spark, "ledger")
     store = ws.ledgers()
     tables = load_tables(spark, folder)
-    store.write_version("credit_ledger", tables.credit_ledger, "previous")
-    store.write_version("prepay_debits", tables.prepay_debits, "previous")
-    store.commit("previous", "before " + month)
-    closed = close_month(
-        tables.with_ledgers(store.current("credit_ledger", tables.credit_ledger), store.current("prepay_debits", tables.prepay_debits)),
-        month, ws, run_id="current",
-    )
-    store.commit("current", closed.month)
+    kept = new_attempt("previous")
+    previous = store.write_version("credit_ledger", tables.credit_ledger, kept)
+    store.write_version("prepay_debits", tables.prepay_debits, kept)
+    last_month = shift_month(month, -1)
+    store.commit("previous", last_month, kept, store.start(last_month))
+    opened, start = opening_tables(tables, ws, month)
+    closed = close_month(opened, month, ws, run_id="current")
+    commit_close(closed, ws, start)
     cols = ["pi", "first_invoice_month", "initial_credits", "used_1", "used_2"]
-    prev = store.read_version("credit_ledger", "previous").select(F.lit("previous").alias("version"), *cols)
-    cur = store.read_version("credit_ledger", "current").select(F.lit("current").alias("version"), *cols)
-    return prev.unionByName(cur)
+    current = store.read_version("credit_ledger", store.committed("current").attempt)
+    return previous.select(F.lit("previous").alias("version"), *cols).unionByName(
+        current.select(F.lit("current").alias("version"), *cols)
+    )
 
 
 def publish_billable_report(

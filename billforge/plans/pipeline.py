@@ -163,9 +163,11 @@ class MonthPipeline:
 
     @cached_property
     def pi_budgets(self) -> DataFrame:
-        return discounts.pi_budgets(
+        """Each named PI's budgets; stored, since the checks, the passes and the ledger use them."""
+        budgets = discounts.pi_budgets(
             self.classified, self.tables.credit_ledger, self.month, self.rate(self.policy.new_pi_credit_rate)
         )
+        return self._keep(budgets, "pi_budgets")
 
     @cached_property
     def pi_age(self) -> DataFrame:
@@ -239,7 +241,8 @@ class MonthPipeline:
         (memory and disk) for the passes and their stored summaries.
         """
         b = self.pi_budgets.select(F.col("pi").alias("_bpi"), "_b_su", "_b_new")
-        d = self.classified.join(b, F.col("pi") == F.col("_bpi"), "left").drop("_bpi")
+        lines = self.classified
+        d = lines.join(b, (enrich.spread_key(lines, "pi") == F.col("_bpi")) & F.col("pi").isNotNull(), "left").drop("_bpi")
         d = d.withColumn("_kpi", F.struct(F.col("pi").alias("pi")))
         d = d.withColumn("_chunk", line_chunk("_rank", "source_file", "line_no", self.policy.chunk_lines))
         d = d.repartition("_kpi", "_chunk")

@@ -3,22 +3,22 @@
 A run closes the month, writes every report (a current and an archive copy)
 and every statement, records what it wrote, and only then commits both new
 ledger versions. A run stopped before the commit leaves the previous ledgers
-current; starting it again under the same run id recomputes from those same
-ledgers, rewrites only its own folders and so never spends a budget twice.
+current; starting it again under the same run id begins with those same
+ledgers and writes to folders of its own, so a budget is never spent twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billforge.functions.months import normalize_month, shift_month
 from billforge.operators import reports
-from billforge.plans.close import ClosedMonth, close_month
-from billforge.plans.store import LedgerStore, Workspace
+from billforge.plans.close import ClosedMonth, close_month, commit_close, opening_tables
+from billforge.plans.store import Workspace
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sinks import reports as report_sink
 from billforge.sinks import statements as statement_sink
@@ -28,13 +28,6 @@ from billforge.sources.tables import BillingTables
 ARTIFACTS_SCHEMA = T.StructType([T.StructField("artifact", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def current_tables(tables: BillingTables, store: LedgerStore) -> BillingTables:
-    """The tables with the ledgers the store has committed (the given ones before any commit)."""
-    return tables.with_ledgers(
-        store.current("credit_ledger", tables.credit_ledger), store.current("prepay_debits", tables.prepay_debits)
-    )
-
-
 def month_reports(closed: ClosedMonth, policy: BillingPolicy = DEFAULT_POLICY) -> dict[str, DataFrame]:
     """The monthly reports of a closed month, each with its input-order columns."""
     lines = closed.lines
@@ -62,9 +55,9 @@ def export_reports(
         )
         out.append((artifact, copies[0][1], rows))
     rows = reports.report_pi_statements(closed.lines, policy)
-    docs = statement_sink.render_statements(rows, closed.lines, closed.month, policy)
+    pieces = statement_sink.statement_pieces(rows, closed.lines, closed.month, policy)
     folder = f"{root.rstrip('/')}/statements/{closed.month}/run_id={run_id}"
-    n_docs = statement_sink.write_statements(docs, folder, policy)
+    n_docs = statement_sink.write_statements(pieces, folder, policy)
     out.append(("render_statements", folder, n_docs))
     return out
 
@@ -83,31 +76,31 @@ def run_billing_month(
     Returns one row per output written with its row count. A run id that
     already committed returns what it recorded without running again.
     """
-    spark = tables.usage.sparkSession
+    spark = tables.spark
     ws = Workspace(spark, root)
-    store = ws.ledgers()
-    record = ws.path("runs", f"run_id={run_id}", "artifacts")
-    before = store.committed(run_id)
+    before = ws.ledgers().committed(run_id)
     if before is not None:
-        if before["month"] != normalize_month(month):
-            raise ValueError(f"run {run_id} closed {before['month']}; {month} needs a run id of its own")
-        return spark.read.parquet(record)
-    closed = close_month(current_tables(tables, store), month, ws, run_id, policy, rate_overrides)
+        if before.month != normalize_month(month):
+            raise ValueError(f"run {run_id} closed {before.month}; {month} needs a run id of its own")
+        return spark.read.parquet(ws.path("runs", before.attempt, "artifacts"))
+    opened, start = opening_tables(tables, ws, month)
+    closed = close_month(opened, month, ws, run_id, policy, rate_overrides)
     written = export_reports(closed, root, run_id, policy)
     for name, found in closed.warnings.items():
-        ws.materialize(found, "runs", f"run_id={run_id}", "warnings", name)
+        ws.materialize(found, "runs", closed.attempt, "warnings", name)
     rows = [(a, n) for a, _, n in written]
     rows.append(("upsert_credit_ledger", closed.credit_ledger.count()))
     rows.append(("upsert_prepay_debits", closed.prepay_debits.count()))
-    spark.createDataFrame(rows, ARTIFACTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(record)
-    store.commit(run_id, closed.month)
-    return spark.read.parquet(record)
+    record = ws.materialize(spark.createDataFrame(rows, ARTIFACTS_SCHEMA).coalesce(1), "runs", closed.attempt, "artifacts")
+    commit_close(closed, ws, start)
+    return record
 
 
 def run_warnings(ws: Workspace, run_id: str) -> dict[str, DataFrame]:
     """The warnings that a committed run wrote, by name."""
     names = ("billing_warnings", "audit_credit_restatement", "audit_unmatched_institution")
-    return {n: ws.spark.read.parquet(ws.path("runs", f"run_id={run_id}", "warnings", n)) for n in names}
+    attempt = ws.ledgers().committed(run_id).attempt
+    return {n: ws.spark.read.parquet(ws.path("runs", attempt, "warnings", n)) for n in names}
 
 
 def close_each_month(
@@ -119,13 +112,11 @@ def close_each_month(
     rate_overrides=None,
 ) -> list[ClosedMonth]:
     """Close months in order, each reading the ledgers the month before wrote and committed."""
-    store = ws.ledgers()
     closed = []
     for m in months:
-        m = normalize_month(m)
-        run_id = f"{run_prefix}-{m}"
-        closed.append(close_month(current_tables(tables, store), m, ws, run_id, policy, rate_overrides))
-        store.commit(run_id, m)
+        opened, start = opening_tables(tables, ws, m)
+        closed.append(close_month(opened, m, ws, f"{run_prefix}-{normalize_month(m)}", policy, rate_overrides))
+        commit_close(closed[-1], ws, start)
     if not closed:
         raise ValueError("no months to close")
     return closed
@@ -145,41 +136,22 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
-def ledgers_before(store: LedgerStore, month: str, tables: BillingTables) -> BillingTables:
-    """The tables with the ledgers committed by the last close of a month before `month`."""
-    commits = store._commits()
-    if commits is None:
-        return tables
-    rows = commits.filter(F.col("month") < normalize_month(month)).orderBy(F.desc("month"), F.desc("seq")).limit(1).collect()
-    if not rows:
-        return tables
-    r = rows[0]
-    spark = tables.usage.sparkSession
-    return tables.with_ledgers(spark.read.parquet(r["credit_ledger"]), spark.read.parquet(r["prepay_debits"]))
-
-
 def replay_from_month(
     tables: BillingTables,
     from_month: str,
     through_month: str,
     ws: Workspace,
-    run_prefix: str = "replay",
+    run_prefix: str | None = None,
     policy: BillingPolicy = DEFAULT_POLICY,
 ) -> ClosedMonth:
     """Re-close `from_month` (with corrected inputs in `tables`) and every later month.
 
     The replay starts from the ledgers committed before `from_month`, so the
-    corrected month and every month after it see consistent state.
+    corrected month and every month after it see consistent state. Without a
+    `run_prefix` each replay gets run ids of its own.
     """
-    store = ws.ledgers()
-    start = ledgers_before(store, from_month, tables)
-    closed = None
-    for m in month_range(from_month, through_month):
-        run_id = f"{run_prefix}-{m}"
-        src = start if closed is None else tables.with_ledgers(closed.credit_ledger, closed.prepay_debits)
-        closed = close_month(src, m, ws, run_id, policy)
-        store.commit(run_id, m)
-    return closed
+    prefix = run_prefix or f"replay-{uuid.uuid4().hex[:8]}"
+    return close_months(tables, month_range(from_month, through_month), ws, run_prefix=prefix, policy=policy)
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +30,22 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"cannot move {src} to {dst}")
 
 
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that must not exist yet; False, and nothing written, if it does."""
+    fs, p = _fs(spark, path)
+    try:
+        stream = fs.create(p, False)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    return True
+
+
 def copy(spark: SparkSession, src: str, dst: str) -> None:
     jvm = spark.sparkContext._jvm
     fs, s = _fs(spark, src)

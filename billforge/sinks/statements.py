@@ -1,4 +1,8 @@
-"""Per-PI statement documents as HTML, one per payable PI."""
+"""Per-PI statement documents as HTML, one per payable PI.
+
+A document is made and written in pieces of PIECE_ROWS rows, so the statement
+of a PI with a large share of all lines never has to fit one row or task.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,8 @@ from billforge.operators.reports import PREPAY_COLUMNS, STATEMENT_GROUP_COLUMNS
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sources.usage import ORDER, with_order
 
+# Table rows of a statement that are joined into one piece of its document.
+PIECE_ROWS = 1000
 
 
 def html_escape(c: Column) -> Column:
@@ -28,16 +34,14 @@ def doc_name(institution: Column, pi: Column, month: str) -> Column:
     return F.regexp_replace(raw, r"[^\p{L}\p{Nd}.@_-]", "_")
 
 
-def render_statements(
+def statement_pieces(
     statement_rows: DataFrame, facts: DataFrame, month: str, policy: BillingPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """(pi, doc_name, html): one complete HTML document per payable PI.
+    """(pi, doc_name, piece, html): each payable PI's HTML document, in pieces from 0.
 
     The table holds the PI's statement rows in line order with the totals row
     last and bold; every cell is HTML-escaped, and the group columns are left
-    out for a PI without a prepaid group. Rows are joined into chunk strings
-    first and chunks into the document, so no task gathers a PI's rows one by
-    one.
+    out for a PI without a prepaid group.
     """
     from billforge.operators.classify import payable
 
@@ -60,24 +64,20 @@ def render_statements(
             F.lit("</tr>"),
         ).alias("tr"),
     )
-    chunk_rows = 1000
-    chunks = (
-        rows.groupBy("pi_key", F.floor((F.col("line") - 1) / chunk_rows).alias("_chunk"))
+    pieces = (
+        rows.groupBy("pi_key", F.floor((F.col("line") - 1) / PIECE_ROWS).alias("piece"))
         .agg(F.array_sort(F.collect_list(F.struct("line", "tr"))).alias("_rows"))
-        .select("pi_key", "_chunk", F.array_join(F.transform("_rows", lambda r: r["tr"]), "").alias("_html"))
+        .select("pi_key", "piece", F.array_join(F.transform("_rows", lambda r: r["tr"]), "").alias("_body"))
     )
-    body = chunks.groupBy("pi_key").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_html"))), lambda r: r["_html"]), ""
-        ).alias("_body")
+    whole = statement_rows.groupBy("pi_key").agg(
+        F.bool_or("has_prepay").alias("has_prepay"), F.floor((F.max("line") - 1) / PIECE_ROWS).alias("_last")
     )
-    flags = statement_rows.select("pi_key", "has_prepay").distinct()
     first_inst = (
         with_order(facts.filter(payable(facts)))
         .groupBy("pi")
         .agg(F.min_by("institution", F.struct(*[F.col(c) for c in ORDER])).alias("_inst"))
     )
-    d = body.join(flags, "pi_key").join(first_inst, F.col("pi_key") == F.col("pi"), "left")
+    d = pieces.join(whole, "pi_key").join(first_inst, F.col("pi_key") == F.col("pi"), "left")
     name = doc_name(F.col("_inst"), F.col("pi_key"), month)
     title = html_escape(F.concat(F.lit("Statement "), F.col("pi_key"), F.lit(" " + month)))
     header_row = F.concat(F.lit("<tr>"), *[head(c) for c in PREPAY_COLUMNS], F.lit("</tr>"))
@@ -91,24 +91,42 @@ def render_statements(
         title,
         F.lit("</h1><table>"),
     )
-    html = F.concat(page_head, header_row, F.col("_body"), F.lit("</table></body></html>"))
-    return d.select(F.col("pi_key").alias("pi"), name.alias("doc_name"), html.alias("html"))
+    html = F.concat(
+        F.when(F.col("piece") == 0, F.concat(page_head, header_row)).otherwise(F.lit("")),
+        F.col("_body"),
+        F.when(F.col("piece") == F.col("_last"), F.lit("</table></body></html>")).otherwise(F.lit("")),
+    )
+    return d.select(F.col("pi_key").alias("pi"), name.alias("doc_name"), "piece", html.alias("html"))
+
+
+def whole_statements(pieces: DataFrame) -> DataFrame:
+    """(pi, doc_name, html): the pieces of each document put together."""
+    parts = F.array_sort(F.collect_list(F.struct("piece", "html")))
+    return pieces.groupBy("pi", "doc_name").agg(F.array_join(F.transform(parts, lambda p: p["html"]), "").alias("html"))
 
 
-def write_statements(docs: DataFrame, folder: str, policy: BillingPolicy = DEFAULT_POLICY) -> int:
-    """Write each document under `{folder}/doc_name={name}/` as a text file; returns the count.
+def write_statements(pieces: DataFrame, folder: str, policy: BillingPolicy = DEFAULT_POLICY) -> int:
+    """Write each PI's document to `{folder}/document={doc_name}_{digest}/`; returns their number.
 
-    The documents are kept (memory and disk) so they are rendered once for
-    the count and the write. Each is its own file, so the write is spread
-    over enough tasks that none creates more than `policy.statements_per_task`
-    files; left to itself, adaptive execution would merge a small result into
-    one task that creates every file in turn.
+    PIs can share a document name, so a digest of the PI's own name keeps
+    their files apart. `{folder}/_manifest` lists PI, document name and folder.
+    A document is one file; a very long one continues in further files, in the
+    order of their names. The pieces are kept (memory and disk), so they are
+    rendered once. The write is spread over enough tasks that none creates
+    many more than `policy.statements_per_task` files; left to itself,
+    adaptive execution would merge a small result into one task that creates
+    every file in turn.
     """
-    kept = docs.select("doc_name", "html").persist(StorageLevel.MEMORY_AND_DISK)
+    document = F.concat("doc_name", F.lit("_"), F.substring(F.sha2("pi", 256), 1, 16))
+    kept = pieces.withColumn("document", document).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = kept.count()
-        tasks = max(1, -(-n // policy.statements_per_task))
-        kept.repartition(tasks, "doc_name").write.mode("overwrite").partitionBy("doc_name").text(folder)
+        tasks = max(1, -(-kept.count() // policy.statements_per_task))
+        (
+            kept.repartitionByRange(tasks, "document", "piece").sortWithinPartitions("document", "piece")
+            .select("document", "html").write.mode("overwrite").partitionBy("document").text(folder)
+        )
+        manifest = kept.where("piece = 0").select("pi", "doc_name", "document")
+        manifest.write.mode("overwrite").parquet(f"{folder}/_manifest")
     finally:
         kept.unpersist()
-    return n
+    return pieces.sparkSession.read.parquet(f"{folder}/_manifest").count()

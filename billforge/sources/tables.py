@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,44 +46,52 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
-@dataclass(frozen=True)
 class BillingTables:
-    """Inputs of a billing month. Ledgers are the state carried between months."""
-
-    usage: DataFrame
-    registry: DataFrame
-    aliases: DataFrame
-    institutions: DataFrame
-    pi_policy: DataFrame
-    project_rules: DataFrame
-    credit_ledger: DataFrame
-    prepay_contacts: DataFrame
-    prepay_projects: DataFrame
-    prepay_credits: DataFrame
-    prepay_debits: DataFrame
-    rates: DataFrame
+    """Inputs of a billing month, each read when it is first used.
+
+    The credit ledger and the prepaid groups' debits are the state carried
+    between months.
+    """
+
+    #: Attribute and name of each table.
+    NAMES = {
+        "usage": "usage_lines",
+        "registry": "allocation_registry",
+        "aliases": "pi_aliases",
+        "institutions": "institutions",
+        "pi_policy": "pi_policy",
+        "project_rules": "project_rules",
+        "credit_ledger": "credit_ledger",
+        "prepay_contacts": "prepay_contacts",
+        "prepay_projects": "prepay_projects",
+        "prepay_credits": "prepay_credits",
+        "prepay_debits": "prepay_debits",
+        "rates": "rates",
+    }
+
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], **given: DataFrame):
+        self.spark = spark
+        self._read = read
+        self.__dict__.update(given)
+
+    def __getattr__(self, attribute: str) -> DataFrame:
+        if attribute not in self.NAMES:
+            raise AttributeError(attribute)
+        table = self._read(self.NAMES[attribute])
+        self.__dict__[attribute] = table
+        return table
+
+    def _with(self, **changed: DataFrame) -> "BillingTables":
+        known = {name: table for name, table in self.__dict__.items() if name in self.NAMES}
+        return BillingTables(self.spark, self._read, **(known | changed))
 
     def with_ledgers(self, credit_ledger: DataFrame, prepay_debits: DataFrame) -> "BillingTables":
-        return replace(self, credit_ledger=credit_ledger, prepay_debits=prepay_debits)
+        return self._with(credit_ledger=credit_ledger, prepay_debits=prepay_debits)
 
     def with_usage(self, usage: DataFrame) -> "BillingTables":
-        return replace(self, usage=usage)
+        return self._with(usage=usage)
 
 
 def load_tables(spark: SparkSession, folder: str) -> BillingTables:
     """All billing inputs of `folder`, one Parquet table each."""
-    t = {name: read_table(spark, folder, name) for name in TABLE_SCHEMAS}
-    return BillingTables(
-        usage=t["usage_lines"],
-        registry=t["allocation_registry"],
-        aliases=t["pi_aliases"],
-        institutions=t["institutions"],
-        pi_policy=t["pi_policy"],
-        project_rules=t["project_rules"],
-        credit_ledger=t["credit_ledger"],
-        prepay_contacts=t["prepay_contacts"],
-        prepay_projects=t["prepay_projects"],
-        prepay_credits=t["prepay_credits"],
-        prepay_debits=t["prepay_debits"],
-        rates=t["rates"],
-    )
+    return BillingTables(spark, lambda name: read_table(spark, folder, name))

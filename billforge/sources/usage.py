@@ -8,6 +8,7 @@ rank in the policy's feed list, then the line number within the file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from billforge.policy import DEFAULT_POLICY, BillingPolicy
 # empty string stays distinct from an absent (NULL) field.
 _EMPTY_MARK = "\u0001"
 
+# Feed files whose headers are read at the same time.
+HEADER_READS = 32
+
 
 class MissingColumnsError(ValueError):
     """Usage lacks required columns; the message names every missing one."""
@@ -89,9 +93,11 @@ def read_usage_csv(
 
     if not paths:
         raise ValueError("no usage feed files given")
+    with ThreadPoolExecutor(HEADER_READS) as pool:  # opening files is waiting, mostly
+        headers = list(pool.map(lambda path: tuple(_split_header(files.first_line(spark, path))), paths))
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        by_header.setdefault(tuple(_split_header(files.first_line(spark, path))), []).append(path)
+    for path, header in zip(paths, headers, strict=True):
+        by_header.setdefault(header, []).append(path)
     frames = [_read_feeds(spark, list(ps), list(h)) for h, ps in by_header.items()]
     df = frames[0]
     for other in frames[1:]:

@@ -1,7 +1,5 @@
 """Each job with a SQL statement of its result returns exactly that statement's rows."""
 
-import json
-
 import duckdb
 import pytest
 
@@ -9,7 +7,7 @@ from billforge.operators.checks import BillingCheckError
 from billforge.plans import jobs
 from billforge.reference_sql import statements
 from tests.conftest import data_dir
-from tests.helpers import duck_rows, rows_of
+from tests.helpers import TABLES, duck_rows, rows_of
 
 JOBS = {
     "flatten_registry": jobs.flatten_registry,
@@ -94,7 +92,7 @@ def test_job_matches_sql(spark, name, scale):
     except BillingCheckError as e:
         if name not in SPENDS_BUDGETS:
             raise
-        _assert_names_null_cost_lines(folder, str(e))
+        _assert_lists_null_cost_lines(spark, folder, e)
         return
     want = duck_rows(folder, SQL[name])
     assert got == want, f"{name}: {len(got)} rows vs {len(want)}; first diff " + str(
@@ -107,15 +105,14 @@ def test_job_matches_sql(spark, name, scale):
 SPENDS_BUDGETS = {"apply_su_credit", "apply_new_pi_credit", "apply_subsidy", "apply_prepayments"}
 
 
-def _assert_names_null_cost_lines(folder: str, message: str) -> None:
-    assert message.startswith("fatal checks failed: null_cost ("), message
-    named = [tuple(json.loads(item).values()) for item in message.split("rows): ", 1)[1].split("; ")]
+def _assert_lists_null_cost_lines(spark, folder: str, error: BillingCheckError) -> None:
+    listed = spark.read.json(error.listings["null_cost"]).select("source_file", "line_no").collect()
     con = duckdb.connect()
-    for source_file, line_no in named:
+    for source_file, line_no in listed:
         row = con.execute(
             f"SELECT count(*), count(cost) FROM read_parquet('{folder}/usage_lines.parquet') "
             "WHERE feed_month = '2025-06' AND source_file = ? AND line_no = ?",
-            [source_file, int(line_no)],
+            [source_file, line_no],
         ).fetchone()
         assert row == (1, 0), (source_file, line_no, row)
 
@@ -132,11 +129,12 @@ CLOSES_MONTH = {
 MUST_FAIL = {
     "allocate_budget": "SELECT count(*) FROM usage_lines WHERE feed_month = '2025-06' AND cost IS NULL",
     "derive_project": "SELECT count(*) FROM ({sql}) WHERE allocation IS NULL",
+    "attach_prepay_group": "SELECT count(*) FROM ({sql}) WHERE project IS NULL",
 }
 
 
 def _count(folder: str, sql: str) -> int:
     con = duckdb.connect()
-    for t in ("usage_lines", "allocation_registry"):
+    for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.execute(sql).fetchone()[0]

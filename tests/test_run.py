@@ -23,20 +23,21 @@ def test_run_writes_statements_and_reruns_from_its_record(spark):
 
     check_ws = new_workspace(spark, "test-run-check")
     closed = close_month(tables, MONTH, check_ws, "check", policy)
-    docs = statement_sink.render_statements(reports.report_pi_statements(closed.lines, policy), closed.lines, MONTH)
-    expected = {r.doc_name: r.html for r in docs.collect()}
+    pieces = statement_sink.statement_pieces(reports.report_pi_statements(closed.lines, policy), closed.lines, MONTH)
+    expected = {r.pi: r.html for r in statement_sink.whole_statements(pieces).collect()}
     assert first["render_statements"] == len(expected) > 0
 
     folder = ws.path("statements", MONTH, "run_id=r1")
     written = (
         spark.read.text(folder, wholetext=True)
-        .groupBy("doc_name")
+        .groupBy("document")
         .agg(F.count("*").alias("files"), F.first("value").alias("html"))
+        .join(spark.read.parquet(f"{folder}/_manifest"), "document")
         .collect()
     )
-    assert {r.doc_name for r in written} == set(expected)
+    assert {r.pi for r in written} == set(expected)
     assert all(r.files == 1 for r in written)
-    assert all(r.html.rstrip("\n") == expected[r.doc_name] for r in written)
+    assert all(r.html.rstrip("\n") == expected[r.pi] for r in written)
 
     assert first["report_billable"] == reports.report_billable(closed.lines).count()
     again = {r.artifact: r.rows for r in run_billing_month(tables, MONTH, ws.root, "r1", policy).collect()}

@@ -1,25 +1,11 @@
-"""Nothing is skipped, cut or overwritten in silence."""
+"""Nothing is skipped in silence."""
 
 import os
 
-import pytest
-from tests.conftest import data_dir
-
 from billforge.operators import checks
-from billforge.plans.run import ledgers_before, run_billing_month
-from billforge.plans.store import LedgerStore
-from billforge.sources.tables import load_tables
 from billforge.streaming.feeds import FEED_HEADER, read_ingested, start_usage_stream
 
 
-def test_a_failed_check_lists_every_row_in_order(spark):
-    pairs = spark.createDataFrame([(f"a-{i:02d}", "kprod") for i in reversed(range(25))], "allocation string, cluster string")
-    with pytest.raises(checks.BillingCheckError, match="25 rows") as failure:
-        checks.require_empty("unregistered_allocations", pairs)
-    places = [str(failure.value).index(f"a-{i:02d}") for i in range(25)]
-    assert places == sorted(places)
-
-
 def test_domains_and_months_end_where_they_end(spark):
     row = ("A", ["a.edu\n"], "2025-06\n", True, False)
     schema = (
@@ -49,19 +35,3 @@ def test_stream_reads_old_files_once(spark, tmp_path):
     drop("ktest 2025-06.csv", 20)  # late, and older than the newest by weeks
     drop("kprod 2025-06.csv", 1)  # the same name again
     assert lines() == 3
-
-
-def test_ledgers_are_not_written_over_and_runs_keep_their_month(spark, tmp_path):
-    tables = load_tables(spark, data_dir("sf0.001"))
-    store = LedgerStore(spark, f"{tmp_path}/ledgers")
-    assert store.last_commit() is None
-    for run, month in (("july", "2025-07"), ("june-again", "2025-06")):
-        store.write_version("credit_ledger", tables.credit_ledger.limit(3 if run == "july" else 1), run)
-        store.write_version("prepay_debits", tables.prepay_debits, run)
-        store.commit(run, month)
-    with pytest.raises(ValueError, match="committed"):
-        store.write_version("credit_ledger", tables.credit_ledger, "july")
-    assert store.read_version("credit_ledger", "july").count() == 3
-    assert ledgers_before(store, "2025-08", tables).credit_ledger.count() == 3
-    with pytest.raises(ValueError, match="closed 2025-07"):
-        run_billing_month(tables, "2025-08", str(tmp_path), "july")
