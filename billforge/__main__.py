@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     close = sub.add_parser("close-month", help="close the month and write its lines and new ledger versions")
     for p in (run, close):
         p.add_argument("--tables", required=True)
+        p.add_argument("--files", help="folder with usage, registry, aliases and ledgers as exported files")
         p.add_argument("--month", required=True)
         p.add_argument("--root", required=True)
         p.add_argument("--run-id", help="names the close's outputs; by default the command and the month")
@@ -41,9 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     from billforge.plans.close import close_month, opening_tables
     from billforge.plans.run import run_billing_month, run_warnings
     from billforge.plans.store import Workspace
+    from billforge.sources.exports import load_exports
     from billforge.sources.tables import load_tables
 
-    tables = load_tables(spark, args.tables)
+    files = getattr(args, "files", None)
+    tables = load_exports(spark, files, args.tables, args.month) if files else load_tables(spark, args.tables)
     if args.cmd == "validate-institutions":
         problems = checks.validate_institution_list(tables.institutions)
         rows = problems.collect()
@@ -53,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     rates = dict(given.split("=", 1) for given in args.rate)
     ws = Workspace(spark, args.root)
     if args.cmd == "run-month":
-        for r in run_billing_month(tables, args.month, args.root, args.run_id, rate_overrides=rates).collect():
+        done = run_billing_month(tables, args.month, args.root, args.run_id, rate_overrides=rates, ledger_files=bool(files))
+        for r in done.collect():
             print(f"{r['artifact']}\t{r['rows']}")
         warnings = run_warnings(ws, args.run_id)
     else:

@@ -189,3 +189,18 @@ def ordered_position(
     d = d.join(counts.select(k, c, "_o"), on=[k, c], how="left")
     d = d.withColumn(position_col, (F.col("_o") + F.col("_rn")).cast("long"))
     return d.drop("_rn", "_o", *(["_k"] if made_key else []), *(["_c"] if made_chunk else []))
+
+
+def ordered_sum(df: DataFrame, order: Sequence[str], chunk: str, amount: Column, name: str) -> DataFrame:
+    """Add `name`: the sum of `amount` over all rows that come before in `order`, chunk by chunk.
+
+    `chunk` never decreases along `order`; each chunk is summed by itself and
+    offset by the sums of the chunks before it.
+    """
+    d = df.withColumn("_amount", amount)
+    sums = d.groupBy(chunk).agg(F.sum("_amount").alias("_n")).withColumn("_all", F.lit(0))
+    across = Window.partitionBy("_all").orderBy(chunk).rowsBetween(_UNBOUNDED, -1)
+    sums = sums.select(chunk, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_o"))
+    within = Window.partitionBy(chunk).orderBy(*order).rowsBetween(_UNBOUNDED, -1)
+    d = d.withColumn(name, F.coalesce(F.sum("_amount").over(within), F.lit(0)))
+    return d.join(sums, chunk).withColumn(name, F.col(name) + F.col("_o")).drop("_amount", "_o")

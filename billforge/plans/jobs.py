@@ -9,6 +9,7 @@ outputs in a fresh folder under the session's shared checkpoint folder
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
 
@@ -33,6 +34,7 @@ from billforge.sources import rates as rate_src
 from billforge.sources import registry as reg_src
 from billforge.sources import rules as rule_src
 from billforge.sources import usage as usage_src
+from billforge.sources.exports import load_exports
 from billforge.sources.tables import load_tables
 from billforge.sources.usage import ORDER
 
@@ -482,6 +484,23 @@ def run_billing_month(
     return run(load_tables(spark, folder), month, ws.root, run_id)
 
 
+def bill_from_files(
+    spark: SparkSession, folder: str, tables: str, month: str = DEFAULT_MONTH, rates: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Run a month from the exported input files in `folder` alone; the closed lines.
+
+    Policy, rules, institutions and rates are tables in the folder `tables`.
+    Writes every report and statement, and both new ledgers as CSV files.
+    """
+    from billforge.plans.run import run_billing_month as run, run_lines, run_warnings
+
+    ws = new_workspace(spark, "from-files")
+    run(load_exports(spark, folder, tables, month), month, ws.root, "run-0001", rate_overrides=rates, ledger_files=True)
+    for name, found in run_warnings(ws, "run-0001").items():
+        log.warning("%s: %d rows", name, found.count())
+    return run_lines(ws, "run-0001")
+
+
 def export_reports(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """(artifact, path, rows) of every report and the statements of one closed month."""
     from billforge.plans.run import export_reports as export

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from billforge import schema as S
 from billforge.functions.months import normalize_month, shift_month
 from billforge.operators import reports
 from billforge.plans.close import ClosedMonth, close_month, commit_close, opening_tables
@@ -23,6 +24,8 @@ from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sinks import reports as report_sink
 from billforge.sinks import statements as statement_sink
 from billforge.sinks.reports import REPORT_FILES
+from billforge.sources.exports import write_headed_csv
+from billforge.sources.rules import timed_project_rules
 from billforge.sources.tables import BillingTables
 
 ARTIFACTS_SCHEMA = T.StructType([T.StructField("artifact", T.StringType()), T.StructField("rows", T.LongType())])
@@ -69,10 +72,13 @@ def run_billing_month(
     run_id: str,
     policy: BillingPolicy = DEFAULT_POLICY,
     rate_overrides: Mapping[str, object] | None = None,
+    ledger_files: bool = False,
 ) -> DataFrame:
     """Close the month, write all reports and statements, then publish the ledgers.
 
-    The month's warnings are written beside the record (see `run_warnings`).
+    The month's warnings and the project rules with a time range that are in
+    force are written beside the record (see `run_warnings`), and with
+    `ledger_files` both new ledgers as CSV too.
     Returns one row per output written with its row count. A run id that
     already committed returns what it recorded without running again.
     """
@@ -86,8 +92,12 @@ def run_billing_month(
     opened, start = opening_tables(tables, ws, month)
     closed = close_month(opened, month, ws, run_id, policy, rate_overrides)
     written = export_reports(closed, root, run_id, policy)
-    for name, found in closed.warnings.items():
+    timed = timed_project_rules(opened.project_rules, closed.month)
+    for name, found in {**closed.warnings, "timed_project_rules": timed}.items():
         ws.materialize(found, "runs", closed.attempt, "warnings", name)
+    if ledger_files:
+        for name, ledger in (("credit_ledger", closed.credit_ledger), ("prepay_debits", closed.prepay_debits)):
+            write_headed_csv(ledger, ws.path("runs", closed.attempt, f"{name}.csv"))
     rows = [(a, n) for a, _, n in written]
     rows.append(("upsert_credit_ledger", closed.credit_ledger.count()))
     rows.append(("upsert_prepay_debits", closed.prepay_debits.count()))
@@ -97,12 +107,18 @@ def run_billing_month(
 
 
 def run_warnings(ws: Workspace, run_id: str) -> dict[str, DataFrame]:
-    """The warnings that a committed run wrote, by name."""
-    names = ("billing_warnings", "audit_credit_restatement", "audit_unmatched_institution")
+    """The warnings that a committed run wrote, and the timed rules it applied, by name."""
+    names = ("billing_warnings", "audit_credit_restatement", "audit_unmatched_institution", "timed_project_rules")
     attempt = ws.ledgers().committed(run_id).attempt
     return {n: ws.spark.read.parquet(ws.path("runs", attempt, "warnings", n)) for n in names}
 
 
+def run_lines(ws: Workspace, run_id: str) -> DataFrame:
+    """The billing lines that a committed run closed."""
+    commit = ws.ledgers().committed(run_id)
+    return ws.spark.read.parquet(ws.path("lines", f"month={commit.month}", commit.attempt)).select(*S.FACT_NAMES)
+
+
 def close_each_month(
     tables: BillingTables,
     months: Sequence[str],
