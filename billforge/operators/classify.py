@@ -15,25 +15,38 @@ def _not_in(c, values) -> "F.Column":
     return ~F.coalesce(c.isin(*values), F.lit(False))
 
 
-def match_project_rules(usage: DataFrame, active_rules: DataFrame, policy: BillingPolicy = DEFAULT_POLICY) -> DataFrame:
+def match_project_rules(
+    usage: DataFrame, active_rules: DataFrame, policy: BillingPolicy = DEFAULT_POLICY, keep_hit: bool = False
+) -> DataFrame:
     """Add `passes`: the line survives the month's nonbillable project rules.
 
     passes = (no all-cluster rule names the allocation AND no rule names its
     (allocation, cluster) AND the cluster is not a nonbillable cluster) OR a
     rule for its (allocation, cluster) is an override. Names compare in lower
     case; clusters exactly, with NULL equal to NULL. Repeated rules count once.
+    Rules with a `feed_month` hold for lines of that month. With `keep_hit`,
+    `rule_hit` tells whether any rule names the line.
     """
-    rules = active_rules.select(F.lower("name").alias("_rn"), F.col("cluster").alias("_rc"), "override")
-    all_cluster = rules.filter(F.col("_rc").isNull()).select("_rn").distinct().withColumn("_all", F.lit(True))
-    pair = rules.groupBy("_rn", "_rc").agg(F.bool_or("override").alias("_ovr")).withColumn("_pair", F.lit(True))
-    name = F.lower(F.col("allocation"))
-    d = usage.join(all_cluster, name == F.col("_rn"), "left").drop("_rn")
-    d = d.join(pair, (name == F.col("_rn")) & F.col("cluster").eqNullSafe(F.col("_rc")), "left")
+    month = [c for c in ("feed_month",) if c in active_rules.columns]
+    rules = active_rules.select(
+        F.lower("name").alias("_rn"), F.col("cluster").alias("_rc"), "override", *[F.col(c).alias("_rm") for c in month]
+    )
+    key = ["_rn", *["_rm" for _ in month]]
+    all_cluster = rules.filter(F.col("_rc").isNull()).select(*key).distinct().withColumn("_all", F.lit(True))
+    pair = rules.groupBy(*key, "_rc").agg(F.bool_or("override").alias("_ovr")).withColumn("_pair", F.lit(True))
+    same = F.lower(F.col("allocation")) == F.col("_rn")
+    for c in month:
+        same = same & (F.col(c) == F.col("_rm"))
+    d = usage.join(all_cluster, same, "left").drop(*key)
+    d = d.join(pair, same & F.col("cluster").eqNullSafe(F.col("_rc")), "left")
     excluded_all = F.coalesce(F.col("_all"), F.lit(False))
     excluded_pair = F.coalesce(F.col("_pair"), F.lit(False))
     override = F.coalesce(F.col("_ovr"), F.lit(False))
     passes = (~excluded_all & ~excluded_pair & _not_in(F.col("cluster"), policy.nonbillable_clusters)) | override
-    return d.withColumn("passes", passes).drop("_rn", "_rc", "_all", "_pair", "_ovr")
+    d = d.withColumn("passes", passes)
+    if keep_hit:
+        d = d.withColumn("rule_hit", excluded_all | excluded_pair)
+    return d.drop(*key, "_rc", "_all", "_pair", "_ovr")
 
 
 def flag_billable(
@@ -43,13 +56,16 @@ def flag_billable(
     institutions: DataFrame,
     policy: BillingPolicy = DEFAULT_POLICY,
     keep_passes: bool = False,
+    keep_reasons: bool = False,
 ) -> DataFrame:
     """Set is_billable: PI not nonbillable, project rules pass, not a free course.
 
     A course line is not billable at an institution whose courses are free. A
-    NULL PI is never on the nonbillable list. Never NULL.
+    NULL PI is never on the nonbillable list. Never NULL. With `keep_reasons`,
+    `reasons` lists what keeps the line from being paid, a missing PI included,
+    in a fixed order.
     """
-    d = match_project_rules(usage, active_rules, policy)
+    d = match_project_rules(usage, active_rules, policy, keep_hit=keep_reasons)
     nb = pi_policy_split.filter(F.col("nonbillable")).select(F.col("username").alias("_nb_pi")).distinct()
     free = (
         institutions.filter(F.coalesce(F.col("courses_nonbillable"), F.lit(False)))
@@ -61,6 +77,15 @@ def flag_billable(
     pi_ok = F.col("_nb_pi").isNull()
     free_course = F.coalesce(F.col("is_course"), F.lit(False)) & F.col("_free_inst").isNotNull()
     d = d.withColumn("is_billable", pi_ok & F.col("passes") & ~free_course)
+    if keep_reasons:
+        reasons = {
+            "pi": ~pi_ok,
+            "rule": ~F.col("passes") & F.col("rule_hit"),
+            "cluster": ~F.col("passes") & ~_not_in(F.col("cluster"), policy.nonbillable_clusters),
+            "course": free_course,
+            "no_pi": F.col("pi").isNull(),
+        }
+        d = d.withColumn("reasons", F.concat_ws(",", *[F.when(holds, F.lit(name)) for name, holds in reasons.items()])).drop("rule_hit")
     d = d.drop("_nb_pi", "_free_inst")
     return d if keep_passes else d.drop("passes")
 

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from billforge import schema as S
 from billforge.functions.months import shift_month
-from billforge.operators import checks, classify, discounts, enrich, ledgers, prepay, reports
+from billforge.operators import checks, classify, discounts, enrich, ledgers, people, prepay, reports
 from billforge.operators.allocate import allocate_budget, line_chunk
 from billforge.plans.close import ClosedMonth, close_month, closed_lines, commit_close, opening_tables
 from billforge.plans.pipeline import MonthPipeline, spent_by
 from billforge.plans.run import month_reports
 from billforge.plans.store import new_attempt, new_workspace
+from billforge.plans.usage_review import LineClassifier, unbilled_usage
 from billforge.policy import DEFAULT_POLICY
 from billforge.sinks import reports as report_sink
 from billforge.sinks import statements as statement_sink
@@ -565,6 +566,19 @@ def reconcile_ledgers(
     return ledgers.reconcile_ledgers(used, closed[-1].credit_ledger, closed[-1].prepay_debits)
 
 
+def explain_unbilled_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage of all months that nobody pays for: lines and cost by month, project and reasons."""
+    tables = load_tables(spark, folder)
+    return unbilled_usage(LineClassifier(tables)(tables.usage))
+
+
+def audit_repeat_credits(
+    spark: SparkSession, folder: str, first: str = DEFAULT_MONTH, last: str = "2025-11"
+) -> DataFrame:
+    """Close `first`..`last`; the credit ledger's entries of people who spent the new-PI credit under several names."""
+    return people.repeat_credits(close_month_sequence(spark, folder, first, last), load_tables(spark, folder).aliases)
+
+
 def settle_prepaid_groups(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Close the month with the strict rules for prepaid groups; what each group's projects drew.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billforge.functions.months import month_date, month_literal
@@ -44,30 +46,39 @@ def active_project_rules(project_rules: DataFrame, month: str) -> DataFrame:
     with neither applies to all clusters, not timed. override is is_billable,
     NULL read as false. Rows are distinct.
     """
-    m = month_literal(month)
+    return _in_force(project_rules, month_literal(month), [])
+
+
+def project_rules_by_month(project_rules: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The rules in force in each of the months (see `active_project_rules`), with `feed_month`."""
+    month = F.explode(F.array(*[F.lit(m) for m in months]).cast("array<string>"))
+    return _in_force(project_rules.withColumn("feed_month", month), month_date(F.col("feed_month")), ["feed_month"])
+
+
+def _in_force(project_rules: DataFrame, m: Column, keep: list[str]) -> DataFrame:
     override = F.coalesce(F.col("is_billable"), F.lit(False))
     has_start = _present(F.col("start_month"))
     has_clusters = F.col("clusters").isNotNull() & (F.size("clusters") > 0)
 
     timed = project_rules.filter(has_start & _in_range(F.col("start_month"), F.col("end_month"), m))
     timed_clusters = timed.filter(has_clusters).select(
-        "name", F.explode("clusters").alias("c"), override.alias("override")
-    ).select("name", F.col("c.name").alias("cluster"), F.lit(True).alias("timed"), "override")
+        *keep, "name", F.explode("clusters").alias("c"), override.alias("override")
+    ).select(*keep, "name", F.col("c.name").alias("cluster"), F.lit(True).alias("timed"), "override")
     timed_all = timed.filter(~has_clusters).select(
-        "name", F.lit(None).cast("string").alias("cluster"), F.lit(True).alias("timed"), override.alias("override")
+        *keep, "name", F.lit(None).cast("string").alias("cluster"), F.lit(True).alias("timed"), override.alias("override")
     )
 
     per_cluster = project_rules.filter(~has_start & has_clusters).select(
-        "name", F.explode("clusters").alias("c"), override.alias("override")
+        *keep, "name", F.explode("clusters").alias("c"), override.alias("override")
     )
     cluster_timed = per_cluster.filter(
         _present(F.col("c.start_month")) & _in_range(F.col("c.start_month"), F.col("c.end_month"), m)
-    ).select("name", F.col("c.name").alias("cluster"), F.lit(True).alias("timed"), "override")
+    ).select(*keep, "name", F.col("c.name").alias("cluster"), F.lit(True).alias("timed"), "override")
     cluster_always = per_cluster.filter(~_present(F.col("c.start_month"))).select(
-        "name", F.col("c.name").alias("cluster"), F.lit(False).alias("timed"), "override"
+        *keep, "name", F.col("c.name").alias("cluster"), F.lit(False).alias("timed"), "override"
     )
     untimed_all = project_rules.filter(~has_start & ~has_clusters).select(
-        "name", F.lit(None).cast("string").alias("cluster"), F.lit(False).alias("timed"), override.alias("override")
+        *keep, "name", F.lit(None).cast("string").alias("cluster"), F.lit(False).alias("timed"), override.alias("override")
     )
     return (
         timed_clusters.unionByName(timed_all)
