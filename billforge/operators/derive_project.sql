@@ -1,42 +1,3 @@
 -- Project name of each 2025-06 line from its enriched allocation.
-WITH RECURSIVE feeds(feed_rank, feed) AS (
-  VALUES (0, 'ktest'), (1, 'kprod'), (2, 'kedu'), (3, 'kbcn'), (4, 'VM Compute'), (5, 'VM Storage')
-),
-lines AS (
-  SELECT u.*, coalesce(f.feed_rank, 6) AS r
-  FROM usage_lines u LEFT JOIN feeds f ON regexp_extract(u.source_file, '([^/]*) [^ /]*\.csv$', 1) = f.feed
-  WHERE u.feed_month = '2025-06'
-),
-norm AS (
-  SELECT * REPLACE (CASE cluster WHEN 'LEGACY-VM' THEN 'vmcloud' WHEN 'LEGACY-K8S' THEN 'kprod'
-    WHEN 'LEGACY-K8S-EDU' THEN 'kedu' ELSE cluster END AS cluster) FROM lines
-),
-reg AS (
-  SELECT allocation_id, cluster, allocation_name, pi, institution_code, is_course FROM (
-    SELECT
-      element_at(attributes, 'Allocated Project ID')[1] AS allocation_id,
-      CASE resource.name WHEN 'LEGACY-VM' THEN 'vmcloud' WHEN 'LEGACY-K8S' THEN 'kprod'
-        WHEN 'LEGACY-K8S-EDU' THEN 'kedu' ELSE resource.name END AS cluster,
-      element_at(attributes, 'Allocated Project Name')[1] AS allocation_name,
-      project.pi AS pi,
-      CASE WHEN len(element_at(attributes, 'Institution-Specific Code')) > 0
-        THEN element_at(attributes, 'Institution-Specific Code')[1] ELSE 'N/A' END AS institution_code,
-      coalesce(lower(element_at(attributes, 'Is Course?')[1]) = 'yes', false) AS is_course,
-      export_pos
-    FROM allocation_registry
-    WHERE len(element_at(attributes, 'Allocated Project ID')) > 0
-      AND len(element_at(attributes, 'Allocated Project Name')) > 0
-      AND project.pi IS NOT NULL AND resource.name IS NOT NULL
-  ) QUALIFY row_number() OVER (PARTITION BY allocation_id, cluster ORDER BY export_pos DESC) = 1
-),
-enr AS (
-  SELECT n.* REPLACE (
-      CASE WHEN g.hit THEN g.allocation_name ELSE n.allocation END AS allocation,
-      CASE WHEN g.hit THEN g.pi ELSE n.pi END AS pi,
-      CASE WHEN g.hit THEN g.institution_code ELSE n.institution_code END AS institution_code),
-    CASE WHEN g.hit THEN g.is_course ELSE false END AS is_course,
-    coalesce(g.hit, false) AS matched
-  FROM norm n LEFT JOIN (SELECT *, true AS hit FROM reg) g
-    ON n.allocation_id = g.allocation_id AND n.cluster = g.cluster
-)
+-- after: discounted_lines
 SELECT source_file, line_no, allocation, regexp_replace(allocation, '-[^-]*$', '') AS project FROM enr
