@@ -10,16 +10,39 @@ from billforge.operators import checks, classify, discounts, enrich, ledgers, pr
 from billforge.sources import aliases, rules
 
 
-def test_month_difference(spark):
-    df = spark.createDataFrame([("2024-12", "2023-03"), ("2024-11", "2024-12"), ("2024-6", "2024-06")], "a string, b string")
-    got = [r[0] for r in df.select(months_between_whole(month_date(F.col("a")), month_date(F.col("b")))).collect()]
-    assert got == [21, -1, 0]
-    assert spark.range(1).select(month_date(F.lit("2024-16"))).first()[0] is None
+def test_months_count_whole_calendar_months(spark):
+    months = [f"{y}-{m:02d}" for y in (2019, 2020, 2021) for m in range(1, 13)]
+    pairs = [(a, b, i - j) for i, a in enumerate(months) for j, b in enumerate(months)] + [("2020-3", "2020-03", 0), ("2020-13", "2020-03", None)]
+    df = spark.createDataFrame(pairs, "a string, b string, want int")
+    wrong = df.filter(~months_between_whole(month_date(F.col("a")), month_date(F.col("b"))).eqNullSafe(F.col("want")))
+    assert wrong.isEmpty()
 
 
-def test_derive_project(spark):
-    df = spark.createDataFrame([("P1-A1",), ("P1-A1-test",), ("P2",), ("P2-",)], "allocation string")
-    assert [r.project for r in enrich.derive_project(df).collect()] == ["P1", "P1-A1", "P2", "P2"]
+def test_a_project_is_named_by_all_but_the_last_part(spark):
+    cases = {"ocean-waves-f3a9": "ocean-waves", "solo": "solo", "--": "-", "": "", "tail-": "tail", "é-1": "é", None: None}
+    df = spark.createDataFrame([(c,) for c in cases], "allocation string")
+    assert {r.allocation: r.project for r in enrich.derive_project(df).collect()} == cases
+
+
+def test_billing_defaults_leave_given_values_alone(spark):
+    df = spark.createDataFrame([(D("7.50"), "0005", None), (None, None, D("2"))], "cost decimal(21,2), credit_code string, subsidy decimal(21,2)")
+    first, second = enrich.init_billing_columns(df).orderBy(F.col("cost").desc()).collect()
+    assert (first.balance, first.pi_balance, first.credit_code, first.subsidy, first.is_course) == (D("7.50"), D("7.50"), "0005", None, False)
+    assert (second.balance, second.subsidy, second.is_billable, second.group_used) == (None, D("2.00"), None, None)
+    assert {f.name: f.dataType for f in enrich.init_billing_columns(df).schema}["vendor_rate"] == S.MONEY
+
+
+def test_reports_show_chosen_columns_under_their_headers(spark):
+    df = spark.createDataFrame([("p", D("1.00"), "x")], "pi string, cost decimal(21,2), other string")
+    report = reports.project_report(df, ["cost", "pi"], {"cost": "Amount"})
+    assert report.columns == ["Amount", "Manager (PI)"] and tuple(report.first()) == (D("1.00"), "p")
+
+
+def test_only_a_changed_second_month_is_a_restatement(spark):
+    rows = [("changed", 1, D("5.00")), ("same", 1, D("6.00")), ("was none", 1, D("0.00")), ("first month", 0, D("5.00")), ("new", 1, None)]
+    budgets = spark.createDataFrame(rows, "pi string, age int, ledger_used_2 decimal(21,2)")
+    ledger = budgets.select("pi", F.lit(6).cast("decimal(21,2)").alias("used_2"))
+    assert [tuple(r) for r in checks.audit_credit_restatement(budgets, ledger).collect()] == [("changed", D("5.00"), D("6.00"))]
 
 
 def test_longest_domain_suffix(spark):
