@@ -20,7 +20,7 @@ FANOUT = 2
 
 def _steps(proof: Column | str) -> Column:
     """A proof, or one without steps where there is none."""
-    return F.coalesce(proof, F.array().cast("array<struct<left: string, right: string>>"))
+    return F.coalesce(proof, F.array().cast("array<struct<left: binary, right: binary>>"))
 
 
 def digest(*parts: Column) -> Column:
@@ -28,6 +28,10 @@ def digest(*parts: Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _hex(node: Column) -> Column:
+    return F.lower(F.hex(node))
+
+
 def leaf(*columns: str) -> Column:
     """Digest of a row: each value with its length before it, so that no two rows look alike; null is `-`."""
     values = [F.col(c).cast("string") for c in columns]
@@ -36,7 +40,7 @@ def leaf(*columns: str) -> Column:
 
 def fold(start: Column, proof: Column) -> Column:
     """The root that a leaf and its proof lead to."""
-    return F.aggregate(proof, start, lambda node, step: digest(step["left"], node, step["right"]))
+    return F.aggregate(proof, start, lambda node, step: digest(_hex(step["left"]), node, _hex(step["right"])))
 
 
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
@@ -48,7 +52,7 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
         other = F.col("place").bitwiseXOR(F.lit(1)) if fanout == 2 else F.col("place") - slot + (slot + step) % fanout
         near = nodes.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("node").alias(f"_node{step}"))
         found = found.join(near, F.col("tree").eqNullSafe(F.col("_tree")) & (other == F.col("_place")), "left").drop("_tree", "_place")
-    empty = F.lit("")
+    empty = F.lit(b"")
     # Sibling `step` stands after the node unless its slot went round to the front of the run.
     left = [F.when(slot + s >= fanout, F.col(f"_node{s}")) for s in range(1, fanout)]
     right = [F.when(slot + s < fanout, F.col(f"_node{s}")) for s in range(1, fanout)]
@@ -74,7 +78,7 @@ def merkle_trees(nodes: DataFrame, fanout: int = FANOUT) -> tuple[DataFrame, Dat
         levels.append(level)
         nodes = level.where(F.col("place") % fanout == 0).select(
             "tree", F.floor(F.col("place") / fanout).alias("place"), F.ceil(F.col("size") / fanout).alias("size"),
-            digest(F.col("left"), F.col("node"), F.col("right")).alias("node"),
+            F.unhex(digest(*[_hex(F.col(c)) for c in ("left", "node", "right")])).alias("node"),
         )
         roots = roots.union(nodes.where("size = 1").select("tree", F.col("node").alias("root")))
         largest = -(-largest // fanout)
@@ -112,7 +116,7 @@ def dataset_manifest(docs: DataFrame, fanout: int = FANOUT) -> DataFrame:
     leaves = running_totals(_leaves(docs), ["lang"], [F.col("doc_id"), F.col("leaf")], {"place": F.lit(1)})
     leaves = stored(leaves, "leaves")
     sizes = stored(leaves.groupBy(F.col("lang").alias("tree")).agg(F.count("*").alias("size")), "sizes")
-    nodes = leaves.select(F.col("lang").alias("_lang"), "place", F.col("leaf").alias("node"))
+    nodes = leaves.select(F.col("lang").alias("_lang"), "place", F.unhex("leaf").alias("node"))
     roots, proofs = merkle_trees(
         nodes.join(sizes, F.col("_lang").eqNullSafe(F.col("tree"))).select("tree", "place", "size", "node"), fanout
     )
@@ -123,7 +127,7 @@ def dataset_manifest(docs: DataFrame, fanout: int = FANOUT) -> DataFrame:
     root = whole.first()
     above = stored(
         tops.join(upper.select("place", F.col("proof").alias("_upper")), "place", "left").select(
-            F.col("lang").alias("_lang"), F.col("node").alias("subroot"), _steps("_upper").alias("_upper")
+            F.col("lang").alias("_lang"), _hex(F.col("node")).alias("subroot"), _steps("_upper").alias("_upper")
         ),
         "subroots",
     )
@@ -132,7 +136,7 @@ def dataset_manifest(docs: DataFrame, fanout: int = FANOUT) -> DataFrame:
         leaves.join(own, F.col("lang").eqNullSafe(F.col("_tree")) & (F.col("place") == F.col("_place")), "left")
         .join(above, F.col("lang").eqNullSafe(F.col("_lang")))
         .select(
-            "doc_id", "copy", "leaf", "subroot", F.lit(root.root if root else None).cast("string").alias("root"),
+            "doc_id", "copy", "leaf", "subroot", F.lit(root.root.hex() if root else None).cast("string").alias("root"),
             F.concat(_steps("_own"), "_upper").alias("proof"),
         )
     )

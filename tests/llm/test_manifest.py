@@ -44,7 +44,7 @@ def by_hand(rows, fanout):
 
 
 def listed(manifest):
-    return sorted((repr(r.doc_id), r.leaf, r.subroot, r.root, "".join(s.left + s.right for s in r.proof)) for r in manifest.collect())
+    return sorted((repr(r.doc_id), r.leaf, r.subroot, r.root, "".join((s.left + s.right).hex() for s in r.proof)) for r in manifest.collect())
 
 
 @pytest.mark.parametrize("fanout", [2, 3])
