@@ -100,7 +100,8 @@ class SentencePieceModel:
         ids = {piece: i for i, (piece, _, _) in enumerate(self.pieces)}
         unknown = next(i for i, (_, _, kind) in enumerate(self.pieces) if kind == UNKNOWN)
         if self.kind == UNIGRAM:
-            scores = [(piece, score) for piece, score, _ in self.pieces]
+            # Control pieces are never found in texts, so they get names that no text has.
+            scores = [(f"\0{i}" if kind == CONTROL else piece, score) for i, (piece, score, kind) in enumerate(self.pieces)]
             return Tokenizer(models.Unigram(scores, unknown, self.byte_fallback))
         merges = []
         for piece, score, kind in self.pieces:
@@ -116,23 +117,48 @@ class SentencePieceModel:
         )
 
 
-class SentencePieceText:
+    def bytes_of_pieces(self) -> list[bytes]:
+        """What each id stands for in a text."""
+        return [
+            bytes([int(piece[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL
+            else " ⁇ ".encode() if kind == UNKNOWN else piece.replace(MARK, " ").encode()
+            for piece, _, kind in self.pieces
+        ]
+
+
+class Decoder:
+    """Turns ids into text, with one table of bytes."""
+
+    def __init__(self, model: SentencePieceModel):
+        self.bytes_of, self.dummy_prefix = model.bytes_of_pieces(), model.dummy_prefix
+
+    def decode(self, ids: bytes) -> str:
+        """The text of ids; without the space that encoding put before it."""
+        text = b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I"))).decode(errors="replace")
+        return text[1:] if self.dummy_prefix and text[:1] == " " else text
+
+
+class SentencePieceText(Decoder):
     """Encodes and decodes texts with a model file.
 
     Where no piece goes on after a space mark that follows other characters,
     a text's ids are those of its words in a row. Then each distinct word is
     encoded once and remembered, new ones together on several threads. With
     `verify`, every new word is also encoded by the `sentencepiece` library,
-    and a difference is an error.
+    and a difference is an error. Words are forgotten once they take about
+    `remembered` bytes.
     """
 
-    def __init__(self, path: str, verify: bool = False, remembered: int = 600_000):
+    def __init__(self, path: str, verify: bool = False, remembered: int = 1 << 25):
         self.model = SentencePieceModel.read(path)
+        super().__init__(self.model)
         self.normalizer, self.tokenizer = self.model.normalizer(), self.model.tokenizer()
         normal = [piece for piece, _, kind in self.model.pieces if kind == NORMAL]
         self.by_word = not any(MARK in piece.lstrip(MARK) for piece in normal)
         #: A line break is a piece of its own in such models, so it can stand between words that are encoded in one go.
-        self.breaks = self.by_word and not any("\n" in piece and len(piece) > 1 for piece in normal)
+        #: Without an id of its own, it looks like any unknown character.
+        own = self.model.byte_fallback or "\n" in normal
+        self.breaks = self.by_word and own and not any("\n" in piece and len(piece) > 1 for piece in normal)
         if self.breaks:
             self.tokenizer.pre_tokenizer = pre_tokenizers.Split("\n", "isolated")
             self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
@@ -140,7 +166,7 @@ class SentencePieceText:
         self.parts = re.compile(f"{MARK}+[^{MARK}{alone}]*|[^{MARK}{alone}]+" + "|\n" * self.breaks)
         self.newline = self._whole(["\n"])[0]
         self.known: dict[str, bytes] = {}
-        self.remembered = remembered
+        self.used, self.remembered = 0, remembered
         self.reference = None
         if verify:
             import sentencepiece
@@ -151,11 +177,6 @@ class SentencePieceText:
             self.reference = sentencepiece.SentencePieceProcessor(model_proto=content + b"\x1a\x04\x18\0\x20\0" * self.by_word)
             if self.by_word:
                 self._check(["\n"], [self.newline])
-        self.bytes_of = [
-            bytes([int(piece[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL
-            else " ⁇ ".encode() if kind == UNKNOWN else piece.replace(MARK, " ").encode()
-            for piece, _, kind in self.model.pieces
-        ]
 
     def normalized(self, text: str) -> str:
         text = self.normalizer.normalize_str(text)
@@ -189,20 +210,18 @@ class SentencePieceText:
                 self._check(texts, ids)
             return ids
         split = [self.parts.findall(text) for text in whole]
-        if len(self.known) > self.remembered:
+        if self.used > self.remembered:
             self.known.clear()
+            self.used = 0
         new = list({part for parts in split for part in parts} - self.known.keys() - {"\n"})
-        self.known.update(zip(new, self._words(new), strict=True))
+        found = self._words(new)
+        self.known.update(zip(new, found, strict=True))
+        self.used += sum(map(len, new)) + sum(map(len, found)) + 200 * len(new)  # with what Python adds to each
         self.known["\n"] = self.newline
         if self.reference is not None:
             self._check(new, [self.known[x] for x in new])
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids; without the space that encoding put before it."""
-        text = b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I"))).decode(errors="replace")
-        return text[1:] if self.model.dummy_prefix and text[:1] == " " else text
-
 
 _loaded: dict[tuple[str, bool], SentencePieceText] = {}
 
@@ -213,10 +232,11 @@ def _text(path: str, verify: bool) -> SentencePieceText:
     return _loaded[path, verify]
 
 
-def encode_texts(docs: DataFrame, model: str, verify: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, verify: bool = False, decoded: bool = False) -> DataFrame:
     """`doc_id` and `ids` (little-endian unsigned 32-bit numbers) of every text.
 
-    A null text has no ids, like an empty one. Other columns are not read.
+    With `decoded`, `text` is what the ids decode to, in the same pass. A null
+    text has no ids, like an empty one. Other columns are not read.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,17 +244,20 @@ def encode_texts(docs: DataFrame, model: str, verify: bool = False) -> DataFrame
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 ids = encoder.encode([x or "" for x in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["text"] = pa.array(map(encoder.decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(encode, "doc_id long, ids binary")
+    return docs.mapInArrow(encode, "doc_id long, ids binary" + ", text string" * decoded)
 
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
     """`doc_id`, `ids` and `text` of the ids that `encode_texts` gave."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _text(model, False)
+        decoder = Decoder(SentencePieceModel.read(model))
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 texts = [decoder.decode(x or b"") for x in part.column(1).to_pylist()]
@@ -251,8 +274,7 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     the sentencepiece library.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), model, verify=True)
-    return decode_texts(encoded, model).select(
+    return encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), model, verify=True, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_ids"), F.crc32("ids").alias("ids_crc32"), "ids",
         F.sha2("text", 256).alias("text_sha256"),
     )
