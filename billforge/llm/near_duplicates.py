@@ -131,11 +131,14 @@ def _sharing_rare_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
     differ in their rare shingles, so they do not meet here.
     """
     share = SIMILARITY / (1 + SIMILARITY)
-    listed = docs.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
-    listed = stored(listed, "rare")
-    count = listed.groupBy("s").agg(F.count("*").alias("f"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("f", "s"))
-    first = listed.join(count, "s").withColumn("at", place).where("f > 1")
+    few = stored(sets.join(docs.select("doc_id"), "doc_id", "left_semi"), "rare")
+    listed = few.select("doc_id", F.explode("shingles").alias("s"))
+    common = listed.join(listed.groupBy("s").agg(F.count("*").alias("f")).where("f > 1"), "s")
+    # Shingles of one document alone would come first, so they count in the place of the others without being sorted.
+    mine = Window.partitionBy("doc_id")
+    sorted_ = common.select("doc_id", "s", F.row_number().over(mine.orderBy("f", "s")).alias("at"), F.count("*").over(mine).alias("left"))
+    sizes = few.select("doc_id", F.size("shingles").alias("n")).join(docs, "doc_id")
+    first = sorted_.join(sizes, "doc_id").withColumn("at", F.col("at") + F.col("n") - F.col("left")).drop("left")
     first = stored(first.where(F.col("at") <= F.col("n") - F.ceil(SIMILARITY * F.col("n") - 1e-9) + 1), "first")
     # the smaller set of a pair needs fewer of them
     small = first.where(F.col("at") <= F.col("n") - F.ceil(2 * share * F.col("n") - 1e-9) + 1)
@@ -169,12 +172,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     some = sketches.where("size > 0")
     first = some.groupBy("size", "sum_1", "sum_2").agg(F.min("doc_id").alias("first"))
     same = stored(
-        some.join(first, ["size", "sum_1", "sum_2"]).select(
-            "doc_id", "first", F.when(F.col("doc_id") == F.col("first"), F.col("bands")).alias("bands")
-        ),
-        "copies",
+        some.select("doc_id", "size", "sum_1", "sum_2").join(first, ["size", "sum_1", "sum_2"]).select("doc_id", "first"), "copies"
     )
-    member = same.where("bands IS NOT NULL").select(F.explode("bands").alias("bucket"), "doc_id").distinct()
+    leading = same.where("doc_id = first").select("doc_id").distinct()
+    member = some.join(leading, "doc_id", "left_semi").select(F.explode("bands").alias("bucket"), "doc_id").distinct()
     shared = member.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     member = member.join(shared, "bucket")
     popular = member.groupBy("doc_id").agg(F.sum("n").alias("met"))

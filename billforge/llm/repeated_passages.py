@@ -4,7 +4,7 @@ A suffix array of the whole corpus would not fit any machine. Two equal
 strings of 100 bytes agree on which 32 bytes inside them have the lowest hash,
 so all comparisons can be made among places with the same such anchor:
 
-1. Each task finds the repeats inside its own batch of texts and drops them,
+1. Each task finds the repeats inside windows of its own texts and drops them,
    which leaves few copies of a passage however common it is.
 2. Places with the same anchor and the same bytes around it are copies; all
    but the first are repeats.
@@ -18,6 +18,7 @@ so all comparisons can be made among places with the same such anchor:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ ANCHOR = 32
 #: Bytes of anchors' surroundings that one suffix array takes.
 ARRAY_BYTES = 1 << 20
 
+#: Bytes that a task looks through at a time, which takes about a hundred times that in memory.
+WINDOW = 1 << 18
+
 _PLACE = "doc_id long, first int, count int"
 
 
@@ -56,14 +60,31 @@ def _by_id(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch if (ids[1:] >= ids[:-1]).all() else batch.take(pc.sort_indices(batch.column(0)))
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, first bytes, bytes and offsets of texts or parts of long ones, about WINDOW bytes at a time.
+
+    Parts of a text overlap, so that every string of LENGTH bytes starts in exactly one.
+    """
+    for ids, data, offsets in textbatch.texts(map(_by_id, batches)):
+        places = [(k, a) for k in range(len(ids)) for a in range(int(offsets[k]), max(int(offsets[k]) + 1, int(offsets[k + 1]) - LENGTH + 1), WINDOW)]
+        sizes = np.array([min(a + WINDOW + LENGTH - 1, int(offsets[k + 1])) - a for k, a in places])
+        group = np.cumsum(sizes) // WINDOW
+        edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+        for first, last in pairwise(edges):
+            whose, start = np.array(places[first:last], np.int64).T
+            size = sizes[first:last]
+            parts = [data[a : a + n] for a, n in zip(start, size, strict=True)]
+            yield ids[whose].astype(np.int64), start - offsets[whose], np.concatenate(parts), np.concatenate(([0], np.cumsum(size)))
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings to compare, by anchor, and strings that repeat one of the same batch."""
+    """Strings to compare, by anchor, and strings that repeat one of the same window."""
     names = ["anchor", "around", "doc_id", "first", "count", "repeat"]
-    for ids, data, offsets in textbatch.texts(map(_by_id, batches)):
+    for ids, begin, data, offsets in _windows(batches):
         n = len(data) - LENGTH + 1
         if n < 1:
             continue
-        ids = ids.astype(np.int64)
+        origin = offsets[:-1] - begin  # where the text of each part would start
         length = np.diff(offsets)
         owner = np.repeat(np.arange(len(ids)), length)[:n]
         start = np.flatnonzero(np.arange(n) + LENGTH <= offsets[owner + 1])
@@ -76,7 +97,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.concatenate(([True], ranked[1:] != ranked[:-1]))
         first = start[order[np.flatnonzero(head)[np.cumsum(head) - 1]]]
         here = start[order]
-        later = (ids[owner[first]] != ids[owner[here]]) | (first - offsets[owner[first]] != here - offsets[owner[here]])
+        later = (ids[owner[first]] != ids[owner[here]]) | (first - origin[owner[first]] != here - origin[owner[here]])
         repeat = np.zeros(n, bool)
         repeat[here[~head & later]] = True
         del whole, order, ranked, head, first, here, later
@@ -96,7 +117,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(gram[place].view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids[owner[a]]),
-                    pa.array((a - offsets[owner[a]]).astype(np.int32)), pa.array((b - a + 1).astype(np.int32)),
+                    pa.array((a - origin[owner[a]]).astype(np.int32)), pa.array((b - a + 1).astype(np.int32)),
                     pa.array(np.zeros(len(a), bool)),
                 ],
                 names,
@@ -109,7 +130,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(spread), pa.array(spread), pa.array(ids[owner[a]]),
-                    pa.array((a - offsets[owner[a]]).astype(np.int32)), pa.array((b - a).astype(np.int32)),
+                    pa.array((a - origin[owner[a]]).astype(np.int32)), pa.array((b - a).astype(np.int32)),
                     pa.array(np.ones(len(a), bool)),
                 ],
                 names,
