@@ -180,8 +180,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     member = member.join(shared, "bucket")
     popular = member.groupBy("doc_id").agg(F.sum("n").alias("met"))
     member = stored(member.drop("n").join(popular, "doc_id"), "buckets")
+    # Stored, so that its size is known: while the ids are few, they go to the texts and no text moves.
+    wanted = stored(member.select("doc_id").distinct(), "wanted")
     sets = stored(
-        docs.join(member.select("doc_id").distinct(), "doc_id", "left_semi")
+        docs.join(wanted, "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
         .mapInArrow(_shingled, "doc_id long, shingles array<int>"),
         "shingles",
