@@ -1,129 +1,234 @@
 """Nearest neighbours by inner product with a forest of hash prefixes.
 
-Every tree gives a vector a long string of bits, one for the side of each of
-its random planes, and keeps the strings sorted. A query descends to the
-longest prefix that it shares with a tree's strings. Then all trees go up
-together, a bit at a time, until the vectors under the prefixes are enough;
-these are compared with the query exactly.
+Every tree gives a vector a string of bits, one for the side of each of its
+random planes, and keeps the vectors in the order of these strings. A query
+descends to its own string in every tree. Then it goes up all trees together
+and takes in other branches, those behind the nearest planes first, until the
+vectors under the prefixes are enough. Only these are compared with the query.
+
+The sorted strings of a tree are cut into runs, and a run with the queries that
+reach it is the work of one task, so no query meets the whole table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-TREES = 100
-BITS = 32
-#: A query goes up until the prefixes of all its trees together hold this share of a block's vectors, each counted once.
-ENOUGH = 0.6
-#: Vectors of a forest, and queries that are sent to it at once.
-BLOCK_VECTORS = 4096
-BLOCK_QUERIES = 4096
-#: Blocks with fewer vectors are looked at whole.
+from billforge.llm.storage import stored
+
+TREES = 8
+#: Strings are as long as it takes to have about this many vectors for each, up to the most bits.
+STRING_VECTORS = 16
+MOST_BITS = 12
+#: A query is compared with about REACH * n ** GROWTH of n vectors, counted once for each tree that finds them.
+REACH = 4.5
+GROWTH = 0.8
+#: Vectors of one run of a tree; fewer in all are one run, which queries see whole.
+RUN_VECTORS = 4096
 LEAST = 1000
+#: Queries whose scores are in memory at once.
+QUERIES = 512
 
 
 class PrefixForest:
-    """Sorted bit strings of the vectors of one block."""
+    """The trees for vectors of one width: their planes and how many vectors each string has."""
+
+    def __init__(self, width: int, count: int, longest: float, seed: int = 11):
+        self.count, self.longest = count, longest
+        self.bits = 0 if count < LEAST else min(MOST_BITS, width, round(np.log2(count / STRING_VECTORS)))
+        self.trees = TREES if self.bits else 1
+        random = np.random.default_rng([seed, width])
+        # planes of a tree are at right angles, so that distances behind them add up
+        planes = [np.linalg.qr(random.normal(size=(width + 1, width + 1)))[0][:, : self.bits] for _ in range(self.trees)]
+        self.planes = np.concatenate(planes, axis=1)
+        self.sizes = np.zeros(self.trees << self.bits, np.int64)
+
+    def _sides(self, vectors: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        return (np.column_stack((vectors, rest)) @ self.planes).reshape(len(vectors), self.trees, self.bits)
 
-    def __init__(self, vectors: np.ndarray, trees: int = TREES, seed: int = 11):
-        self.vectors = vectors
-        norm = np.linalg.norm(vectors, axis=1)
-        self.longest = norm.max()
+    def strings(self, vectors: np.ndarray) -> np.ndarray:
+        """One number for each vector and tree: the string, after those of earlier trees."""
+        vectors = vectors / self.longest
         # one more dimension gives all vectors the same length, so that angles follow inner products
-        rest = np.sqrt(np.maximum(0, 1 - (norm / self.longest) ** 2))
-        self.planes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, trees * BITS))
-        codes = self._strings(np.column_stack((vectors / self.longest, rest)))
-        self.order = np.argsort(codes, axis=1)
-        self.sorted = np.take_along_axis(codes, self.order, axis=1)
-
-    def _strings(self, vectors: np.ndarray) -> np.ndarray:
-        """One row for each tree, one 32-bit string for each vector."""
-        bits = (vectors @ self.planes > 0).reshape(len(vectors), -1, BITS)
-        return np.ascontiguousarray(np.packbits(bits, axis=2).view(">u4")[:, :, 0].T.astype(np.int64))
-
-    def candidates(self, queries: np.ndarray, least: int = 1) -> np.ndarray:
-        """A table of queries and vectors that says which to compare, `least` or more for each query."""
-        count, trees = len(self.vectors), len(self.sorted)
-        if count < LEAST:
-            return np.ones((len(queries), count), bool)
-        norm = np.linalg.norm(queries, axis=1, keepdims=True)
-        codes = self._strings(np.column_stack((queries / np.where(norm > 0, norm, 1), np.zeros(len(queries)))))
-        shared = 0
-        for have, want in zip(self.sorted, codes, strict=True):  # descend: the nearest string shares the longest prefix
-            at = np.searchsorted(have, want)
-            apart = np.minimum(have[np.minimum(at, count - 1)] ^ want, have[np.maximum(at - 1, 0)] ^ want)
-            shared = max(shared, BITS - int(apart.min()).bit_length())
-        wanted = max(ENOUGH * count, min(least, count))
-        found = np.zeros((len(queries), count), bool)
-        todo = np.arange(len(queries))
-        for bits in range(shared, -1, -1):  # ascend, all trees together
-            step = BITS - bits
-            low, high = np.zeros((trees, len(todo)), np.int64), np.zeros((trees, len(todo)), np.int64)
-            for t in range(trees):
-                start = codes[t, todo] >> step << step
-                low[t] = np.searchsorted(self.sorted[t], start)
-                high[t] = np.searchsorted(self.sorted[t], start + (1 << step))
-            full = np.flatnonzero((high - low).sum(axis=0) >= wanted)  # others cannot have enough distinct vectors yet
-            for t in range(trees):
-                size = high[t, full] - low[t, full]
-                place = np.arange(size.sum()) + np.repeat(low[t, full] - np.cumsum(size) + size, size)
-                found[np.repeat(todo[full], size), self.order[t, place]] = True
-            todo = todo[found[todo].sum(axis=1) < wanted]
-            if not len(todo):
-                break
-        return found
-
-
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    values = column.combine_chunks()
-    return values.flatten().to_numpy().astype(np.float64).reshape(len(values), -1)
-
-
-def _searcher(k: int):
-    def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        if len(vectors) and len(queries):
-            ids = vectors["vec_id"].to_numpy()
-            order = np.argsort(ids)
-            ids, matrix = ids[order], _matrix(vectors["embedding"])[order]
-            distinct, same = np.unique(matrix, axis=0, return_inverse=True)
-            members = np.argsort(same, kind="stable")  # of each distinct vector, by id
-            edge = np.concatenate(([0], np.cumsum(np.bincount(same))))
-            forest = PrefixForest(distinct)
-            asked, wanted = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
-            some = min(len(distinct), k + 8)  # a few more, as sums in another order may differ in the last bit
-            for first in range(0, len(asked), 512):
-                part = wanted[first : first + 512]
-                score = np.where(forest.candidates(part, some), part @ distinct.T, -np.inf)
-                best = np.argpartition(-score, some - 1, axis=1)[:, :some]
-                for i, query in enumerate(asked[first : first + 512]):
-                    near = best[i][np.isfinite(score[i, best[i]])]
-                    exact = (distinct[near] * part[i]).sum(axis=1)
-                    size = edge[near + 1] - edge[near]
-                    place = np.arange(size.sum()) + np.repeat(edge[near] - np.cumsum(size) + size, size)
-                    who, value = ids[members[place]], np.repeat(exact, size)
-                    other = who != query
-                    who, value = who[other], value[other]
-                    top = np.lexsort((who, -value))[:k]
-                    out.append((np.full(len(top), query), who[top], value[top]))
-        query, who, value = (np.concatenate(x) for x in zip(*out, strict=True)) if out else ([], [], [])
-        return pa.table({
-            "query_id": pa.array(query, pa.int64()), "vec_id": pa.array(who, pa.int64()), "score": pa.array(value, pa.float64())
-        })
-
-    return search
+        rest = np.sqrt(np.maximum(0, 1 - (vectors**2).sum(axis=1)))
+        place = 1 << np.arange(self.bits)[::-1]
+        return (self._sides(vectors, rest) > 0) @ place + (np.arange(self.trees) << self.bits)
+
+    def cut(self, sizes: np.ndarray) -> None:
+        """Cut the sorted strings into runs, at the strings' edges; a string with many vectors gets several runs."""
+        self.sizes = sizes
+        self.runs = np.maximum(1, -(-sizes // RUN_VECTORS))
+        tree = sizes.reshape(self.trees, -1)
+        before = np.cumsum(tree, axis=1) - tree
+        alone = self.runs > 1
+        fresh = (np.diff(before // RUN_VECTORS, axis=1, prepend=-1) > 0).ravel()  # no run goes on in the next tree
+        fresh |= alone | np.concatenate(([False], alone[:-1]))
+        self.first_run = np.cumsum(np.where(fresh, np.concatenate(([1], self.runs[:-1])), 0)) - 1
+
+    def reached(self, queries: np.ndarray, least: int) -> np.ndarray:
+        """A table of queries and strings that says which strings' vectors to compare, `least` vectors or more."""
+        sides = self._sides(queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries)))
+        behind = np.zeros((len(queries), self.trees, 1), np.float32)
+        for bit in range(self.bits):  # how far behind planes each prefix lies, one bit longer each time
+            far = sides[:, :, bit : bit + 1] ** 2
+            one = sides[:, :, bit : bit + 1] > 0
+            behind = np.stack((behind + far * one, behind + far * ~one), axis=3).reshape(len(queries), self.trees, -1)
+        order = np.argsort(behind.reshape(len(queries), -1), axis=1)
+        size = self.sizes[order]
+        # a vector counts at most once for each tree
+        wanted = max(REACH * self.count**GROWTH, least * self.trees)
+        chosen = np.zeros(order.shape, bool)
+        np.put_along_axis(chosen, order, np.cumsum(size, axis=1) - size < wanted, axis=1)
+        return chosen & (self.sizes > 0)
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def _by_width(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[int, np.ndarray, pa.Array, np.ndarray]]:
+    """Width, ids, embeddings and their matrix of some rows that have the same width."""
+    for batch in batches:
+        ids, vectors = batch.column("vec_id"), batch.column("embedding")
+        widths = vectors.value_lengths().to_numpy()
+        for width in np.unique(widths):
+            places = np.flatnonzero(widths == width)
+            for part in (pa.array(places[i : i + rows]) for i in range(0, len(places), rows)):
+                some = vectors.take(part)
+                yield int(width), ids.take(part).to_numpy(), some, _matrix(some)
+
+
+_STRINGS = "width int, string int, n long"
+_PLACED = "width int, run long, query boolean, string int, vec_id long, embedding array<double>, strings array<int>"
+
+
+def _counted(forests: dict[int, PrefixForest]):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = {width: np.zeros_like(forest.sizes) for width, forest in forests.items()}
+        for width, _, _, matrix in _by_width(batches, 4096):
+            sizes[width] += np.bincount(forests[width].strings(matrix).ravel(), minlength=len(sizes[width]))
+        for width, size in sizes.items():
+            some = np.flatnonzero(size)
+            columns = [pa.array(np.full(len(some), width), pa.int32()), pa.array(some, pa.int32()), pa.array(size[some])]
+            yield pa.RecordBatch.from_arrays(columns, ["width", "string", "n"])
+
+    return count
+
+
+def _rows(width: int, run: np.ndarray, query: bool, string: np.ndarray, ids: np.ndarray, vectors: pa.Array, strings: pa.Array) -> pa.RecordBatch:
+    columns = [
+        pa.array(np.full(len(run), width), pa.int32()), pa.array(run, pa.int64()), pa.array(np.full(len(run), query)),
+        pa.array(string, pa.int32()), pa.array(ids, pa.int64()), vectors.cast(pa.list_(pa.float64())), strings,
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["width", "run", "query", "string", "vec_id", "embedding", "strings"])
+
+
+def _vectors_placed(forests: dict[int, PrefixForest]):
+    """Each vector once for each tree, in the run that has its string."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for width, ids, vectors, matrix in _by_width(batches, 4096):
+            forest = forests[width]
+            for string in forest.strings(matrix).T:
+                run = forest.first_run[string] + ids % forest.runs[string]
+                yield _rows(width, run, False, string, ids, vectors, pa.nulls(len(ids), pa.list_(pa.int32())))
+
+    return place
+
+
+def _queries_placed(forests: dict[int, PrefixForest], least: int):
+    """Each query once for each run that it reaches, with the strings that it reaches there."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for width, ids, vectors, matrix in _by_width(batches, 64):
+            if width not in forests:
+                continue
+            forest = forests[width]
+            query, string = np.nonzero(forest.reached(matrix, least))
+            times = forest.runs[string]  # all runs of a string that has several
+            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            query, string = np.repeat(query, times), np.repeat(string, times)
+            run = forest.first_run[string] + nth
+            order = np.lexsort((string, run, query))
+            query, string, run = query[order], string[order], run[order]
+            start = np.flatnonzero(np.diff(query, prepend=-1).astype(bool) | np.diff(run, prepend=-1).astype(bool))
+            strings = pa.ListArray.from_arrays(pa.array(np.append(start, len(run)), pa.int32()), pa.array(string, pa.int32()))
+            who = query[start]
+            yield _rows(width, run[start], True, np.full(len(start), -1), ids[who], vectors.take(pa.array(who)), strings)
+
+    return place
+
+
+def _compared(k: int):
+    """Best vectors of each run for the queries that follow it."""
+
+    def best(run: pa.Table, queries: pa.RecordBatch) -> pa.RecordBatch:
+        string, ids = run["string"].to_numpy(), run["vec_id"].to_numpy()
+        vectors = _matrix(run["embedding"].combine_chunks())
+        asked, wanted = queries.column("vec_id").to_numpy(), _matrix(queries.column("embedding"))
+        lists = queries.column("strings")
+        strings, who = lists.flatten().to_numpy(), np.repeat(np.arange(len(asked)), lists.value_lengths().to_numpy())
+        order = np.argsort(strings, kind="stable")
+        strings, who = strings[order], who[order]
+        score = np.full((len(asked), len(ids)), -np.inf)
+        for value in np.unique(strings):
+            low, high = np.searchsorted(string, (value, value + 1))
+            some = who[slice(*np.searchsorted(strings, (value, value + 1)))]
+            score[some, low:high] = wanted[some] @ vectors[low:high].T
+        last = max(0, len(ids) - k - 1)  # one more, as a query may find itself
+        limit = np.partition(score, last, axis=1)[:, last]
+        # sums in another order may differ in the last bits
+        limit -= 1e-12 * np.linalg.norm(wanted, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
+        query, vector = np.nonzero((score >= limit[:, None]) & (score > -np.inf))
+        other = asked[query] != ids[vector]
+        query, vector = query[other], vector[other]
+        exact = (wanted[query] * vectors[vector]).sum(axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(asked[query]), pa.array(ids[vector]), pa.array(exact)], ["query_id", "vec_id", "score"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts = None, []
+        for batch in batches:
+            key = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)])
+            edges = [*np.flatnonzero(np.any(np.diff(key, axis=0, prepend=-1), axis=1)), len(key)]
+            for low, high in zip(edges, edges[1:]):
+                width, run, query = key[low]
+                if (width, run) != current:
+                    current, parts = (width, run), []
+                if not query:
+                    parts.append(batch.slice(low, high - low))
+                elif parts:
+                    vectors = pa.Table.from_batches(parts)
+                    for i in range(low, high, QUERIES):
+                        yield best(vectors, batch.slice(i, min(QUERIES, high - i)))
+
+    return compare
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """`vec_id`, `embedding` and `width` of the vectors that can be compared: finite, complete and not zero."""
+    """`vec_id` and `embedding` of the vectors that can be compared: finite, complete and not zero."""
     infinite = F.lit(float("inf"))
     value = F.col("embedding")
     whole = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < infinite)) & F.exists(value, lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    return rows.where(F.col("vec_id").isNotNull() & whole).withColumn("width", F.size("embedding"))
+    return rows.where(F.col("vec_id").isNotNull() & whole).dropDuplicates(["vec_id"])
+
+
+def build_forests(vectors: DataFrame) -> dict[int, PrefixForest]:
+    """A forest for each width of `embedding`, with the sizes of its strings: at most 2 ** MOST_BITS numbers a tree."""
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    widths = vectors.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n"), F.max(length).alias("longest"))
+    forests = {r.width: PrefixForest(r.width, r.n, r.longest) for r in widths.collect()}
+    sizes = {width: np.zeros_like(forest.sizes) for width, forest in forests.items()}
+    for r in vectors.mapInArrow(_counted(forests), _STRINGS).groupBy("width", "string").agg(F.sum("n").alias("n")).collect():
+        sizes[r.width][r.string] = r.n
+    for width, forest in forests.items():
+        forest.cut(sizes[width])
+    return forests
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -132,27 +237,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     Both tables have `vec_id` and `embedding`. Nearest is the largest inner
     product, ties go to the smaller id, and a query never finds its own id.
     Vectors that are null, zero or not finite take no part, and only vectors
-    of the same width are compared. Blocks of queries meet blocks of vectors,
-    so no task holds all of either. Of equal vectors only the k + 1 smallest
-    ids can be among the nearest, so the others stay out of the forests.
+    of the same width are compared. Of rows that repeat an id, one counts. Of
+    equal vectors only the k + 1 smallest ids can be among the nearest, so the
+    others stay out of the forest.
     """
-    vectors, queries = usable(vectors), usable(queries)
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    vectors = vectors.dropDuplicates(["vec_id"]).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-    blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
-    parts = max(1, -(-queries.count() // BLOCK_QUERIES))
-    spread = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = vectors.select("vec_id", "embedding", "width", spread(blocks).alias("block"), every(parts).alias("part"))
-    right = queries.dropDuplicates(["vec_id"]).select(
-        "vec_id", "embedding", "width", every(blocks).alias("block"), spread(parts).alias("part")
+    few = usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
+    vectors = stored(few.drop("copy"), "vectors")
+    forests = build_forests(vectors)
+    placed = vectors.mapInArrow(_vectors_placed(forests), _PLACED).union(
+        usable(queries).mapInArrow(_queries_placed(forests, k + 1), _PLACED)
     )
-    keys = ["block", "part", "width"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        _searcher(k), "query_id long, vec_id long, score double"
+    found = placed.repartition("width", "run").sortWithinPartitions("width", "run", "query", "string").mapInArrow(
+        _compared(k), "query_id long, vec_id long, score double"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # trees find the same vectors
+    ranked = once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

@@ -123,3 +123,25 @@ def test_nearest_neighbours(spark):
     copies = [x[1] for x in sorted(found[50]) if 40 <= x[1] < 90]  # equal vectors come by id, without the query
     assert len(copies) > 10 and copies == [i for i in range(40, 90) if i != 50][: len(copies)]
     assert nearest_neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_search_leaves_most_of_a_large_table_out():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(40_000, 24))
+    vectors[:9000] = vectors[0] + rng.normal(size=(9000, 24)) * 1e-3  # a crowd under one string
+    forest = nearest_neighbours.PrefixForest(24, len(vectors), np.linalg.norm(vectors, axis=1).max())
+    strings = forest.strings(vectors)
+    forest.cut(np.bincount(strings.ravel(), minlength=len(forest.sizes)))
+    run = forest.first_run[strings] + np.arange(len(vectors))[:, None] % forest.runs[strings]
+    assert np.bincount(run.ravel()).max() < 2 * nearest_neighbours.RUN_VECTORS
+    assert np.array_equal(np.unique(run), np.arange(run.max() + 1))
+    asked = np.arange(0, 40_000, 400)
+    reached = forest.reached(vectors[asked], 21)
+    found = np.zeros((len(asked), len(vectors)), bool)
+    for string in strings.T:
+        found |= reached[:, string]
+    score = vectors[asked] @ vectors.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :20]
+    assert found[np.arange(len(asked))[:, None], best].mean() >= 0.9
+    assert found.mean() < 0.6
