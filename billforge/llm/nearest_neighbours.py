@@ -7,7 +7,9 @@ and takes in other branches, those behind the nearest planes first, until the
 vectors under the prefixes are enough. Only these are compared with the query.
 
 The sorted strings of a tree are cut into runs, and a run with the queries that
-reach it is the work of one task, so no query meets the whole table.
+reach it is the work of one task, so no query meets the whole table. The runs
+of a query's own strings come first. They tell how near a vector has to be, and
+the other runs return only such vectors.
 """
 
 from __future__ import annotations
@@ -70,6 +72,12 @@ class PrefixForest:
         fresh |= alone | np.concatenate(([False], alone[:-1]))
         self.first_run = np.cumsum(np.where(fresh, np.concatenate(([1], self.runs[:-1])), 0)) - 1
 
+    def own_runs(self, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """One run for each query and tree: that of the query's own string, or one of them."""
+        sides = self._sides(queries, np.zeros(len(queries)))
+        string = (sides > 0) @ (1 << np.arange(self.bits)[::-1]) + (np.arange(self.trees) << self.bits)
+        return self.first_run[string] + ids[:, None] % self.runs[string]
+
     def reached(self, queries: np.ndarray, least: int) -> np.ndarray:
         """A table of queries and strings that says which strings' vectors to compare, `least` vectors or more."""
         sides = self._sides(queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries)))
@@ -91,20 +99,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _by_width(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[int, np.ndarray, pa.Array, np.ndarray]]:
-    """Width, ids, embeddings and their matrix of some rows that have the same width."""
+def _by_width(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Width, rows, ids and matrix of some vectors that have the same width."""
     for batch in batches:
-        ids, vectors = batch.column("vec_id"), batch.column("embedding")
-        widths = vectors.value_lengths().to_numpy()
+        widths = batch.column("embedding").value_lengths().to_numpy()
         for width in np.unique(widths):
             places = np.flatnonzero(widths == width)
-            for part in (pa.array(places[i : i + rows]) for i in range(0, len(places), rows)):
-                some = vectors.take(part)
-                yield int(width), ids.take(part).to_numpy(), some, _matrix(some)
-
-
-_STRINGS = "width int, string int, n long"
-_PLACED = "width int, run long, query boolean, string int, vec_id long, embedding array<double>, strings array<int>"
+            for i in range(0, len(places), rows):
+                some = batch.take(pa.array(places[i : i + rows]))
+                yield int(width), some, some.column("vec_id").to_numpy(), _matrix(some.column("embedding"))
 
 
 def _counted(forests: dict[int, PrefixForest]):
@@ -120,46 +123,48 @@ def _counted(forests: dict[int, PrefixForest]):
     return count
 
 
-def _rows(width: int, run: np.ndarray, query: bool, string: np.ndarray, ids: np.ndarray, vectors: pa.Array, strings: pa.Array) -> pa.RecordBatch:
-    columns = [
-        pa.array(np.full(len(run), width), pa.int32()), pa.array(run, pa.int64()), pa.array(np.full(len(run), query)),
-        pa.array(string, pa.int32()), pa.array(ids, pa.int64()), vectors.cast(pa.list_(pa.float64())), strings,
-    ]
-    return pa.RecordBatch.from_arrays(columns, ["width", "run", "query", "string", "vec_id", "embedding", "strings"])
+def _placed(width: int, run: np.ndarray, string: np.ndarray | None, rows: pa.RecordBatch, strings: pa.Array | None) -> pa.RecordBatch:
+    """Rows for the runs; vectors have a string, queries have strings and perhaps a least score."""
+    count, query = len(run), string is None
+    return pa.RecordBatch.from_pydict({
+        "width": pa.array(np.full(count, width), pa.int32()), "run": pa.array(run, pa.int64()), "query": pa.array(np.full(count, query)),
+        "string": pa.nulls(count, pa.int32()) if query else pa.array(string, pa.int32()),
+        "vec_id": rows.column("vec_id"), "embedding": rows.column("embedding"),
+        "strings": strings if query else pa.nulls(count, pa.list_(pa.int32())),
+        "least": rows.column("least") if query else pa.nulls(count, pa.float64()),
+    })
 
 
 def _vectors_placed(forests: dict[int, PrefixForest]):
     """Each vector once for each tree, in the run that has its string."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for width, ids, vectors, matrix in _by_width(batches, 4096):
+        for width, rows, ids, matrix in _by_width(batches, 4096):
             forest = forests[width]
             for string in forest.strings(matrix).T:
-                run = forest.first_run[string] + ids % forest.runs[string]
-                yield _rows(width, run, False, string, ids, vectors, pa.nulls(len(ids), pa.list_(pa.int32())))
+                yield _placed(width, forest.first_run[string] + ids % forest.runs[string], string, rows, None)
 
     return place
 
 
-def _queries_placed(forests: dict[int, PrefixForest], least: int):
-    """Each query once for each run that it reaches, with the strings that it reaches there."""
+def _queries_placed(forests: dict[int, PrefixForest], enough: int, own: bool):
+    """Each query once for each run that it reaches, of its own runs or of the others, with the strings that it reaches there."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for width, ids, vectors, matrix in _by_width(batches, 64):
+        for width, rows, ids, matrix in _by_width(batches, 64):
             if width not in forests:
                 continue
             forest = forests[width]
-            query, string = np.nonzero(forest.reached(matrix, least))
+            query, string = np.nonzero(forest.reached(matrix, enough))
             times = forest.runs[string]  # all runs of a string that has several
             nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             query, string = np.repeat(query, times), np.repeat(string, times)
-            run = forest.first_run[string] + nth
-            order = np.lexsort((string, run, query))
-            query, string, run = query[order], string[order], run[order]
-            start = np.flatnonzero(np.diff(query, prepend=-1).astype(bool) | np.diff(run, prepend=-1).astype(bool))
+            run = forest.first_run[string] + nth  # in order, as strings are
+            some = (forest.own_runs(matrix, ids)[query, string >> forest.bits] == run) == own
+            query, string, run = query[some], string[some], run[some]
+            start = np.flatnonzero((np.diff(query, prepend=-1) != 0) | (np.diff(run, prepend=-1) != 0))
             strings = pa.ListArray.from_arrays(pa.array(np.append(start, len(run)), pa.int32()), pa.array(string, pa.int32()))
-            who = query[start]
-            yield _rows(width, run[start], True, np.full(len(start), -1), ids[who], vectors.take(pa.array(who)), strings)
+            yield _placed(width, run[start], None, rows.take(pa.array(query[start])), strings)
 
     return place
 
@@ -182,6 +187,8 @@ def _compared(k: int):
             score[some, low:high] = wanted[some] @ vectors[low:high].T
         last = max(0, len(ids) - k - 1)  # one more, as a query may find itself
         limit = np.partition(score, last, axis=1)[:, last]
+        least = queries.column("least").to_numpy(zero_copy_only=False)
+        limit = np.fmax(limit, least)
         # sums in another order may differ in the last bits
         limit -= 1e-12 * np.linalg.norm(wanted, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
         query, vector = np.nonzero((score >= limit[:, None]) & (score > -np.inf))
@@ -209,28 +216,35 @@ def _compared(k: int):
     return compare
 
 
-def usable(vectors: DataFrame) -> DataFrame:
+def usable(vectors: DataFrame, number: str = "double") -> DataFrame:
     """`vec_id` and `embedding` of the vectors that can be compared: finite, complete and not zero."""
     infinite = F.lit(float("inf"))
     value = F.col("embedding")
     whole = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < infinite)) & F.exists(value, lambda x: x != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
     return rows.where(F.col("vec_id").isNotNull() & whole).dropDuplicates(["vec_id"])
 
 
 def build_forests(vectors: DataFrame) -> dict[int, PrefixForest]:
     """A forest for each width of `embedding`, with the sizes of its strings: at most 2 ** MOST_BITS numbers a tree."""
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     widths = vectors.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n"), F.max(length).alias("longest"))
     forests = {r.width: PrefixForest(r.width, r.n, r.longest) for r in widths.collect()}
     sizes = {width: np.zeros_like(forest.sizes) for width, forest in forests.items()}
-    for r in vectors.mapInArrow(_counted(forests), _STRINGS).groupBy("width", "string").agg(F.sum("n").alias("n")).collect():
+    for r in vectors.mapInArrow(_counted(forests), "width int, string int, n long").groupBy("width", "string").agg(F.sum("n").alias("n")).collect():
         sizes[r.width][r.string] = r.n
     for width, forest in forests.items():
         forest.cut(sizes[width])
     return forests
 
 
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # trees find the same vectors
+    ranked = once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The k nearest vectors found for each query: `query_id`, `rank`, `vec_id`, `score`.
 
@@ -241,20 +255,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     equal vectors only the k + 1 smallest ids can be among the nearest, so the
     others stay out of the forest.
     """
+    short = all(t.schema["embedding"].dataType.simpleString() == "array<float>" for t in (vectors, queries))
+    number = "float" if short else "double"  # scores are in double precision in any case
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    few = usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-    vectors = stored(few.drop("copy"), "vectors")
+    few = usable(vectors, number).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
+    vectors, queries = stored(few.drop("copy"), "vectors"), stored(usable(queries, number), "queries")
     forests = build_forests(vectors)
-    placed = vectors.mapInArrow(_vectors_placed(forests), _PLACED).union(
-        usable(queries).mapInArrow(_queries_placed(forests, k + 1), _PLACED)
-    )
-    found = placed.repartition("width", "run").sortWithinPartitions("width", "run", "query", "string").mapInArrow(
-        _compared(k), "query_id long, vec_id long, score double"
+    columns = (
+        f"width int, run long, query boolean, string int, vec_id long, embedding array<{number}>, strings array<int>, least double"
     )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # trees find the same vectors
-    ranked = once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def compared(queries: DataFrame, own: bool) -> DataFrame:
+        rows = vectors.mapInArrow(_vectors_placed(forests), columns).union(
+            queries.mapInArrow(_queries_placed(forests, k + 1, own), columns)
+        )
+        return rows.repartition("width", "run").sortWithinPartitions("width", "run", "query", "string").mapInArrow(
+            _compared(k), "query_id long, vec_id long, score double"
+        )
+
+    near = stored(_nearest(compared(queries.withColumn("least", F.lit(None).cast("double")), own=True), k), "near")
+    least = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    others = compared(queries.join(least, "vec_id", "left"), own=False)
+    return _nearest(near.drop("rank").union(others), k)
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
