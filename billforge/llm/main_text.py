@@ -4,7 +4,7 @@ The pages of a host are merged into one tree of elements, in which a node is a
 path of tags and classes. A node whose layout and content hardly change from
 page to page, measured by their entropy, is part of the site's frame, and the
 pages lose that branch. What markup itself declares to be a menu, an advert, a
-form and so on goes in any case.
+form and so on goes in any case, since its text may well change with each page.
 """
 
 from __future__ import annotations
@@ -31,18 +31,27 @@ _TAG = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
     re.S | re.I,
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements that hold a page's frame.
 _FRAME = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu", "header"}
-#: Words in classes, ids and roles that say the same.
+#: Words that say the same in any name of a class or role, or of a container's id.
 _FRAME_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar",
-    "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "search", "share", "sidebar",
-    "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "contentinfo", "disqus",
+    "footer", "nav", "navbar", "newsletter", "pagination", "sidebar", "sponsored",
 }
+#: Words that say so only if the rest of the name is about layout: "search-box", but not "search-results".
+_FRAME_TOPICS = {
+    "banner", "comment", "comments", "consent", "cookie", "cookies", "login", "menu", "modal", "navigation", "notice", "popup",
+    "promo", "related", "search", "share", "social", "sponsor", "subscribe", "toolbar", "widget",
+}
+_LAYOUT_WORDS = {
+    "area", "article", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form",
+    "global", "group", "header", "icons", "inner", "item", "items", "left", "link", "links", "list", "main", "open", "overlay",
+    "page", "panel", "post", "posts", "right", "section", "site", "stories", "thread", "title", "top", "wrap", "wrapper",
+}
+#: Ids of reader comments. Other ids inside an article are anchors of its own sections.
+_COMMENT_IDS = {"comments", "disqus_thread", "respond"}
 _EMPTY = {"area", "br", "embed", "img", "input", "link", "meta", "source", "track", "wbr"}
 _ARTICLE = {"article", "main"}
 _CONTAINERS = {"body", "div", "section", "ul", "ol", "dl", "table", "blockquote", "figure", "details", "center"} | _ARTICLE
@@ -52,8 +61,25 @@ _BLOCKS = _CONTAINERS | _FRAME | {
 }
 
 
-def _value(match: re.Match | None) -> str:
-    return next((x for x in match.groups() if x), "") if match else ""
+def _names(attributes: str) -> dict[str, list[str]]:
+    """The names in `class`, `id` and `role`; of a repeated attribute, the first counts."""
+    names: dict[str, list[str]] = {}
+    for key, *values in _NAMED.findall(attributes):
+        names.setdefault(key.lower(), "".join(values).split())
+    return names
+
+
+def _names_frame(tag: str, names: dict[str, list[str]], in_article: bool) -> bool:
+    """Whether an element's names say that it belongs to a page's frame."""
+    said = [*names.get("class", []), *names.get("role", [])]
+    if tag in _CONTAINERS:
+        said += [x for x in names.get("id", []) if not in_article or x.lower() in _COMMENT_IDS]
+    for name in said:
+        words = {x for x in re.split(r"[^a-z]+", name.lower()) if x}
+        topics = words & _FRAME_TOPICS
+        if words & _FRAME_WORDS or name.lower() in _COMMENT_IDS or topics and words <= _FRAME_TOPICS | _LAYOUT_WORDS:
+            return True
+    return False
 
 
 def page_branches(page: str) -> list[tuple[str, str, bool, str]]:
@@ -94,11 +120,11 @@ def page_branches(page: str) -> list[tuple[str, str, bool, str]]:
         closing, inline = bool(match[2]), tag not in _BLOCKS
         if inline and (tag in _EMPTY or not any(x[0] == tag for x in stack) if closing else tag in _EMPTY or "=" not in match[4]):
             continue
-        named = "" if closing else " ".join("".join(x) for x in _NAMED.findall(match[4])).lower()
+        names = {} if closing else _names(match[4])
         in_article = any(x[0] in _ARTICLE for x in stack)
         within = bool(stack) and stack[-1][2]
         frame = tag in _FRAME and not (tag == "header" and in_article)
-        frame = frame or tag not in ("body", "html") and not _FRAME_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", named))
+        frame = frame or tag not in ("body", "html") and _names_frame(tag, names, in_article)
         if inline and not frame and not closing:
             if within:
                 stack.append((tag, tag, True, stack[-1][3]))  # so that its end does not close the frame
@@ -112,7 +138,7 @@ def page_branches(page: str) -> list[tuple[str, str, bool, str]]:
                     break
         elif tag in _CONTAINERS or frame:
             elements += 1
-            name = ".".join([tag, *sorted(_value(_CLASS.search(match[4])).split())])
+            name = ".".join([tag, *sorted(names.get("class", []))])
             if tag == "body":
                 stack.clear()  # an unfinished head ends here
                 within = False

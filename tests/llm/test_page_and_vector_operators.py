@@ -19,6 +19,49 @@ def test_declared_frame_is_removed():
     assert main_text.page_branches("") == [] and main_text.page_branches("<p>just <i>text") [0][3] == "just text"
 
 
+def test_names_of_content_do_not_remove_it():
+    texts = lambda page: "|".join(x[3] for x in main_text.page_branches(page)).replace("\n\n", "|")
+    inside = '<h2 id="search">A</h2><section id="related-work"><p>B</p></section><p id="share-prices">C</p><div id="menu">D</div>'
+    assert texts(f"<article>{inside}</article>") == "A|B|C|D"
+    assert texts('<div class="search-results"><p>A</p></div><div class="restaurant-menu">B</div><h2 id=login>C</h2>') == "A|B|C"
+    frame = ['class="search-box"', "class='x share-buttons'", "id=cookie-banner", "role=navigation", 'class="top-ad-9"', 'id="comments"']
+    assert [texts(f"<div {x}>A</div><p>B</p>") for x in frame] == ["B"] * len(frame)
+    assert texts('<article><p>A</p><div class="share">B</div><div class="ad">C</div><ol id=comments><li>D</ol></article>') == "A"
+    assert texts('<div data-id="menu" data-class="ad">A</div>') == "A"
+
+
+def _frame_by_hand(pages: list[tuple[str, list[tuple[str, str, str]]]], least: int, importance: float) -> set[tuple[str, str]]:
+    """Every path of every host, judged from plain lists of its versions."""
+    found = set()
+    for host in {h for h, _ in pages}:
+        different = {tuple(branches) for h, branches in pages if h == host}
+        for path in {b[0] for branches in different for b in branches}:
+            if sum(any(b[0] == path for b in branches) for branches in different) < least:
+                continue
+            entropy = []
+            for part in (2, 1):
+                versions = [b[part] for branches in different for b in branches if b[0] == path]
+                shares = [versions.count(v) / len(versions) for v in set(versions)]
+                entropy.append(-sum(p * np.log(p) for p in shares) / np.log(len(versions)))
+            if main_text.CONTENT_SHARE * entropy[0] + (1 - main_text.CONTENT_SHARE) * entropy[1] < importance:
+                found.add((host, path))
+    return found
+
+
+def test_site_tree_against_plain_lists(spark):
+    rng = np.random.default_rng(4)
+    pages = []
+    for host, count in (("a", 30), ("b", 12), ("c", 3)):
+        for _ in range(count):
+            some = [(f"p{i}", "p" * int(rng.integers(1, 3)), str(rng.integers(0, 1 + i * i))) for i in range(6) if rng.random() < 0.8]
+            pages += [(host, some + some[:1])] * int(rng.integers(1, 4))  # copies, and a branch that comes twice
+    rows = [(h, [(path, layout, False, text) for path, layout, text in branches]) for h, branches in pages]
+    table = spark.createDataFrame(rows, "host string, branches array<struct<path: string, layout: string, article: boolean, text: string>>")
+    for importance in (0.2, 0.5):
+        expected = _frame_by_hand(pages, 4, importance)
+        assert expected and {tuple(r) for r in main_text.frame_branches(table, 4, importance).collect()} == expected
+
+
 def test_constant_branches_of_a_site_are_removed(spark):
     page = lambda i: f"<body><div class=top>Welcome to the site</div><div class=body><p>Story {i}</p><p>goes on</p></div>"
     rows = [(i, f"https://a.example/{i}", page(i)) for i in range(12)]
