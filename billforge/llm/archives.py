@@ -1,7 +1,8 @@
 """Web pages as WARC archives: a deterministic, sharded writer and its reader.
 
-Pages are sorted by id and cut into ranges; the task of a range writes its
-files one after another. A file gets its final name only when it is complete,
+Pages are sorted by id and cut into ranges of equal size; the task of a range
+writes its files one after another and starts a new one when the compressed
+size of the last is enough. A file gets its final name only when it is complete,
 and counts only once the manifest, which is written last, lists it. The same
 pages give the same bytes, so a repeated task can't leave another version.
 """
@@ -16,16 +17,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billforge.llm.ordered import running_totals
 from billforge.llm.storage import shared_folder, stored
 
-#: A range has about as many bytes of pages, a file at least as many compressed ones, if its range goes on.
-RANGE_BYTES = 24 << 20
-FILE_BYTES = 64 << 20
-#: Page ids looked at for each range to place its ends.
-IDS_PER_RANGE = 100
+#: A range has about as many bytes of pages, more if there were more than MOST_RANGES.
+RANGE_BYTES = 32 << 20
+MOST_RANGES = 20_000
+#: A file ends with the record that brings it to as many compressed bytes, or with its range.
+FILE_BYTES = 4 << 20
 #: Pages of fewer bytes are stored whole even if an equal one is.
 REVISIT_BYTES = 0
 DATE = "2025-01-01T00:00:00Z"
@@ -123,6 +125,26 @@ def _written(folder: str, file_bytes: int, date: str):
     return write
 
 
+def _first_ids(sizes: DataFrame, range_bytes: int) -> list[int]:
+    """The first id of each range but the first: at most MOST_RANGES, whatever the number of pages."""
+    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    each = max(range_bytes, -(-total // MOST_RANGES))
+    if total <= each:
+        return []
+    ids = running_totals(sizes.groupBy("page_id").agg(F.sum("size").alias("size")), [], [F.col("page_id")], {"before": F.col("size")})
+    ranges = ids.groupBy(F.expr(f"before div {each}").alias("part")).agg(F.min("page_id").alias("first_id"))
+    return sorted(r.first_id for r in ranges.where("part > 0").collect())
+
+
+def _range_of(page_id: Column, first_ids: list[int]) -> Column:
+    """Number of the range that has an id, by binary search."""
+    if not first_ids:
+        return F.lit(0)
+    firsts = F.split(F.lit(",".join(map(str, first_ids))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(first_ids).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(firsts, at + step - 1) <= page_id, at + step).otherwise(at))
+
+
 def write_archives(
     pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, file_bytes: int = FILE_BYTES,
     revisit_bytes: int = REVISIT_BYTES, date: str = DATE,
@@ -143,12 +165,7 @@ def write_archives(
         F.min("page_id").alias("first"), F.count("*").alias("n")
     )
     revisits = sums.join(first.where("n > 1"), ["size", "digest"]).where("page_id > first").select("page_id", "first").distinct()
-    total, count = sums.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    ranges = max(1, total // range_bytes)
-    apart = max(1, count // (ranges * IDS_PER_RANGE))
-    ids = sorted(row[0] for row in sums.where(F.pmod(F.xxhash64("page_id"), F.lit(apart)) == 0).select("page_id").collect())
-    cuts = sorted({ids[len(ids) * i // ranges] for i in range(1, ranges)}) if ids else []
-    part = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<bigint>"), lambda x: x <= F.col("page_id")))
+    first_ids = _first_ids(sums, range_bytes)
     empty = F.lit(None).cast("string")
     rows = pages.select("page_id", F.lit(None).cast("long").alias("first"), "url", "html").union(
         revisits.select("page_id", "first", empty, empty)
@@ -156,7 +173,7 @@ def write_archives(
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(root, recursive=True)
     (
-        rows.select(part.alias("part"), "*").repartition(int(ranges), "part")
+        rows.select(_range_of(F.col("page_id"), first_ids).alias("part"), "*").repartitionById(len(first_ids) + 1, F.col("part"))
         .sortWithinPartitions("part", "page_id", F.col("first").desc_nulls_last())
         .mapInArrow(_written(folder, file_bytes, date), _MANIFEST).write.parquet(f"{folder}/manifest")
     )

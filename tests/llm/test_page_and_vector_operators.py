@@ -1,5 +1,7 @@
 """Pages, archives, chat transcripts and vectors on small rows with odd ones among them."""
 
+import base64
+import hashlib
 import os
 
 import numpy as np
@@ -105,6 +107,34 @@ def test_archives_round_trip(spark, tmp_path):
     assert archives.read_archives(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_archives_against_plain_python(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    ids = [int(x) for x in rng.permutation(600) * 7 - 900]
+    texts = [None if i % 50 == 0 else f"<p>{rng.integers(0, 300)}é" * int(rng.integers(0, 40)) for i in ids]
+    pages = spark.createDataFrame(list(zip(ids, [None] * 600, texts)), "page_id long, url string, html string")
+    archives.write_archives(pages, str(tmp_path / "all"), range_bytes=20_000, file_bytes=1500, revisit_bytes=1)
+    payloads = {i: (t or "").encode() for i, t in zip(ids, texts)}
+    first = {}
+    for i in sorted(payloads):
+        first.setdefault(payloads[i], i)
+    expected = {}
+    for i, payload in payloads.items():
+        whole = not payload or first[payload] == i
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected[i] = (len(payload), digest, "response" if whole else "revisit", None if whole else first[payload])
+    found = archives.read_archives(spark, str(tmp_path / "all")).collect()
+    assert len(found) == 600
+    assert {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found} == expected
+    files = sorted(spark.read.parquet(f"{tmp_path}/all/manifest").collect(), key=lambda r: r.file)
+    assert all(a.last_id < b.first_id for a, b in zip(files, files[1:]))
+    ranges = [f.file.split("-")[1] for f in files]
+    sizes = np.array([len(payloads[i]) for i in sorted(ids)])
+    assert len(set(ranges)) == len(np.unique((np.cumsum(sizes) - sizes) // 20_000)) > 3
+    # the compressed size ends each file but the last of a range
+    assert all(f.bytes >= 1500 for f, this, after in zip(files, ranges, ranges[1:]) if this == after)
+    assert len(files) > len(set(ranges))
+
+
 def test_chat_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # made-up turns, some of which look like control strings
