@@ -6,6 +6,13 @@ of a PI with a large share of all lines never has to fit one row or task.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,26 +112,66 @@ def whole_statements(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("pi", "doc_name").agg(F.array_join(F.transform(parts, lambda p: p["html"]), "").alias("html"))
 
 
+def _written(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write the pieces of each document, which follow each other in order, as one file; the documents' names.
+
+    A file gets its name once it is whole, so a task that runs again replaces
+    what it wrote before.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        rows = (tuple(v.as_py() for v in row) for batch in batches for row in zip(*batch.columns, strict=True))
+        for document, pieces in groupby(rows, key=itemgetter(0)):
+            at, name = f"{root}/document={document}", None
+            system.create_dir(at)
+            draft = f"{at}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(draft, compression=None) as file:
+                for _, piece, html in pieces:
+                    name = name or f"part-{piece:08d}.txt"
+                    file.write(html.encode() + b"\n")
+            system.move(draft, f"{at}/{name}")
+            yield pa.RecordBatch.from_arrays([pa.array([document])], ["document"])
+
+    return write
+
+
+def _reached(folder: str) -> bool:
+    """Whether Arrow can open the folder's filesystem."""
+    try:
+        fs.FileSystem.from_uri(folder)
+    except (pa.ArrowInvalid, OSError):
+        return False
+    return True
+
+
 def write_statements(pieces: DataFrame, folder: str, policy: BillingPolicy = DEFAULT_POLICY) -> int:
     """Write each PI's document to `{folder}/document={doc_name}_{digest}/`; returns their number.
 
     PIs can share a document name, so a digest of the PI's own name keeps
-    their files apart. `{folder}/_manifest` lists PI, document name and folder.
-    A document is one file; a very long one continues in further files, in the
-    order of their names. The pieces are kept (memory and disk), so they are
-    rendered once. The write is spread over enough tasks that none creates
-    many more than `policy.statements_per_task` files; left to itself,
-    adaptive execution would merge a small result into one task that creates
-    every file in turn.
+    their files apart. `{folder}/_manifest`, written last, lists PI, document
+    name and folder. A document is one file; a very long one continues in
+    further files, in the order of their names. The pieces are kept (memory and
+    disk), so they are rendered once. The write is spread over enough tasks
+    that none creates many more than `policy.statements_per_task` files; left
+    to itself, adaptive execution would merge a small result into one task that
+    creates every file in turn.
+
+    Tasks create the files through Arrow: Spark's own writer takes some 20 ms
+    for each on a mounted disk, where it starts a process to set its mode, and
+    then its driver moves them one by one. That writer is left for filesystems
+    that Arrow cannot open.
     """
     document = F.concat("doc_name", F.lit("_"), F.substring(F.sha2("pi", 256), 1, 16))
     kept = pieces.withColumn("document", document).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tasks = max(1, -(-kept.count() // policy.statements_per_task))
-        (
-            kept.repartitionByRange(tasks, "document", "piece").sortWithinPartitions("document", "piece")
-            .select("document", "html").write.mode("overwrite").partitionBy("document").text(folder)
-        )
+        dealt = kept.repartitionByRange(tasks, "document", "piece").sortWithinPartitions("document", "piece")
+        direct = _reached(folder)
+        files = (kept.limit(0) if direct else dealt).select("document", "html").write.mode("overwrite")
+        files.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).partitionBy("document").text(folder)
+        if direct:  # into the folder that was just made or emptied
+            dealt.select("document", "piece", "html").mapInArrow(_written(folder), "document string").count()
         manifest = kept.where("piece = 0").select("pi", "doc_name", "document")
         manifest.write.mode("overwrite").parquet(f"{folder}/_manifest")
     finally:

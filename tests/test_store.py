@@ -117,3 +117,20 @@ def test_every_pi_gets_a_document_of_its_own(spark, tmp_path):
     for r in whole_statements(pieces).collect():
         written = "".join(p.value for p in spark.read.text(f"{tmp_path}/documents/document={manifest[r.pi].document}").collect())
         assert written == r.html and r.html.endswith("</html>") and r.html.count("<tr>") == {"a b": 2, "a+b": 2501}[r.pi]
+
+
+def test_documents_are_files_without_company_and_replace_older_ones(spark, tmp_path):
+    # Made-up documents; the first has two pieces.
+    rows = [("a", "U_a", 0, "<p>é"), ("a", "U_a", 1, "</p>"), ("b", "U_b", 0, "<p></p>")]
+    pieces = spark.createDataFrame(rows, "pi string, doc_name string, piece long, html string")
+    assert write_statements(pieces, f"{tmp_path}/documents") == 2
+    assert write_statements(pieces.where("pi = 'a'"), f"{tmp_path}/documents") == 1
+    (only,) = (tmp_path / "documents").glob("document=*")
+    assert [(p.name, p.read_text("utf-8")) for p in only.iterdir()] == [("part-00000000.txt", "<p>é\n</p>\n")]
+
+
+def test_documents_reach_filesystems_that_only_spark_opens(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.letters.link./out", f"file://{tmp_path}")
+    pieces = spark.createDataFrame([("a", "U_a", 0, "<p></p>")], "pi string, doc_name string, piece long, html string")
+    assert write_statements(pieces, "viewfs://letters/out/documents") == 1
+    assert [r.value for r in spark.read.text("viewfs://letters/out/documents").collect()] == ["<p></p>"]
