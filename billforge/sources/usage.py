@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,16 +112,32 @@ def read_usage_csv(
     else:
         rel = F.col("_path")
     df = df.withColumn("source_file", rel)
-    df = ordered_position(df, "source_file", ["_block", "_rowid"], chunk="_block", position_col="_pos")
-    df = df.withColumn("line_no", (F.col("_pos") + 1).cast("long"))
+    df = with_line_numbers(df)
     df = df.withColumn("feed_month", F.regexp_extract(F.col("source_file"), r"([^/]+)/feeds/[^/]*$", 1))
     df = df.withColumn("feed_rank", feed_rank(F.col("source_file"), policy))
     require_usage_columns(df)
-    internal = {"source_file", "line_no", "feed_month", "feed_rank", "_path", "_block", "_rowid", "_pos"}
+    internal = {"source_file", "line_no", "feed_month", "feed_rank", "_path", "_block", "_rowid"}
     extras = [c for c in df.columns if c not in set(S.USAGE_NAMES) | internal]
     return df.select("source_file", "line_no", "feed_month", "feed_rank", *S.USAGE_NAMES, *extras)
 
 
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Add `line_no`, which counts the lines of each `source_file` with the header as line 1.
+
+    A task reads a block of a file from start to end, so `_rowid` rises by one
+    from row to row of a `_block`. The number of a row follows from the first
+    id of its block and the length of the blocks before it. These come from one
+    row for each block, which is sent to the lines; the lines stay where they
+    were read.
+    """
+    blocks = rows.groupBy("source_file", "_block").agg(F.min("_rowid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 2
+    blocks = blocks.select("source_file", "_block", shift.alias("_shift"))
+    d = rows.join(F.broadcast(blocks), ["source_file", "_block"])
+    return d.withColumn("line_no", (F.col("_rowid") + F.col("_shift")).cast("long")).drop("_shift")
+
+
 def _split_header(line: str) -> list[str]:
     """Header fields of a '|'-quoted CSV line."""
     import csv
