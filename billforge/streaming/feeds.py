@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billforge import schema as S
-from billforge.operators.allocate import ordered_position
 from billforge.plans.usage_review import LineClassifier, added_up, month_to_date
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sources.tables import BillingTables
-from billforge.sources.usage import feed_reader, typed_feed_columns
+from billforge.sources.usage import feed_reader, typed_feed_columns, with_line_numbers
 
 # Header every streamed feed carries, in feed order.
 FEED_HEADER = [h for _, _, h in S.USAGE_COLUMNS]
@@ -34,8 +33,7 @@ def _number_batch(batch: DataFrame, root: str) -> DataFrame:
         "source_file",
         F.when(F.col("_path").contains(prefix), F.substring_index(F.col("_path"), prefix, -1)).otherwise(F.col("_path")),
     )
-    d = ordered_position(d, "source_file", ["_block", "_rowid"], chunk="_block", position_col="_pos")
-    d = d.withColumn("line_no", (F.col("_pos") + 1).cast("long"))
+    d = with_line_numbers(d)
     d = d.withColumn("feed_month", F.regexp_extract(F.col("source_file"), r"([^/]+)/feeds/[^/]*$", 1))
     return d.select("source_file", "line_no", "feed_month", *S.USAGE_NAMES)
 
