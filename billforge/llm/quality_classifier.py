@@ -25,6 +25,9 @@ BITS = 18
 TRAINING_ROWS = 20_000
 #: A document is kept if its grade is the highest with at least this probability.
 KEEP = 0.5
+#: Texts become features up to this many bytes at a time. Each byte takes eight in several arrays,
+#: which then stay in a core's cache; with 1 MB at a time, tasks side by side wait for memory.
+GROUP_BYTES = 1 << 17
 
 _SAME = np.uint64(0xA24BAED4963EE407)
 _HEAD = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -112,7 +115,7 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Id, grade, features and their values of every text."""
     for batch in batches:
         numbered = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column(1)], ["row", "text"])
-        for row, data, offsets in textbatch.texts(iter([numbered])):
+        for row, data, offsets in textbatch.texts(iter([numbered]), GROUP_BYTES):
             owner, feature, value = text_features(data, offsets)
             edge = pa.array(np.searchsorted(owner, np.arange(len(row) + 1)), pa.int32())
             some = batch.slice(int(row[0]), len(row))
@@ -183,7 +186,7 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in textbatch.texts(batches):
+        for texts in textbatch.texts(batches, GROUP_BYTES):
             above = _above(model, texts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts[0], pa.int64()), pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
@@ -202,7 +205,7 @@ def select_documents(docs: DataFrame, model: OrdinalModel, keep: float = KEEP) -
         for batch in batches:
             number = pa.array(np.arange(batch.num_rows))
             numbered = pa.RecordBatch.from_arrays([number, batch.column(at)], ["row", "text"])
-            top = [_above(model, texts)[:, -1] for texts in textbatch.texts(iter([numbered]))]
+            top = [_above(model, texts)[:, -1] for texts in textbatch.texts(iter([numbered]), GROUP_BYTES)]
             if top:
                 yield batch.filter(pa.array(np.concatenate(top) >= keep))
 

@@ -53,8 +53,10 @@ def span_hash(h: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((h[end] - h[start]) * _power(_INVERSE, len(h))[start] + (end - start).astype(np.uint64))
 
 
-def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, bytes and offsets of the texts, in runs of about CHUNK_BYTES.
+def texts(
+    batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, bytes and offsets of the texts, in runs of up to `size` bytes; a longer text is alone.
 
     The first column holds the ids, the second the texts; a null text is empty.
     """
@@ -68,7 +70,7 @@ def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
         data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         first = 0
         while first < len(ids):
-            last = max(first + 1, int(np.searchsorted(at, at[first] + CHUNK_BYTES, "right")) - 1)
+            last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
             last = min(last, len(ids))
             yield ids[first:last], data[at[first] : at[last]], at[first : last + 1] - at[first]
             first = last

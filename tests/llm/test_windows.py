@@ -1,4 +1,4 @@
-"""Texts cut into windows keep every string of 100 bytes once, with its place."""
+"""Texts are taken in groups and windows of bounded size, and nothing is lost or changed by it."""
 
 import random
 from collections import Counter
@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from billforge.llm import repeated_passages
+from billforge.llm import quality_classifier, repeated_passages, textbatch
 
 
 @pytest.mark.parametrize("window", [1, 150, 1000])
@@ -23,3 +23,20 @@ def test_every_string_starts_in_one_window(monkeypatch, window):
             got.update((int(doc), int(begin[i]) + a, part[a : a + 100]) for a in range(len(part) - 99))
     want = Counter((i, a, t[a : a + 100].encode()) for i, t in enumerate(texts) if t for a in range(len(t) - 99))
     assert got == want and size <= 2 * window + 200
+
+
+def test_features_come_from_small_groups_of_texts():
+    draw = random.Random(1)
+    texts = [None, "", *(" ".join(draw.choices(["ab", "cdefgh", "#x", "y"], k=draw.randrange(9000))) for _ in range(60))]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+
+    def features(size):
+        found, largest = [], 0
+        for ids, data, offsets in textbatch.texts(iter([batch]), size):
+            owner, feature, value = quality_classifier.text_features(data, offsets)
+            found += zip(ids[owner].tolist(), feature.tolist(), value.tolist(), strict=True)
+            largest = max(largest, len(data))
+        return found, largest
+
+    whole, small = features(1 << 30), features(quality_classifier.GROUP_BYTES)
+    assert small[0] == whole[0] and small[1] <= 1 << 17 < whole[1]
