@@ -233,47 +233,69 @@ class MonthPipeline:
 
         return spend if self._materialize is not None else None
 
+    @cached_property
+    def budgeted(self) -> DataFrame:
+        """Classified lines with their PI budgets; `_reached`: one of the PI passes may spend on the line."""
+        b = self.pi_budgets.select(F.col("pi").alias("_bpi"), "_b_su", "_b_new")
+        lines = self.classified
+        d = lines.join(b, (enrich.spread_key(lines, "pi") == F.col("_bpi")) & F.col("pi").isNotNull(), "left").drop("_bpi")
+        subsidy = F.lit(self.rate(self.policy.subsidy_rate)).cast(S.MONEY)
+        reached = F.lit(False)
+        for eligible, budget in zip(self.PI_PASSES, (F.col("_b_su"), F.col("_b_new"), subsidy), strict=True):
+            reached = reached | F.coalesce(F.col(eligible) & (budget != 0), F.lit(False))
+        d = d.withColumn("_reached", reached)
+        return d.withColumn("_chunk", line_chunk("_rank", "source_file", "line_no", self.policy.chunk_lines))
+
     @cached_property
     def discount_input(self) -> DataFrame:
-        """Classified lines with their PI budgets, partitioned once by (PI, ordered chunk).
+        """The lines that a PI budget reaches, partitioned once by (PI, ordered chunk).
 
         The three PI passes run over this one partitioning; it is kept
         (memory and disk) for the passes and their stored summaries.
         """
-        b = self.pi_budgets.select(F.col("pi").alias("_bpi"), "_b_su", "_b_new")
-        lines = self.classified
-        d = lines.join(b, (enrich.spread_key(lines, "pi") == F.col("_bpi")) & F.col("pi").isNotNull(), "left").drop("_bpi")
-        d = d.withColumn("_kpi", F.struct(F.col("pi").alias("pi")))
-        d = d.withColumn("_chunk", line_chunk("_rank", "source_file", "line_no", self.policy.chunk_lines))
+        d = self.budgeted.filter("_reached").withColumn("_kpi", F.struct(F.col("pi").alias("pi")))
         d = d.repartition("_kpi", "_chunk")
         return d.persist(StorageLevel.MEMORY_AND_DISK) if self._materialize is not None else d
 
+    def _with_unreached(self, spent: DataFrame, *prefixes: str) -> DataFrame:
+        """The lines of the passes so far and all others, on which these spend nothing."""
+        rest = self.budgeted.filter(~F.col("_reached"))
+        for prefix in prefixes:
+            rest = rest.withColumns({f"{prefix}_touched": F.lit(False), f"{prefix}_applied": F.lit(None).cast(S.MONEY)})
+        return spent.drop("_kpi").unionByName(rest).drop("_reached", "_b_su", "_b_new")
+
     @cached_property
-    def after_su_credit(self) -> DataFrame:
-        """Each PI's exempt SU types credited at full cost, code 0005."""
-        p = self.policy
+    def _su_pass(self) -> DataFrame:
         return discounts.apply_credit_pass(
-            self.discount_input, "_kpi", F.col("_b_su"), F.col("_su_elig"), ORDER, "_chunk", "_su", p.su_credit_code,
-            spend=self._spend_with_stored_summary("su"),
+            self.discount_input, "_kpi", F.col("_b_su"), F.col("_su_elig"), ORDER, "_chunk", "_su",
+            self.policy.su_credit_code, spend=self._spend_with_stored_summary("su"),
         )
 
     @cached_property
-    def after_new_pi_credit(self) -> DataFrame:
-        """The new-PI welcome credit spent on credit-eligible lines, code 0002."""
-        p = self.policy
+    def _new_pi_pass(self) -> DataFrame:
         return discounts.apply_credit_pass(
-            self.after_su_credit, "_kpi", F.col("_b_new"), F.col("credit_eligible"), ORDER, "_chunk", "_new",
-            p.new_pi_credit_code, spend=self._spend_with_stored_summary("new"),
+            self._su_pass, "_kpi", F.col("_b_new"), F.col("credit_eligible"), ORDER, "_chunk", "_new",
+            self.policy.new_pi_credit_code, spend=self._spend_with_stored_summary("new"),
         )
 
+    @cached_property
+    def after_su_credit(self) -> DataFrame:
+        """Each PI's exempt SU types credited at full cost, code 0005."""
+        return self._with_unreached(self._su_pass, "_su")
+
+    @cached_property
+    def after_new_pi_credit(self) -> DataFrame:
+        """The new-PI welcome credit spent on credit-eligible lines, code 0002."""
+        return self._with_unreached(self._new_pi_pass, "_su", "_new")
+
     @cached_property
     def after_subsidy(self) -> DataFrame:
         """Project names derived, then the sponsor's subsidy spent per PI."""
-        d = enrich.derive_project(self.after_new_pi_credit)
         d = discounts.apply_subsidy_pass(
-            d, "_kpi", F.lit(self.rate(self.policy.subsidy_rate)), F.col("_sub_elig"), ORDER, "_chunk",
+            self._new_pi_pass, "_kpi", F.lit(self.rate(self.policy.subsidy_rate)), F.col("_sub_elig"), ORDER, "_chunk",
             spend=self._spend_with_stored_summary("subsidy"),
         )
+        d = enrich.derive_project(self._with_unreached(d, "_su", "_new", "_sub"))
         # The group pass reads these lines three ways (grouped, ungrouped, group
         # totals); keeping them avoids re-running the PI passes for each. Their
         # lineage is short: the kept input and the stored summaries.
@@ -289,7 +311,7 @@ class MonthPipeline:
         d = prepay.attach_prepay_group(self.after_subsidy, self.project_groups)
         d = prepay.apply_prepayments(d, self.opening, ORDER, "_chunk", prefix="_pp",
                                      spend=self._spend_with_stored_summary("prepay"), eligible=self.takes_prepayment(d))
-        return d.drop("_kpi", "_b_su", "_b_new")
+        return d
 
     def release(self) -> None:
         """Free the kept discount stages once the discounted lines are stored."""

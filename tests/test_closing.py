@@ -48,6 +48,15 @@ def test_only_a_null_cost_that_a_budget_reaches_stops_the_close(spark):
     assert [tuple(r) for r in without_cost(credited)] == [(credited.source_file, credited.line_no)]
 
 
+def test_only_lines_that_a_pi_budget_reaches_go_through_the_pi_passes(spark):
+    p = MonthPipeline(load_tables(spark, data_dir("sf0.001")), MONTH)
+    key = ["source_file", "line_no"]
+    reached = p.discount_input.select(key)
+    touched = p.after_subsidy.filter("_su_touched OR _new_touched OR _sub_touched").select(key)
+    assert reached.count() < p.classified.count() == p.after_subsidy.count()
+    assert not touched.isEmpty() and touched.exceptAll(reached).isEmpty()
+
+
 def test_a_failed_close_writes_nothing(spark, tmp_path):
     with pytest.raises(BillingCheckError):
         close_month(load_tables(spark, data_dir("sf0.001")), "2025-12", Workspace(spark, f"{tmp_path}/billing"))
