@@ -75,25 +75,31 @@ class BudgetPass:
     table (one row per key and chunk) that carries each chunk's starting
     offset and peak; `apply` joins it back and adds the touched and applied
     columns. A caller chaining several passes can store each summary (it is
-    small) so that the plan of the lines stays one straight chain.
+    small) so that the plan of the lines stays one straight chain. Without a
+    `chunk` column each key's lines are one chunk, which needs no summary.
     """
 
-    def __init__(self, key: str, chunk: str, budget: Column, balance: Column, order: Sequence[str],
+    def __init__(self, key: str, chunk: str | None, budget: Column, balance: Column, order: Sequence[str],
                  eligible: Column | None = None, touched_col: str = "touched", applied_col: str = "applied"):
         self.key, self.chunk = key, chunk
         self.budget, self.balance, self.order = budget, balance, list(order)
         self.eligible = eligible
         self.touched_col, self.applied_col = touched_col, applied_col
 
+    def spend(self, df: DataFrame) -> DataFrame:
+        """All steps, with the summary computed from the same lines."""
+        local = self.local(df)
+        return self.apply(local, self.summary(local) if self.chunk else None)
+
     def local(self, df: DataFrame) -> DataFrame:
-        k, c = self.key, self.chunk
+        part = [self.key, self.chunk] if self.chunk else [self.key]
         elig = F.coalesce(self.eligible, F.lit(False)) if self.eligible is not None else F.lit(True)
         d = (
             df.withColumn("_e", elig)
             .withColumn("_bb", F.when(F.col("_e"), self.balance.cast(MONEY)))
             .withColumn("_bz", F.coalesce(F.col("_bb"), F.lit(0).cast(MONEY)))
         )
-        w = Window.partitionBy(k, c).orderBy(*self.order)
+        w = Window.partitionBy(*part).orderBy(*self.order)
         d = d.withColumn("_lr", F.sum("_bz").over(w.rowsBetween(_UNBOUNDED, Window.currentRow)))
         return d.withColumn("_lp", F.max(F.when(F.col("_e"), F.col("_lr"))).over(w.rowsBetween(_UNBOUNDED, -1)))
 
@@ -108,11 +114,11 @@ class BudgetPass:
         s = s.withColumn("_p", F.max(F.col("_o") + F.col("_m")).over(across))
         return s.select(k, c, "_o", "_p")
 
-    def apply(self, local: DataFrame, summary: DataFrame) -> DataFrame:
-        k, c = self.key, self.chunk
-        d = local.join(summary, on=[k, c], how="left")
-        run = F.col("_o") + F.col("_lr")
-        peak = F.greatest(F.col("_p"), F.col("_o") + F.col("_lp"))
+    def apply(self, local: DataFrame, summary: DataFrame | None) -> DataFrame:
+        d, run, peak = local, F.col("_lr"), F.col("_lp")
+        if summary is not None:
+            d = local.join(summary, on=[self.key, self.chunk], how="left")
+            run, peak = F.col("_o") + run, F.greatest(F.col("_p"), F.col("_o") + peak)
         b_total = self.budget.cast(MONEY)
         touched = (
             F.col("_e")
@@ -156,10 +162,8 @@ def allocate_budget(
     makes the job fail when the result is computed.
     """
     df, k, made_key = _key_struct(df, key)
-    df, c, made_chunk = _chunk_col(df, chunk)
-    p = BudgetPass(k, c, budget, balance, order, eligible, touched_col, applied_col)
-    local = p.local(df)
-    out = p.apply(local, p.summary(local))
+    df, c, made_chunk = _chunk_col(df, chunk) if chunk is not None else (df, None, False)
+    out = BudgetPass(k, c, budget, balance, order, eligible, touched_col, applied_col).spend(df)
     return out.drop(*(["_k"] if made_key else []), *(["_c"] if made_chunk else []))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from billforge.functions.months import month_date, month_literal, months_between_whole
 from billforge.functions.text import append_code
-from billforge.operators.allocate import BudgetPass, _chunk_col, _key_struct
+from billforge.operators.allocate import BudgetPass, _key_struct
 from billforge.schema import MONEY
 
 
@@ -64,7 +64,7 @@ def pi_budgets(
     month: str,
     new_pi_credit: str,
 ) -> DataFrame:
-    """Per named PI: SU-credit budget, new-PI budget, age and ledger entry.
+    """Per named PI: SU-credit budget, new-PI budget, age, ledger entry, number of lines, and whether any is `_prepaid`.
 
     SU credit: the total cost of the PI's exempt lines. New-PI credit: the
     month's credit amount at age 0 with an eligible line, the ledger's initial
@@ -76,6 +76,8 @@ def pi_budgets(
         .agg(
             F.sum(F.when(F.col("_su_elig"), F.col("cost"))).alias("_b_su"),
             F.bool_or(F.col("credit_eligible")).alias("has_eligible"),
+            F.count(F.lit(1)).alias("lines"),
+            F.bool_or("_prepaid").alias("prepaid"),
         )
     )
     age = pi_age(lines, credit_ledger, month)
@@ -98,6 +100,8 @@ def pi_budgets(
         F.col("_init").alias("ledger_initial"),
         F.col("_used1").alias("ledger_used_1"),
         F.col("_used2").alias("ledger_used_2"),
+        "lines",
+        "prepaid",
     )
 
 
@@ -117,11 +121,9 @@ def _spend(
     per-chunk summary, for instance to store the summary first.
     """
     d, k, made_key = _key_struct(d, key)
-    d, c, made_chunk = _chunk_col(d, chunk)
-    bp = BudgetPass(k, c, budget, F.col("pi_balance"), order, eligible, f"{prefix}_touched", f"{prefix}_applied")
-    local = bp.local(d)
-    out = spend(local, bp) if spend is not None else bp.apply(local, bp.summary(local))
-    return out.drop(*(["_k"] if made_key else []), *(["_c"] if made_chunk else []))
+    bp = BudgetPass(k, chunk, budget, F.col("pi_balance"), order, eligible, f"{prefix}_touched", f"{prefix}_applied")
+    out = spend(bp.local(d), bp) if spend is not None else bp.spend(d)
+    return out.drop("_k") if made_key else out
 
 
 def apply_credit_pass(

@@ -153,14 +153,15 @@ def institution_by_email(emails: DataFrame, domains: DataFrame, email_col: str =
     )
 
 
-def assign_institution(usage: DataFrame, domains: DataFrame) -> DataFrame:
+def assign_institution(usage: DataFrame, domains: DataFrame, by_pi: DataFrame | None = None) -> DataFrame:
     """Set each line's institution from its PI's e-mail; a NULL PI keeps its own.
 
-    The suffix search runs once per distinct PI, not per line.
+    The suffix search runs once per distinct PI, not per line. `by_pi` may give
+    its result (see `institution_by_email`) for at least the PIs of the lines.
     """
-    by_pi = institution_by_email(usage.select(F.col("pi").alias("email")), domains).select(
-        F.col("email").alias("_pi"), F.col("institution").alias("_inst")
-    )
+    if by_pi is None:
+        by_pi = institution_by_email(usage.select(F.col("pi").alias("email")), domains)
+    by_pi = by_pi.select(F.col("email").alias("_pi"), F.col("institution").alias("_inst"))
     joined = usage.join(by_pi, (spread_key(usage, "pi") == F.col("_pi")) & F.col("pi").isNotNull(), "left")
     return joined.withColumn(
         "institution", F.when(F.col("pi").isNull(), F.col("institution")).otherwise(F.col("_inst"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billforge.functions.months import month_date, month_literal, month_text, normalize_month
 from billforge.functions.text import yes_flag
-from billforge.operators.allocate import BudgetPass, _chunk_col, _key_struct
+from billforge.operators.allocate import BudgetPass, _key_struct
 from billforge.operators.classify import payable
 from billforge.operators.enrich import institution_by_email
 from billforge.schema import MONEY
@@ -93,22 +93,22 @@ def attach_prepay_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 def apply_prepayments(
     lines: DataFrame, opening: DataFrame, order, chunk: str | None, prefix: str = "_pp", spend=None,
-    eligible: Column | None = None,
+    eligible: Column | None = None, keep=None,
 ) -> DataFrame:
     """Draw each group's opening balance across its lines: all of them, or the `eligible` ones.
 
     Lines without a group bypass the window entirely, so the many lines with
     no group never pile into one partition. Every line of a group gets the
-    group's balance after the drawdown.
+    group's balance after the drawdown. `keep` may store the grouped lines,
+    which are read several times, and return the stored copy.
     """
     op = opening.select(F.col("group_name").alias("_og"), F.col("opening").alias("_open"))
     grouped = lines.filter(F.col("group_name").isNotNull()).join(op, F.col("group_name") == F.col("_og"), "left")
     grouped, k, made_key = _key_struct(grouped, "group_name")
-    grouped, c, made_chunk = _chunk_col(grouped, chunk)
-    bp = BudgetPass(k, c, F.col("_open"), F.col("pi_balance"), order, eligible, f"{prefix}_touched", f"{prefix}_applied")
-    local = bp.local(grouped)
-    grouped = spend(local, bp) if spend is not None else bp.apply(local, bp.summary(local))
-    grouped = grouped.drop(*(["_k"] if made_key else []), *(["_c"] if made_chunk else []))
+    grouped = keep(grouped) if keep is not None else grouped
+    bp = BudgetPass(k, chunk, F.col("_open"), F.col("pi_balance"), order, eligible, f"{prefix}_touched", f"{prefix}_applied")
+    grouped = spend(bp.local(grouped), bp) if spend is not None else bp.spend(grouped)
+    grouped = grouped.drop("_k") if made_key else grouped
     spent = grouped.groupBy("group_name").agg(
         F.sum(F.when(F.col(f"{prefix}_touched"), F.col(f"{prefix}_applied"))).alias("_spent")
     ).select(F.col("group_name").alias("_sg"), "_spent")

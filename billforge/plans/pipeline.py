@@ -72,7 +72,7 @@ class MonthPipeline:
 
     @cached_property
     def alias_resolution(self) -> DataFrame:
-        return enrich.alias_resolution(self.aliases)
+        return self._keep(enrich.alias_resolution(self.aliases), "alias_resolution")
 
     @cached_property
     def domains(self) -> DataFrame:
@@ -101,11 +101,13 @@ class MonthPipeline:
     @cached_property
     def opening(self) -> DataFrame:
         t = self.tables
-        return prepay.prepay_opening_balance(t.prepay_contacts, t.prepay_credits, t.prepay_debits, self.month)
+        opening = prepay.prepay_opening_balance(t.prepay_contacts, t.prepay_credits, t.prepay_debits, self.month)
+        return self._keep(opening, "opening")
 
     @cached_property
     def project_groups(self) -> DataFrame:
-        return prepay.project_groups(self.memberships, self.tables.prepay_contacts, self.domains)
+        groups = prepay.project_groups(self.memberships, self.tables.prepay_contacts, self.domains)
+        return self._keep(groups, "project_groups")
 
     def rate(self, name: str) -> str:
         value = self.rates.get(name)
@@ -135,9 +137,24 @@ class MonthPipeline:
     def alias_resolved(self) -> DataFrame:
         return enrich.resolve_aliases(self.registry_enriched.withColumn("pi_in", F.col("pi")), self.alias_resolution)
 
+    @cached_property
+    def pi_institutions(self) -> DataFrame | None:
+        """(email, institution) of every PI that the registry or the month's lines name.
+
+        Stored, so that the planner knows its size and leaves the lines where
+        they are if it is small. None when stages are not stored; the PIs are
+        then taken from the lines.
+        """
+        if self._materialize is None:
+            return None
+        named = self.registry_flat.select("pi").unionByName(self.normalized.select("pi"))
+        resolved = enrich.resolve_aliases(named.filter(F.col("pi").isNotNull()).distinct(), self.alias_resolution)
+        by_pi = enrich.institution_by_email(resolved.withColumnRenamed("pi", "email"), self.domains)
+        return self._keep(by_pi, "pi_institutions")
+
     @cached_property
     def institution_assigned(self) -> DataFrame:
-        return enrich.assign_institution(self.alias_resolved, self.domains)
+        return enrich.assign_institution(self.alias_resolved, self.domains, self.pi_institutions)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -147,7 +164,7 @@ class MonthPipeline:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Billability and missing PIs, plus each line's eligibility for each discount.
+        """Billability and missing PIs, plus each line's eligibility for each discount; `_prepaid`: has a prepaid group.
 
         Materialised: the checks, the discounts and several reports reuse it.
         """
@@ -159,6 +176,9 @@ class MonthPipeline:
         d = discounts.su_credit_lines(d, self.policy_split, col="_su_elig")
         d = classify.credit_eligible(d, self.rates, self.partners, self.policy, col="credit_eligible")
         d = classify.subsidy_eligible(d, self.policy, col="_sub_elig")
+        groups = self.project_groups.select(F.col("project").alias("_p"))
+        d = d.join(groups, enrich.project_name(F.col("allocation")) == F.col("_p"), "left")
+        d = d.withColumn("_prepaid", F.col("_p").isNotNull() | F.col("group_name").isNotNull()).drop("_p")
         return self._keep(d, "classified")
 
     @cached_property
@@ -179,6 +199,8 @@ class MonthPipeline:
 
     # The eligibility column of each PI pass, in the order the passes run.
     PI_PASSES = ("_su_elig", "credit_eligible", "_sub_elig")
+    # Everything else that the PI passes read or change on a line.
+    PI_PASS_COLUMNS = ("pi", "_chunk", *ORDER, "_b_su", "_b_new", "credit", "credit_code", "subsidy", "balance", "pi_balance")
 
     def null_cost_lines(self, pi_passes: int = 3, prepay_pass: bool = True) -> DataFrame:
         """Lines with no cost that are eligible for a budget other than zero: one of
@@ -233,10 +255,13 @@ class MonthPipeline:
 
         return spend if self._materialize is not None else None
 
+    def _spend_pi_budget(self, name: str):
+        return self._spend_with_stored_summary(name) if self.pi_chunk else None
+
     @cached_property
     def budgeted(self) -> DataFrame:
         """Classified lines with their PI budgets; `_reached`: one of the PI passes may spend on the line."""
-        b = self.pi_budgets.select(F.col("pi").alias("_bpi"), "_b_su", "_b_new")
+        b = self.pi_budgets.select(F.col("pi").alias("_bpi"), "_b_su", "_b_new", F.col("prepaid").alias("_pi_prepaid"))
         lines = self.classified
         d = lines.join(b, (enrich.spread_key(lines, "pi") == F.col("_bpi")) & F.col("pi").isNotNull(), "left").drop("_bpi")
         subsidy = F.lit(self.rate(self.policy.subsidy_rate)).cast(S.MONEY)
@@ -247,35 +272,53 @@ class MonthPipeline:
         return d.withColumn("_chunk", line_chunk("_rank", "source_file", "line_no", self.policy.chunk_lines))
 
     @cached_property
-    def discount_input(self) -> DataFrame:
-        """The lines that a PI budget reaches, partitioned once by (PI, ordered chunk).
+    def pi_chunk(self) -> str | None:
+        """The column that cuts the lines of a PI into chunks; None if no PI has more lines than a chunk may."""
+        if self._materialize is None:
+            return "_chunk"
+        return None if self.pi_budgets.filter(F.col("lines") > self.policy.chunk_lines).isEmpty() else "_chunk"
 
-        The three PI passes run over this one partitioning; it is kept
-        (memory and disk) for the passes and their stored summaries.
+    @cached_property
+    def discount_input(self) -> DataFrame:
+        """The lines that a PI budget reaches.
+
+        The three PI passes run over one partitioning of them. If some PI has
+        very many lines, that is by (PI, ordered chunk), and it is kept (memory
+        and disk) for the passes and their stored summaries. Otherwise it is by
+        PI, and the passes follow each other without a stop. Columns that no
+        pass needs travel as one, `_line`, so that no step takes them apart.
+        The key tells whether the PI has lines of prepaid groups, so the lines
+        of such PIs can be had without running the passes for all others.
         """
-        d = self.budgeted.filter("_reached").withColumn("_kpi", F.struct(F.col("pi").alias("pi")))
+        d = self.budgeted.filter("_reached")
+        used = [c for c in d.columns if c in self.PI_PASSES + self.PI_PASS_COLUMNS]
+        line = F.struct(*[c for c in d.columns if c not in (*used, "_pi_prepaid")]).alias("_line")
+        d = d.select(F.struct("pi", "_pi_prepaid").alias("_kpi"), *used, line)
+        if self.pi_chunk is None:
+            return d
         d = d.repartition("_kpi", "_chunk")
         return d.persist(StorageLevel.MEMORY_AND_DISK) if self._materialize is not None else d
 
     def _with_unreached(self, spent: DataFrame, *prefixes: str) -> DataFrame:
         """The lines of the passes so far and all others, on which these spend nothing."""
-        rest = self.budgeted.filter(~F.col("_reached"))
+        rest = self.budgeted.filter(~F.col("_reached")).withColumn("_pi_prepaid", F.col("_prepaid"))
         for prefix in prefixes:
             rest = rest.withColumns({f"{prefix}_touched": F.lit(False), f"{prefix}_applied": F.lit(None).cast(S.MONEY)})
-        return spent.drop("_kpi").unionByName(rest).drop("_reached", "_b_su", "_b_new")
+        spent = spent.select("*", "_line.*", "_kpi._pi_prepaid").drop("_kpi", "_line")
+        return spent.unionByName(rest).drop("_reached", "_b_su", "_b_new")
 
     @cached_property
     def _su_pass(self) -> DataFrame:
         return discounts.apply_credit_pass(
-            self.discount_input, "_kpi", F.col("_b_su"), F.col("_su_elig"), ORDER, "_chunk", "_su",
-            self.policy.su_credit_code, spend=self._spend_with_stored_summary("su"),
+            self.discount_input, "_kpi", F.col("_b_su"), F.col("_su_elig"), ORDER, self.pi_chunk, "_su",
+            self.policy.su_credit_code, spend=self._spend_pi_budget("su"),
         )
 
     @cached_property
     def _new_pi_pass(self) -> DataFrame:
         return discounts.apply_credit_pass(
-            self._su_pass, "_kpi", F.col("_b_new"), F.col("credit_eligible"), ORDER, "_chunk", "_new",
-            self.policy.new_pi_credit_code, spend=self._spend_with_stored_summary("new"),
+            self._su_pass, "_kpi", F.col("_b_new"), F.col("credit_eligible"), ORDER, self.pi_chunk, "_new",
+            self.policy.new_pi_credit_code, spend=self._spend_pi_budget("new"),
         )
 
     @cached_property
@@ -292,33 +335,33 @@ class MonthPipeline:
     def after_subsidy(self) -> DataFrame:
         """Project names derived, then the sponsor's subsidy spent per PI."""
         d = discounts.apply_subsidy_pass(
-            self._new_pi_pass, "_kpi", F.lit(self.rate(self.policy.subsidy_rate)), F.col("_sub_elig"), ORDER, "_chunk",
-            spend=self._spend_with_stored_summary("subsidy"),
+            self._new_pi_pass, "_kpi", F.lit(self.rate(self.policy.subsidy_rate)), F.col("_sub_elig"), ORDER,
+            self.pi_chunk, spend=self._spend_pi_budget("subsidy"),
         )
-        d = enrich.derive_project(self._with_unreached(d, "_su", "_new", "_sub"))
-        # The group pass reads these lines three ways (grouped, ungrouped, group
-        # totals); keeping them avoids re-running the PI passes for each. Their
-        # lineage is short: the kept input and the stored summaries.
-        return d.persist(StorageLevel.MEMORY_AND_DISK) if self._materialize is not None else d
+        return enrich.derive_project(self._with_unreached(d, "_su", "_new", "_sub"))
 
     @cached_property
     def discounted(self) -> DataFrame:
         """All four discounts applied; keeps each pass's touched/applied columns.
 
         Lines without a prepaid group bypass the group pass; the grouped ones
-        are partitioned by (group, ordered chunk).
+        are stored and then partitioned by (group, ordered chunk).
         """
+        def keep(grouped: DataFrame) -> DataFrame:
+            # all grouped lines pass this filter, which the planner moves to where lines are read
+            return self._keep(grouped.filter("_pi_prepaid AND _prepaid"), "prepaid_lines")
+
         d = prepay.attach_prepay_group(self.after_subsidy, self.project_groups)
         d = prepay.apply_prepayments(d, self.opening, ORDER, "_chunk", prefix="_pp",
-                                     spend=self._spend_with_stored_summary("prepay"), eligible=self.takes_prepayment(d))
-        return d
+                                     spend=self._spend_with_stored_summary("prepay"), eligible=self.takes_prepayment(d),
+                                     keep=keep)
+        return d.drop("_prepaid", "_pi_prepaid")
 
     def release(self) -> None:
-        """Free the kept discount stages once the discounted lines are stored."""
-        for name in ("after_subsidy", "discount_input"):
-            kept = self.__dict__.get(name)
-            if kept is not None:
-                kept.unpersist()
+        """Free the lines kept for the PI passes once the discounted lines are stored."""
+        kept = self.__dict__.get("discount_input")
+        if kept is not None:
+            kept.unpersist()
 
 
 def facts_of(work: DataFrame) -> DataFrame:

@@ -33,8 +33,10 @@ class MissingColumnsError(ValueError):
 
 def feed_name(source_file: Column) -> Column:
     """Feed name of a file `.../{feed} {month}.csv`."""
-    base = F.regexp_extract(source_file, r"([^/]*)$", 1)
-    return F.regexp_extract(base, r"^(.*) [^ ]*\.csv$", 1)
+    base = F.substring_index(source_file, "/", -1)
+    last = F.substring_index(base, " ", -1)
+    named = base.contains(" ") & last.endswith(".csv")
+    return F.when(named, F.left(base, F.length(base) - F.length(last) - 1)).otherwise(F.lit(""))
 
 
 def feed_rank(source_file: Column, policy: BillingPolicy = DEFAULT_POLICY) -> Column:

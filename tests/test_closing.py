@@ -1,17 +1,20 @@
 """What stops a close, what a close leaves behind, and how its reports are written."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from billforge import schema as S
 from billforge.functions.text import dollar_text
 from billforge.operators.checks import BillingCheckError
 from billforge.operators.prepay import account_history
 from billforge.plans import jobs
 from billforge.plans.close import close_month
 from billforge.plans.pipeline import MonthPipeline
-from billforge.plans.store import Workspace
+from billforge.plans.store import Workspace, new_workspace
+from billforge.policy import DEFAULT_POLICY
 from billforge.sinks import reports as report_sink
 from billforge.sources.rates import rates_as_of
 from billforge.sources.tables import load_tables, read_table
@@ -57,6 +60,16 @@ def test_only_lines_that_a_pi_budget_reaches_go_through_the_pi_passes(spark):
     assert not touched.isEmpty() and touched.exceptAll(reached).isEmpty()
 
 
+def test_pi_passes_stop_between_chunks_only_if_a_pi_has_more_lines(spark):
+    found = {}
+    for chunk_lines in (3, 1_000_000):
+        policy = replace(DEFAULT_POLICY, chunk_lines=chunk_lines)
+        p = MonthPipeline(load_tables(spark, data_dir("sf0.001")), MONTH, policy, materialize=new_workspace(spark, "chunks").materialize)
+        found[p.discount_input.is_cached] = rows_of(p.discounted.select(*S.FACT_NAMES))
+        p.release()
+    assert found[True] == found[False]
+
+
 def test_a_failed_close_writes_nothing(spark, tmp_path):
     with pytest.raises(BillingCheckError):
         close_month(load_tables(spark, data_dir("sf0.001")), "2025-12", Workspace(spark, f"{tmp_path}/billing"))
