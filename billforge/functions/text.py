@@ -38,12 +38,13 @@ def plain_text(c: Column) -> Column:
     """Text of a decimal with at least one decimal place, never in exponent form.
 
     A cast alone writes a zero with many places as 0E-13 when ANSI mode is
-    off. A number of 1 or more has no exponent, so the places are taken from
-    the amount plus one.
+    off. A number of 1 or more has no exponent, so the places of such a number
+    are taken from the amount plus one.
     """
-    size = F.abs(c)
+    size, text = F.abs(c), c.cast("string")
     places = F.substring_index((size + F.lit(1)).cast("string"), ".", -1)
-    return F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.floor(size).cast("string"), F.lit("."), places)
+    plain = F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.floor(size).cast("string"), F.lit("."), places)
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def dollar_text(c: Column) -> Column:

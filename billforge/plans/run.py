@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -30,6 +32,9 @@ from billforge.sources.tables import BillingTables
 
 ARTIFACTS_SCHEMA = T.StructType([T.StructField("artifact", T.StringType()), T.StructField("rows", T.LongType())])
 
+# Reports that pick lines of the month and leave them where they are.
+LINE_REPORTS = ("report_billable", "report_nonbillable", "report_vendor", "report_unmanaged_prepay", "report_test_cluster")
+
 
 def month_reports(closed: ClosedMonth, policy: BillingPolicy = DEFAULT_POLICY) -> dict[str, DataFrame]:
     """The monthly reports of a closed month, each with its input-order columns."""
@@ -50,13 +55,22 @@ def month_reports(closed: ClosedMonth, policy: BillingPolicy = DEFAULT_POLICY) -
 def export_reports(
     closed: ClosedMonth, root: str, run_id: str, policy: BillingPolicy = DEFAULT_POLICY
 ) -> list[tuple[str, str, int]]:
-    """Publish every report and write every statement: (artifact, path, rows)."""
+    """Publish every report and write every statement: (artifact, path, rows).
+
+    The lines are brought into input order once, for all reports, and kept
+    (memory and disk) until these are written.
+    """
     out = []
-    for artifact, df in month_reports(closed, policy).items():
-        copies, rows = report_sink.publish_report(
-            df, root, REPORT_FILES[artifact], closed.month, run_id, reports.HEADER_OVERRIDES.get(artifact)
-        )
-        out.append((artifact, copies[0][1], rows))
+    lines = report_sink.in_ranges(closed.lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for artifact, df in month_reports(replace(closed, lines=lines), policy).items():
+            copies, rows = report_sink.publish_report(
+                df, root, REPORT_FILES[artifact], closed.month, run_id, reports.HEADER_OVERRIDES.get(artifact),
+                dealt=artifact in LINE_REPORTS,
+            )
+            out.append((artifact, copies[0][1], rows))
+    finally:
+        lines.unpersist()
     rows = reports.report_pi_statements(closed.lines, policy)
     pieces = statement_sink.statement_pieces(rows, closed.lines, closed.month, policy)
     folder = f"{root.rstrip('/')}/statements/{closed.month}/run_id={run_id}"

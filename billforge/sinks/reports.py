@@ -10,7 +10,10 @@ from pyspark.sql import types as T
 from billforge import schema as S
 from billforge.functions.text import plain_text
 from billforge.operators.allocate import ordered_position
-from billforge.sources.usage import ORDER
+from billforge.sources.usage import ORDER, with_order
+
+# Records that one task sorts and writes as a part of a report.
+PART_RECORDS = 250_000
 
 # File names of the monthly reports.
 REPORT_FILES = {
@@ -43,23 +46,27 @@ def _csv_line(fields: list[Column]) -> Column:
     )
 
 
-def report_text(report: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
-    """The report as CSV records (`text`): the header, then a record for each row.
+def _records(report: DataFrame, headers: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The report as CSV records (`text`): the header, a record for each row, and what the rows are sorted by.
 
-    Rows come in input order when the report carries the order columns, else
-    in the order of their text. The sort deals the records out by range, so
-    no task holds the whole report.
+    That is the input order when the report carries the order columns, then
+    the text.
     """
     names = {**S.HEADERS, **(headers or {})}
     order = [c for c in ORDER if c in report.columns]
     cols = [c for c in report.columns if c not in ORDER]
-    rows = report.select(
-        F.lit(1).alias("_part"), *order, _csv_line([_cell(F.col(c), report.schema[c].dataType) for c in cols]).alias("text")
-    )
-    head = report.sparkSession.range(1).select(
-        F.lit(0).alias("_part"), _csv_line([F.lit(names.get(c, c)) for c in cols]).alias("text")
-    )
-    return head.unionByName(rows, allowMissingColumns=True).orderBy("_part", *order, "text").select("text")
+    rows = report.select(*order, _csv_line([_cell(F.col(c), report.schema[c].dataType) for c in cols]).alias("text"))
+    head = report.sparkSession.range(0, 1, 1, 1).select(_csv_line([F.lit(names.get(c, c)) for c in cols]).alias("text"))
+    return head, rows, [*order, "text"]
+
+
+def in_ranges(lines: DataFrame) -> DataFrame:
+    """The lines with their order columns, dealt out by ranges of the input order.
+
+    Reports that pick some of these lines find them in the right partitions
+    and only sort within each (see `publish_report`).
+    """
+    return with_order(lines).repartitionByRange(max(1, -(-lines.count() // PART_RECORDS)), *ORDER)
 
 
 def write_report(
@@ -75,7 +82,8 @@ def write_report(
     when read by name: one header, also for an empty report, then the rows.
     """
     target = f"{folder.rstrip('/')}/{name} {month}.csv"
-    report_text(report, headers).write.mode("overwrite").text(target)
+    head, rows, keys = _records(report, headers)
+    head.unionByName(rows.orderBy(*keys).select("text")).write.mode("overwrite").text(target)
     return target
 
 
@@ -98,23 +106,29 @@ def publish_report(
     month: str,
     run_id: str,
     headers: dict[str, str] | None = None,
+    dealt: bool = False,
 ) -> tuple[list[tuple[str, str]], int]:
     """Write the current copy `reports/M/{name} M.csv` and the archive copy
     `reports/M/archive/{name} M {run_id}.csv`; returns both and the row count.
 
     Publishing again with the same run id replaces both; another run id adds
-    one archive copy. The report is computed once for both copies.
+    one archive copy. The report is computed once for both copies, and written
+    in parts of some PART_RECORDS records. `dealt` says that its rows already
+    lie in ranges of the input order (see `in_ranges`).
     """
     month_dir = f"{root.rstrip('/')}/reports/{month}"
     copies = [
         ("current", f"{month_dir}/{name} {month}.csv"),
         ("archive", f"{month_dir}/archive/{name} {month} {run_id}.csv"),
     ]
-    text = report_text(report, headers).persist(StorageLevel.MEMORY_AND_DISK)
+    head, records, keys = _records(report, headers)
+    records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = text.count() - 1
+        rows = records.count()
+        ranges = records if dealt else records.repartitionByRange(max(1, -(-rows // PART_RECORDS)), *keys)
+        text = head.unionByName(ranges.sortWithinPartitions(*keys).select("text"))
         for _, path in copies:
             text.write.mode("overwrite").text(path)
     finally:
-        text.unpersist()
+        records.unpersist()
     return copies, rows

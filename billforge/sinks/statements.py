@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billforge import schema as S
-from billforge.operators.reports import PREPAY_COLUMNS, STATEMENT_GROUP_COLUMNS
+from billforge.operators.reports import PREPAY_COLUMNS, STATEMENT_GROUP_COLUMNS, STATEMENT_MONEY
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sources.usage import ORDER, with_order
 
@@ -53,7 +53,8 @@ def statement_pieces(
     from billforge.operators.classify import payable
 
     def cell(c: str) -> Column:
-        td = F.concat(F.lit("<td>"), html_escape(F.col(c)), F.lit("</td>"))
+        text = F.col(c) if c in (*STATEMENT_MONEY, "su_hours") else html_escape(F.col(c))  # numbers have nothing to escape
+        td = F.concat(F.lit("<td>"), text, F.lit("</td>"))
         return F.when(F.col("has_prepay"), td).otherwise(F.lit("")) if c in STATEMENT_GROUP_COLUMNS else td
 
     def head(c: str) -> Column:

@@ -18,7 +18,7 @@ from billforge.policy import DEFAULT_POLICY
 from billforge.sinks import reports as report_sink
 from billforge.sources.rates import rates_as_of
 from billforge.sources.tables import load_tables, read_table
-from billforge.sources.usage import MissingColumnsError
+from billforge.sources.usage import ORDER, MissingColumnsError, with_order
 from tests.conftest import data_dir
 from tests.helpers import rows_of
 
@@ -106,6 +106,18 @@ def test_reports_have_one_header_quotes_and_input_order(spark, tmp_path):
     assert [r.text for r in report_sink.read_lines(spark, empty).collect()] == [head]
 
 
+def test_a_published_report_has_one_part_for_each_range_of_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_sink, "PART_RECORDS", 40)
+    lines = spark.range(100).selectExpr("string(id) AS pi", "'f' AS source_file", "id * 37 % 100 AS line_no")
+    for name, dealt, given in (("any", False, with_order(lines)), ("dealt", True, report_sink.in_ranges(lines))):
+        copies, count = report_sink.publish_report(given.select("pi", *ORDER), str(tmp_path), name, MONTH, "r1", dealt=dealt)
+        assert count == 100
+        for _, path in copies:
+            written = [r.text for r in report_sink.read_lines(spark, path).orderBy("line").collect()]
+            assert written == ["Manager (PI)"] + [str(line * 73 % 100) for line in range(100)]
+            assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 4  # the header and three ranges
+
+
 def test_a_rate_override_counts_without_a_rate_in_force(spark):
     rates = spark.createDataFrame([("A", "1", "2025-01", None), ("B", "2", "2025-01", "2025-02")], "name string, value string, from_month string, until_month string")
     assert rows_of(rates_as_of(rates, MONTH, {"A": 0, "B": 3, "C": None})) == [("A", "0"), ("B", "3")]
