@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from billforge import schema as S
 from billforge.operators import checks, ledgers
-from billforge.plans.pipeline import MonthPipeline, budget_used, facts_of, spent_by
+from billforge.plans.pipeline import Directory, MonthPipeline, budget_used, facts_of, spent_by
 from billforge.plans.store import Commit, Start, Workspace, new_attempt, new_workspace
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sources.tables import BillingTables
@@ -36,6 +36,7 @@ def close_month(
     run_id: str = "run",
     policy: BillingPolicy = DEFAULT_POLICY,
     rate_overrides: Mapping[str, object] | None = None,
+    known: Directory | None = None,
 ) -> ClosedMonth:
     """Close `month`: enrich, classify and discount its lines; advance both ledgers.
 
@@ -44,7 +45,8 @@ def close_month(
     the checks and discounts share are kept in the session's shared checkpoint
     folder. Then the closed lines, the new credit ledger and the new debit
     table are written to folders of this attempt alone. They count once the
-    caller commits them (see `commit_close`).
+    caller commits them (see `commit_close`). `known` is the directory of
+    names that closes of several months share.
     """
     store = workspace.ledgers()
     store.require_new(run_id)
@@ -55,7 +57,7 @@ def close_month(
     def keep(df: DataFrame, name: str) -> DataFrame:
         return stages.materialize(df, name)
 
-    p = MonthPipeline(tables, month, policy, rate_overrides, materialize=keep)
+    p = MonthPipeline(tables, month, policy, rate_overrides, materialize=keep, known=known)
     p.run_fatal_checks()
 
     work = workspace.materialize(p.discounted, "lines", f"month={p.month}", attempt)

@@ -10,7 +10,8 @@ balances (the discounts).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -36,11 +37,40 @@ def _zero():
     return F.lit(0).cast(S.MONEY)
 
 
+@dataclass(frozen=True)
+class Directory:
+    """Who is who, the same for every month: stored once, so that closes of several months can share it."""
+
+    registry: DataFrame
+    alias_resolution: DataFrame
+    pi_institutions: DataFrame
+
+
+def directory(
+    tables: BillingTables, months: Sequence[str], keep: Callable[[DataFrame, str], DataFrame], policy: BillingPolicy = DEFAULT_POLICY
+) -> Directory:
+    """The flattened registry, final names of aliases, and (email, institution) of every PI.
+
+    The PIs are those that the registry or lines of the months name. All is
+    stored by `keep`, so that the planner knows the sizes and leaves the lines
+    where they are if these are small.
+    """
+    registry = keep(reg_src.flatten_registry(tables.registry, policy), "registry")
+    aliases = keep(enrich.alias_resolution(alias_src.read_aliases(tables.aliases)), "alias_resolution")
+    lines = conform_usage(tables.usage.filter(F.col("feed_month").isin([normalize_month(m) for m in months])))
+    named = registry.select("pi").unionByName(lines.select("pi")).filter(F.col("pi").isNotNull()).distinct()
+    resolved = enrich.resolve_aliases(named, aliases).withColumnRenamed("pi", "email")
+    by_pi = enrich.institution_by_email(resolved, inst_src.institution_domains(tables.institutions))
+    return Directory(registry, aliases, keep(by_pi, "pi_institutions"))
+
+
 class MonthPipeline:
     """Lazy stages of one billing month over a set of billing tables.
 
     `materialize`, when given, is called with (DataFrame, stage name) at the
     stages that later stages and reports reuse, and returns the stored copy.
+    `known` may give the directory of months that include this one; without
+    it, a pipeline that stores its stages makes one for itself.
     """
 
     def __init__(
@@ -50,21 +80,30 @@ class MonthPipeline:
         policy: BillingPolicy = DEFAULT_POLICY,
         rate_overrides: Mapping[str, object] | None = None,
         materialize=None,
+        known: Directory | None = None,
     ):
         self.tables = tables
         self.month = normalize_month(month)
         self.policy = policy
         self.rate_overrides = dict(rate_overrides or {})
         self._materialize = materialize
+        self._known = known
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self._materialize(df, name) if self._materialize is not None else df
 
     # Side tables -----------------------------------------------------------
 
+    @cached_property
+    def directory(self) -> Directory | None:
+        """None when stages are not stored; each table is then worked out where it is used."""
+        if self._known is None and self._materialize is not None:
+            return directory(self.tables, [self.month], self._keep, self.policy)
+        return self._known
+
     @cached_property
     def registry_flat(self) -> DataFrame:
-        return reg_src.flatten_registry(self.tables.registry, self.policy)
+        return self.directory.registry if self.directory else reg_src.flatten_registry(self.tables.registry, self.policy)
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -72,7 +111,7 @@ class MonthPipeline:
 
     @cached_property
     def alias_resolution(self) -> DataFrame:
-        return self._keep(enrich.alias_resolution(self.aliases), "alias_resolution")
+        return self.directory.alias_resolution if self.directory else enrich.alias_resolution(self.aliases)
 
     @cached_property
     def domains(self) -> DataFrame:
@@ -137,24 +176,10 @@ class MonthPipeline:
     def alias_resolved(self) -> DataFrame:
         return enrich.resolve_aliases(self.registry_enriched.withColumn("pi_in", F.col("pi")), self.alias_resolution)
 
-    @cached_property
-    def pi_institutions(self) -> DataFrame | None:
-        """(email, institution) of every PI that the registry or the month's lines name.
-
-        Stored, so that the planner knows its size and leaves the lines where
-        they are if it is small. None when stages are not stored; the PIs are
-        then taken from the lines.
-        """
-        if self._materialize is None:
-            return None
-        named = self.registry_flat.select("pi").unionByName(self.normalized.select("pi"))
-        resolved = enrich.resolve_aliases(named.filter(F.col("pi").isNotNull()).distinct(), self.alias_resolution)
-        by_pi = enrich.institution_by_email(resolved.withColumnRenamed("pi", "email"), self.domains)
-        return self._keep(by_pi, "pi_institutions")
-
     @cached_property
     def institution_assigned(self) -> DataFrame:
-        return enrich.assign_institution(self.alias_resolved, self.domains, self.pi_institutions)
+        by_pi = self.directory.pi_institutions if self.directory else None
+        return enrich.assign_institution(self.alias_resolved, self.domains, by_pi)
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -21,7 +21,8 @@ from billforge import schema as S
 from billforge.functions.months import normalize_month, shift_month
 from billforge.operators import reports
 from billforge.plans.close import ClosedMonth, close_month, commit_close, opening_tables
-from billforge.plans.store import Workspace
+from billforge.plans.pipeline import directory
+from billforge.plans.store import Workspace, new_workspace
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sinks import reports as report_sink
 from billforge.sinks import statements as statement_sink
@@ -141,14 +142,18 @@ def close_each_month(
     policy: BillingPolicy = DEFAULT_POLICY,
     rate_overrides=None,
 ) -> list[ClosedMonth]:
-    """Close months in order, each reading the ledgers the month before wrote and committed."""
+    """Close months in order, each reading the ledgers the month before wrote and committed.
+
+    The registry, aliases and institutions are worked out once for all of them.
+    """
+    if not months:
+        raise ValueError("no months to close")
+    known = directory(tables, months, new_workspace(tables.spark, "directory").materialize, policy)
     closed = []
     for m in months:
         opened, start = opening_tables(tables, ws, m)
-        closed.append(close_month(opened, m, ws, f"{run_prefix}-{normalize_month(m)}", policy, rate_overrides))
+        closed.append(close_month(opened, m, ws, f"{run_prefix}-{normalize_month(m)}", policy, rate_overrides, known))
         commit_close(closed[-1], ws, start)
-    if not closed:
-        raise ValueError("no months to close")
     return closed
 
 

@@ -2,18 +2,35 @@
 
 from pyspark.sql import functions as F
 
-from billforge.operators import reports
-from billforge.plans.close import close_month
+from billforge.operators import enrich, reports
+from billforge.plans import run
+from billforge.plans.close import close_month, closed_lines
 from billforge.plans.jobs import load_tables
 from billforge.plans.run import run_billing_month
 from billforge.plans.store import new_workspace
 from billforge.policy import BillingPolicy
 from billforge.sinks import statements as statement_sink
 from tests.conftest import data_dir
+from tests.helpers import rows_of
 
 MONTH = "2025-06"
 
 
+def test_months_in_a_row_share_names(spark, monkeypatch):
+    resolved = []
+
+    def noted(module, name, note):
+        function = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *given: (note(*given), function(*given))[1])
+
+    noted(enrich, "alias_resolution", lambda aliases: resolved.append(aliases))
+    closed = run.close_each_month(load_tables(spark, data_dir("sf0.001")), ["2025-06", "2025-07"], new_workspace(spark, "row"))
+    assert len(resolved) == 1
+    july = closed[0].pipeline.tables.with_ledgers(closed[0].credit_ledger, closed[0].prepay_debits)
+    alone = close_month(july, "2025-07", new_workspace(spark, "alone"))
+    assert rows_of(closed_lines(closed[1])) == rows_of(closed_lines(alone))
+
+
 def test_run_writes_statements_and_reruns_from_its_record(spark):
     tables = load_tables(spark, data_dir("sf0.001"))
     # A small per-task bound so the statement write is spread over several tasks.
