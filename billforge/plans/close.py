@@ -29,6 +29,18 @@ class ClosedMonth:
     attempt: str
 
 
+def month_pipeline(
+    tables: BillingTables,
+    month: str,
+    policy: BillingPolicy = DEFAULT_POLICY,
+    rate_overrides: Mapping[str, object] | None = None,
+    known: Directory | None = None,
+) -> MonthPipeline:
+    """A month's pipeline that keeps its stages in a fresh folder under the shared checkpoint folder."""
+    stages = new_workspace(tables.spark, "stages")
+    return MonthPipeline(tables, month, policy, rate_overrides, lambda df, name: stages.materialize(df, name), known)
+
+
 def close_month(
     tables: BillingTables,
     month: str,
@@ -36,7 +48,7 @@ def close_month(
     run_id: str = "run",
     policy: BillingPolicy = DEFAULT_POLICY,
     rate_overrides: Mapping[str, object] | None = None,
-    known: Directory | None = None,
+    classified: MonthPipeline | None = None,
 ) -> ClosedMonth:
     """Close `month`: enrich, classify and discount its lines; advance both ledgers.
 
@@ -45,19 +57,15 @@ def close_month(
     the checks and discounts share are kept in the session's shared checkpoint
     folder. Then the closed lines, the new credit ledger and the new debit
     table are written to folders of this attempt alone. They count once the
-    caller commits them (see `commit_close`). `known` is the directory of
-    names that closes of several months share.
+    caller commits them (see `commit_close`). `classified` may give the month's
+    pipeline, with its lines classified before the ledgers were known.
     """
     store = workspace.ledgers()
     store.require_new(run_id)
     attempt = new_attempt(run_id)
 
-    stages = new_workspace(workspace.spark, "stages")
-
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        return stages.materialize(df, name)
-
-    p = MonthPipeline(tables, month, policy, rate_overrides, materialize=keep, known=known)
+    p = classified or month_pipeline(tables, month, policy, rate_overrides)
+    p.tables = tables
     p.run_fatal_checks()
 
     work = workspace.materialize(p.discounted, "lines", f"month={p.month}", attempt)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -20,8 +21,8 @@ from pyspark.sql import types as T
 from billforge import schema as S
 from billforge.functions.months import normalize_month, shift_month
 from billforge.operators import reports
-from billforge.plans.close import ClosedMonth, close_month, commit_close, opening_tables
-from billforge.plans.pipeline import directory
+from billforge.plans.close import ClosedMonth, close_month, commit_close, month_pipeline, opening_tables
+from billforge.plans.pipeline import MonthPipeline, directory
 from billforge.plans.store import Workspace, new_workspace
 from billforge.policy import DEFAULT_POLICY, BillingPolicy
 from billforge.sinks import reports as report_sink
@@ -145,15 +146,28 @@ def close_each_month(
     """Close months in order, each reading the ledgers the month before wrote and committed.
 
     The registry, aliases and institutions are worked out once for all of them.
+    Lines are classified without the ledgers, so the months to come are
+    classified, one after the other, while a month before them is closed.
     """
     if not months:
         raise ValueError("no months to close")
     known = directory(tables, months, new_workspace(tables.spark, "directory").materialize, policy)
     closed = []
-    for m in months:
-        opened, start = opening_tables(tables, ws, m)
-        closed.append(close_month(opened, m, ws, f"{run_prefix}-{normalize_month(m)}", policy, rate_overrides, known))
-        commit_close(closed[-1], ws, start)
+
+    def classify(month: str) -> MonthPipeline:
+        pipeline = month_pipeline(tables, month, policy, rate_overrides, known)
+        pipeline.classified  # stores the lines
+        return pipeline
+
+    ahead = ThreadPoolExecutor(1)
+    try:
+        for m, classified in [(m, ahead.submit(classify, m)) for m in months]:
+            opened, start = opening_tables(tables, ws, m)
+            run_id = f"{run_prefix}-{normalize_month(m)}"
+            closed.append(close_month(opened, m, ws, run_id, policy, rate_overrides, classified.result()))
+            commit_close(closed[-1], ws, start)
+    finally:
+        ahead.shutdown(cancel_futures=True)
     return closed
 
 

@@ -16,16 +16,19 @@ from tests.helpers import rows_of
 MONTH = "2025-06"
 
 
-def test_months_in_a_row_share_names(spark, monkeypatch):
-    resolved = []
+def test_months_in_a_row_share_names_and_are_classified_ahead(spark, monkeypatch):
+    resolved, classified, begun = [], [], []
 
     def noted(module, name, note):
         function = getattr(module, name)
         monkeypatch.setattr(module, name, lambda *given: (note(*given), function(*given))[1])
 
     noted(enrich, "alias_resolution", lambda aliases: resolved.append(aliases))
+    noted(run, "month_pipeline", lambda tables, month, *rest: classified.append(month))
+    noted(run, "commit_close", lambda *closed: begun.append(len(classified)))
     closed = run.close_each_month(load_tables(spark, data_dir("sf0.001")), ["2025-06", "2025-07"], new_workspace(spark, "row"))
     assert len(resolved) == 1
+    assert begun == [2, 2]  # July's lines were begun before June's ledgers counted
     july = closed[0].pipeline.tables.with_ledgers(closed[0].credit_ledger, closed[0].prepay_debits)
     alone = close_month(july, "2025-07", new_workspace(spark, "alone"))
     assert rows_of(closed_lines(closed[1])) == rows_of(closed_lines(alone))
