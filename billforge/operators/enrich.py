@@ -168,6 +168,19 @@ def assign_institution(usage: DataFrame, domains: DataFrame, by_pi: DataFrame |
     ).drop("_pi", "_inst")
 
 
+def assign_institution_by_domain(usage: DataFrame, domains: DataFrame, names: DataFrame) -> DataFrame:
+    """As `assign_institution`, with a table of e-mail domains sent to the lines, which stay where they are.
+
+    `names` (pi) holds at least the PIs of the lines. Only their domains that
+    belong to an institution are sent, which are far fewer than the PIs.
+    """
+    by_domain = institution_by_email(names.select(email_domain(F.col("pi")).alias("email")), domains)
+    known = by_domain.filter("institution != ''").select(F.col("email").alias("_domain"), F.col("institution").alias("_inst"))
+    joined = usage.join(F.broadcast(known), email_domain(F.col("pi")) == F.col("_domain"), "left")
+    found = F.coalesce(F.col("_inst"), F.lit(""))
+    return joined.withColumn("institution", F.when(F.col("pi").isNull(), F.col("institution")).otherwise(found)).drop("_domain", "_inst")
+
+
 def vendor_rate_expr(su_type: Column, rates: Mapping[str, str], policy: BillingPolicy = DEFAULT_POLICY) -> Column:
     """Rate of the first configured name occurring in the SU type, else 0.00."""
     out = None

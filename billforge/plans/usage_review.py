@@ -32,9 +32,10 @@ class LineClassifier:
         """Add project, is_billable, missing_pi and the reasons why a line isn't paid ('' if it is)."""
         months = [r.feed_month for r in lines.select("feed_month").distinct().collect()]
         d = enrich.normalize_clusters(enrich.init_billing_columns(conform_usage(lines)), self.policy)
+        names = d.select("pi").union(self.registry.select("pi")).union(self.aliases.select("canonical"))
         d = enrich.resolve_aliases(enrich.enrich_allocations(d, self.registry), self.aliases)
         d = classify.flag_billable(
-            enrich.assign_institution(d, self.domains), project_rules_by_month(self.tables.project_rules, months),
+            enrich.assign_institution_by_domain(d, self.domains, names), project_rules_by_month(self.tables.project_rules, months),
             split_pi_policy(self.tables.pi_policy), self.tables.institutions, self.policy, keep_reasons=True,
         )
         return enrich.derive_project(classify.flag_missing_pi(d))

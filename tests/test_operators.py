@@ -61,6 +61,9 @@ def test_longest_domain_suffix(spark):
         "d@Bayview.EDU": "",
         None: "kept",
     }
+    by_domain = enrich.assign_institution_by_domain(pis, domains, pis)
+    assert {r.pi: r.institution for r in by_domain.collect()} == got
+    assert "hashpartitioning(pi" not in by_domain._jdf.queryExecution().toString()  # the lines stay where they are
 
 
 def test_alias_chains_resolve_forwards(spark):
